@@ -18,7 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.functions.labels import filled_customer
-from salesprep.operators import analytics, cleaning, pricing, profiling, reports, returns
+from salesprep.functions.parsing import trim_spaces
+from salesprep.operators import (
+    analytics,
+    assignment,
+    cleaning,
+    graph,
+    modeling,
+    pricing,
+    profiling,
+    reports,
+    returns,
+    runs,
+)
 from salesprep.operators.cleaning import with_filled_customer
 from salesprep.plans.stages import judged_lines, labelled_lines, report_lines
 from salesprep.schema import RAW_COLUMNS
@@ -314,3 +326,37 @@ def customer_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of value returned per known customer."""
     return analytics.customer_return_rate(labelled_lines(_typed(spark, folder)))
 
+
+
+def one_to_one_return_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns assigned to sales so that no sale absorbs more units than it sold."""
+    return assignment.one_to_one_assignment(labelled_lines(_typed(spark, folder)))
+
+
+def customer_invoice_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of customer numbers linked through shared invoices."""
+    raw = _raw(spark, folder)
+    edges = (
+        raw.select(
+            F.nullif(trim_spaces("CustomerID"), F.lit("")).alias("CustomerID"),
+            F.nullif(trim_spaces("InvoiceNo"), F.lit("")).alias("InvoiceNo"),
+        )
+        .filter(F.col("CustomerID").isNotNull() & F.col("InvoiceNo").isNotNull())
+        .distinct()
+    )
+    return graph.customer_invoice_components(edges)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Known customers clustered into value segments from recency, frequency and monetary value."""
+    return modeling.customer_segments(analytics.customer_rfm(labelled_lines(_typed(spark, folder))))
+
+
+def demand_forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily units per product for the four weeks after the data ends."""
+    return modeling.demand_forecast(returns.label_transactions(_typed(spark, folder)))
+
+
+def quality_run_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning runs whose after-cleaning metrics jump away from recent runs."""
+    return runs.quality_run_anomalies(tables.quality_runs(spark, folder))
