@@ -82,6 +82,16 @@ def event_time(c: str | Column) -> Column:
     return F.timestamp_micros(micros)
 
 
+def before_heartbeat(evt: str = "_evt") -> Column:
+    """Keep rows whose event time is before the heartbeat's.
+
+    Use this after ``withWatermark`` instead of a test on ``_heartbeat``: a
+    predicate that does not mention the event-time column is pushed below
+    the watermark by the optimizer, so the heartbeat would never reach it.
+    """
+    return F.col(evt) < event_time(F.lit(HEARTBEAT_TIME).cast("timestamp_ntz"))
+
+
 def run_available(writer) -> None:
     """Start ``writer`` (a DataStreamWriter) on everything available now and wait for it."""
     query = writer.trigger(availableNow=True).start()

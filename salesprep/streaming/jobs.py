@@ -40,6 +40,7 @@ def stream_dedup_redelivered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_heartbeat_run(spark: SparkSession, start, work: str) -> None:
+    """Drain the landed data, then land a heartbeat and run once more to emit open windows."""
     start()
     land_heartbeat(spark, f"{work}/heartbeat")
     start()

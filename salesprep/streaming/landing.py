@@ -32,6 +32,7 @@ from salesprep.functions.parsing import (
 from salesprep.schema import RAW_COLUMNS
 from salesprep.streaming.common import (
     HEARTBEAT_TIME,
+    before_heartbeat,
     event_time,
     landing_stream,
     run_available,
@@ -112,7 +113,7 @@ def start_batch_quality_metrics(
     metrics = (
         lines.withColumn("_evt", event_time("landed_at"))
         .withWatermark("_evt", slack)
-        .filter(~F.col("_heartbeat"))
+        .filter(before_heartbeat())
         .dropDuplicates(["src_id", "_evt"])
         .groupBy("batch_id", "landed_at", "_evt")
         .agg(
@@ -163,7 +164,7 @@ def start_hourly_revenue(
         .withColumn("_deadline", F.col("window_start") + allowance)
         .withColumn("_evt", event_time("_deadline"))
         .withWatermark("_evt", f"{allowed_lateness_hours + 1} hours")
-        .filter(~hb & (F.col("landed_at") <= F.col("_deadline")))
+        .filter(before_heartbeat() & (F.col("landed_at") <= F.col("_deadline")))
         .dropDuplicates(["src_id", "_evt"])
     )
     amount = parse_quantity("Quantity").cast("decimal(10,0)") * parse_unit_price("UnitPrice")
