@@ -34,6 +34,7 @@ from salesprep.operators import (
 from salesprep.operators.cleaning import with_filled_customer
 from salesprep.plans.stages import judged_lines, labelled_lines, report_lines
 from salesprep.schema import RAW_COLUMNS
+from salesprep.session import materialize, new_work_folder
 from salesprep.sources import tables
 
 # Fixed load time stamped by the read-only jobs, so their results are repeatable.
@@ -48,6 +49,15 @@ def _typed(spark: SparkSession, folder: str) -> DataFrame:
     return tables.typed_lines(_raw(spark, folder))
 
 
+def _typed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines written once to the work folder, for jobs that read them many times.
+
+    Without this, every branch of a multi-step job would rescan, reparse
+    and re-de-duplicate the raw lines.
+    """
+    return materialize(_typed(spark, folder), f"{new_work_folder(spark, 'typed')}/typed")
+
+
 # Profiling of the untouched lines
 
 
@@ -144,14 +154,14 @@ def product_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptions filled from the product master, trimmed and upper-cased."""
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     out = cleaning.impute_descriptions(typed, cleaning.product_master(typed))
     return out.select("src_id", "StockCode", "Description", "imputed")
 
 
 def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose missing customer is taken from another line of the invoice."""
-    _, changes = cleaning.backfill_customer_from_invoice(_typed(spark, folder), DEFAULT_RUN_TS)
+    _, changes = cleaning.backfill_customer_from_invoice(_typed_once(spark, folder), DEFAULT_RUN_TS)
     return changes.select(
         "src_id",
         F.col("OldInvoiceNo").alias("InvoiceNo"),
@@ -162,7 +172,7 @@ def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFram
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Removed duplicates with the survivor of their group."""
-    _, removed = cleaning.deduplicate(with_filled_customer(_typed(spark, folder)))
+    _, removed = cleaning.deduplicate(with_filled_customer(_typed_once(spark, folder)))
     return removed.select("src_id", "kept_src_id", "Reason")
 
 
@@ -177,34 +187,34 @@ def label_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_returns_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest sale per return within two calendar days, and the judged type."""
-    m = returns.match_returns(labelled_lines(_typed(spark, folder)))
+    m = returns.match_returns(labelled_lines(_typed_once(spark, folder)))
     return m.select("ReturnRow", "SaleRow", "NewType")
 
 
 def match_returns_known_only(spark: SparkSession, folder: str) -> DataFrame:
     """Return matching that leaves anonymous customers out."""
-    m = returns.match_returns(labelled_lines(_typed(spark, folder)), match_unknown=False)
+    m = returns.match_returns(labelled_lines(_typed_once(spark, folder)), match_unknown=False)
     return m.select("ReturnRow", "SaleRow", "NewType")
 
 
 def reclassify_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Final transaction type per typed line."""
-    return judged_lines(_typed(spark, folder)).select("src_id", "TransactionType")
+    return judged_lines(_typed_once(spark, folder)).select("src_id", "TransactionType")
 
 
 def transaction_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per final transaction type."""
-    return returns.type_counts(judged_lines(_typed(spark, folder)))
+    return returns.type_counts(judged_lines(_typed_once(spark, folder)))
 
 
 def return_adjustment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid returns against stock adjustments, one row."""
-    return returns.return_adjustment_totals(judged_lines(_typed(spark, folder)))
+    return returns.return_adjustment_totals(judged_lines(_typed_once(spark, folder)))
 
 
 def return_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Matched returns per day lag and judged type."""
-    return returns.return_lag_distribution(returns.match_returns(labelled_lines(_typed(spark, folder))))
+    return returns.return_lag_distribution(returns.match_returns(labelled_lines(_typed_once(spark, folder))))
 
 
 # Outliers and prices
@@ -217,7 +227,7 @@ def quantity_p99_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_adjustment_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Stock adjustments capped at the 99th percentile of absolute quantity."""
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     _, capped = pricing.cap_outliers(judged_lines(typed), pricing.percentile_threshold(typed))
     return capped
 
@@ -234,7 +244,7 @@ def median_price_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_zero_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-price lines with their imputed or kept price and flag."""
-    typed = _typed(spark, folder)
+    typed = _typed_once(spark, folder)
     _, changes = pricing.impute_zero_prices(returns.label_transactions(typed), pricing.group_median(typed))
     return changes
 
@@ -249,26 +259,26 @@ def price_periods_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and quantity per product, description and day."""
-    out = reports.net_sales(report_lines(_typed(spark, folder)))
+    out = reports.net_sales(report_lines(_typed_once(spark, folder)))
     out.createOrReplaceTempView("net_sales_daily")
     return out
 
 
 def sales_returns_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, returns and net figures per product, description and day."""
-    out = reports.sales_returns(report_lines(_typed(spark, folder)))
+    out = reports.sales_returns(report_lines(_typed_once(spark, folder)))
     out.createOrReplaceTempView("sales_returns_daily")
     return out
 
 
 def top_return_days(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty product-days with the largest returned revenue."""
-    return reports.top_returns(reports.sales_returns(report_lines(_typed(spark, folder))))
+    return reports.top_returns(reports.sales_returns(report_lines(_typed_once(spark, folder))))
 
 
 def stock_adjustments_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Stock adjustment amount and quantity per product, description and day."""
-    out = reports.stock_adjustments(report_lines(_typed(spark, folder)))
+    out = reports.stock_adjustments(report_lines(_typed_once(spark, folder)))
     out.createOrReplaceTempView("stock_adjustments_daily")
     return out
 
@@ -278,17 +288,17 @@ def stock_adjustments_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary value per known customer."""
-    return analytics.customer_rfm(labelled_lines(_typed(spark, folder)))
+    return analytics.customer_rfm(labelled_lines(_typed_once(spark, folder)))
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Retention of first-purchase monthly cohorts."""
-    return analytics.monthly_cohort_retention(returns.label_transactions(_typed(spark, folder)))
+    return analytics.monthly_cohort_retention(returns.label_transactions(_typed_once(spark, folder)))
 
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs bought together on at least five invoices."""
-    return analytics.basket_product_pairs(returns.label_transactions(_typed(spark, folder)))
+    return analytics.basket_product_pairs(returns.label_transactions(_typed_once(spark, folder)))
 
 
 def country_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +324,7 @@ def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue with its trailing seven-day total and average."""
-    return analytics.daily_revenue_rolling(_typed(spark, folder))
+    return analytics.daily_revenue_rolling(_typed_once(spark, folder))
 
 
 def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +340,7 @@ def customer_return_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_to_one_return_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Returns assigned to sales so that no sale absorbs more units than it sold."""
-    return assignment.one_to_one_assignment(labelled_lines(_typed(spark, folder)))
+    return assignment.one_to_one_assignment(labelled_lines(_typed_once(spark, folder)))
 
 
 def customer_invoice_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,12 +359,12 @@ def customer_invoice_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Known customers clustered into value segments from recency, frequency and monetary value."""
-    return modeling.customer_segments(analytics.customer_rfm(labelled_lines(_typed(spark, folder))))
+    return modeling.customer_segments(analytics.customer_rfm(labelled_lines(_typed_once(spark, folder))))
 
 
 def demand_forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units per product for the four weeks after the data ends."""
-    return modeling.demand_forecast(returns.label_transactions(_typed(spark, folder)))
+    return modeling.demand_forecast(returns.label_transactions(_typed_once(spark, folder)))
 
 
 def quality_run_anomalies(spark: SparkSession, folder: str) -> DataFrame:
