@@ -19,10 +19,10 @@ from salesprep.functions.parsing import (
     parse_quantity,
     parse_unit_price,
     trim_spaces,
-    typed_projection,
 )
 from salesprep.operators.audit import audited_set, change_log
 from salesprep.schema import RAW_COLUMNS, UNKNOWN_CUSTOMER
+from salesprep.sources.tables import typed_rows
 
 # Match keys of an extreme line and its exact opposite.
 EXTREME_KEYS = ["CustomerID", "StockCode", "_price", "_time"]
@@ -91,7 +91,7 @@ def parse_and_type(lines: DataFrame, run_ts=None) -> DataFrame:
     given, shared by every row.
     """
     load = None if run_ts is None else F.lit(run_ts)
-    return lines.filter(is_valid_line()).select(*typed_projection(load))
+    return typed_rows(lines, load_ts=load)
 
 
 def quarantine_unmatched_keys(raw: DataFrame) -> DataFrame:

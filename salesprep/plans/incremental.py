@@ -38,7 +38,7 @@ LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if sinks._exists(spark, path):
+    if sinks.path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -32,7 +32,7 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -83,7 +83,7 @@ def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
 
 def run_is_complete(spark: SparkSession, path: str) -> bool:
     """True when the run at ``path`` has its completion marker."""
-    return _exists(spark, f"{path}/{SUCCESS_MARKER}")
+    return path_exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def count_rows(df: DataFrame) -> DataFrame:

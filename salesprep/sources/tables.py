@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesprep.functions.parsing import is_valid_line, typed_projection
+from salesprep.functions.parsing import typed_projection
 from salesprep.schema import (
     LANDING_BATCHES_SCHEMA,
     LINE_UPDATES_SCHEMA,
@@ -29,9 +29,25 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table already scans as many splits as it has row groups, so this
+    is a no-op at scale; a small table packed in one or two row groups would
+    otherwise leave every core but one or two idle through parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # The partition id keeps later filters from being pushed back into the
+    # few scan tasks; it is non-deterministic, so nothing moves across it.
+    spread_out = df.repartition(cores).withColumn("_spread", F.spark_partition_id())
+    return spread_out.filter(F.col("_spread") >= 0).drop("_spread")
+
+
 def retail_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed invoice lines as delivered, copies included."""
-    return read_table(spark, folder, "retail_lines", RETAIL_LINES_SCHEMA)
+    return spread(read_table(spark, folder, "retail_lines", RETAIL_LINES_SCHEMA))
 
 
 def line_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +79,24 @@ def distinct_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFram
     return raw.select(*cols).distinct()
 
 
+def typed_rows(raw: DataFrame, extra: list[str] | None = None, load_ts=None) -> DataFrame:
+    """Valid rows, typed, copies kept.
+
+    Each row is parsed once: the typed projection carries the partition id,
+    a non-deterministic column, which keeps the optimizer from pushing the
+    validity filter beneath the projection (and so parsing every row twice).
+    """
+    extra = list(extra or [])
+    parsed = raw.select(*typed_projection(load_ts), *extra, F.spark_partition_id().alias("_part"))
+    ok = (
+        F.col("Quantity").isNotNull()
+        & F.col("InvoiceDate").isNotNull()
+        & F.col("UnitPrice").isNotNull()
+        & (F.col("_part") >= 0)
+    )
+    return parsed.filter(ok).drop("_part")
+
+
 def typed_lines(
     raw: DataFrame,
     extra: list[str] | None = None,
@@ -74,9 +108,7 @@ def typed_lines(
     shuffle carries only typed, valid rows. Copies parse identically, so the
     result is the same as de-duplicating first.
     """
-    extra = list(extra or [])
-    parsed = raw.filter(is_valid_line()).select(*typed_projection(load_ts), *extra)
-    return parsed.distinct()
+    return typed_rows(raw, extra, load_ts).distinct()
 
 
 def typed_columns() -> list[str]:

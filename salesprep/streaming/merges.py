@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from salesprep.operators.corrections import distinct_updates
 from salesprep.operators.returns import match_returns
 from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_TEXT_COLUMNS
-from salesprep.sources.sinks import _exists
+from salesprep.sources.sinks import path_exists
 from salesprep.streaming.common import landing_stream, run_available, use_rocksdb_state
 
 STATE_COLUMNS = [
@@ -32,7 +32,7 @@ STATE_COLUMNS = [
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
