@@ -131,6 +131,11 @@ def product_master(typed: DataFrame, key: str = "StockCode", col: str = "Descrip
     )
 
 
+def normalize_text(df: DataFrame, col: str = "Description") -> DataFrame:
+    """Trim (spaces only) and upper-case ``col`` with full Unicode case mapping."""
+    return df.withColumn(col, F.upper(trim_spaces(col)))
+
+
 def impute_descriptions(typed: DataFrame, master: DataFrame) -> DataFrame:
     """Fill NULL descriptions from the master, then trim and upper-case all.
 
@@ -147,7 +152,7 @@ def impute_descriptions(typed: DataFrame, master: DataFrame) -> DataFrame:
         .drop("_mk", "_md")
     )
     out = present.withColumn("imputed", F.lit(False)).unionByName(filled)
-    return out.withColumn("Description", F.upper(trim_spaces("Description")))
+    return normalize_text(out, "Description")
 
 
 def backfill_customer_from_invoice(

@@ -87,7 +87,7 @@ def missing_customer_by_country(raw: DataFrame, key: str = "Country", col: str =
     )
 
 
-def quantity_price_distribution(raw: DataFrame) -> DataFrame:
+def quantity_price_distribution(raw: DataFrame, ps: tuple[float, float] = (0.95, 0.99)) -> DataFrame:
     """Min, max, P95 and P99 of absolute quantity and of unit price.
 
     Unreadable values are left out of their own column's figures only.
@@ -109,7 +109,7 @@ def quantity_price_distribution(raw: DataFrame) -> DataFrame:
         .agg(
             F.min("aq").alias("MinQty"),
             F.max("aq").alias("MaxQty"),
-            F.percentile(F.col("aq").cast("double"), [0.95, 0.99], F.col("count")).alias("pq"),
+            F.percentile(F.col("aq").cast("double"), list(ps), F.col("count")).alias("pq"),
         )
     )
     price = (
@@ -119,7 +119,7 @@ def quantity_price_distribution(raw: DataFrame) -> DataFrame:
         .agg(
             F.min("price").alias("MinPrice"),
             F.max("price").alias("MaxPrice"),
-            F.percentile(F.col("price").cast("double"), [0.95, 0.99], F.col("count")).alias("pp"),
+            F.percentile(F.col("price").cast("double"), list(ps), F.col("count")).alias("pp"),
         )
     )
     return qty.crossJoin(price).select(
@@ -134,14 +134,14 @@ def quantity_price_distribution(raw: DataFrame) -> DataFrame:
     )
 
 
-def extreme_quantity_rows(raw: DataFrame) -> DataFrame:
+def extreme_quantity_rows(raw: DataFrame, col: str = "Quantity") -> DataFrame:
     """Every line at the overall smallest or largest signed quantity, ties included.
 
     Min and max do not change with copies, so they are taken over the raw
     rows; only the few matching rows are de-duplicated. The one-row bounds are
     broadcast.
     """
-    q = parse_quantity("Quantity")
+    q = parse_quantity(col)
     with_q = raw.select(*RAW_COLUMNS, q.alias("_q"))
     bounds = with_q.agg(F.min("_q").alias("_lo"), F.max("_q").alias("_hi"))
     hits = with_q.join(
@@ -348,3 +348,37 @@ __all__ = [
     "quarantine_invalid_lines",
     "price_text",
 ]
+
+
+def content_redeliveries(raw: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch, lines whose exact content had already landed under another ``src_id``.
+
+    Content is the eight text columns as delivered (NULLs equal). A line is a
+    redelivery when the same content first landed earlier. Content groups
+    are aggregated first with plain keys (a hash aggregate with a map-side
+    combine); only lines of repeated content are joined back. Returns
+    ``batch_id, source, lines, redelivered_lines, max_days_after_first`` for
+    batches with at least one redelivered line.
+    """
+    lines = distinct_lines(raw, [*RAW_COLUMNS, "batch_id", "landed_at"])
+    content = RAW_COLUMNS[1:]
+    groups = (
+        lines.groupBy(*content)
+        .agg(F.min("landed_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select(*[F.col(c).alias(f"_g{c}") for c in content], "_first")
+    )
+    joined = lines.join(groups, [lines[c].eqNullSafe(groups[f"_g{c}"]) for c in content])
+    later = joined.filter(F.col("landed_at") > F.col("_first"))
+    seconds = F.timestamp_diff("SECOND", F.col("_first"), F.col("landed_at"))
+    per_batch = later.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("redelivered_lines"),
+        F.max(seconds / 86400.0).alias("max_days_after_first"),
+    )
+    sizes = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    feeds = batches.select("batch_id", "source").distinct()
+    return (
+        per_batch.join(sizes, "batch_id")
+        .join(feeds, "batch_id", "left")
+        .select("batch_id", "source", "lines", "redelivered_lines", "max_days_after_first")
+    )

@@ -128,7 +128,8 @@ def clean_transactions(
     """Run every cleaning stage over the raw lines and return all outputs."""
     spark = raw.sparkSession
     work = work_folder or new_work_folder(spark, "cleaning")
-    lines = tables.distinct_lines(raw, RAW_COLUMNS)
+    # every later stage and several outputs start from the de-duplicated lines
+    lines = materialize(tables.distinct_lines(raw, RAW_COLUMNS), f"{work}/lines")
 
     kept, extremes = cleaning.drop_unmatched_extremes(lines, config.extreme_limit)
     change_logs = []

@@ -370,3 +370,8 @@ def demand_forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def quality_run_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning runs whose after-cleaning metrics jump away from recent runs."""
     return runs.quality_run_anomalies(tables.quality_runs(spark, folder))
+
+
+def content_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, lines whose exact content already landed earlier under another src_id."""
+    return profiling.content_redeliveries(_raw(spark, folder), tables.landing_batches(spark, folder))

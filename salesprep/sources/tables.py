@@ -50,6 +50,34 @@ def retail_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "retail_lines", RETAIL_LINES_SCHEMA))
 
 
+def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Read landed lines from any Spark file source with the declared all-text schema.
+
+    ``fmt`` is ``parquet``, ``csv``, ``json`` or ``orc``; CSV files are read
+    with a header row and no type inference, so every text column stays text.
+    A catalog table can be named with ``fmt="table"``.
+    """
+    if fmt == "table":
+        return spark.table(path).select(*[f.name for f in RETAIL_LINES_SCHEMA.fields])
+    reader = spark.read.schema(RETAIL_LINES_SCHEMA).options(**options)
+    if fmt == "csv":
+        reader = reader.option("header", options.get("header", "true")).option("inferSchema", "false")
+    return reader.format(fmt).load(path)
+
+
+def assign_row_id(df: DataFrame, id_col: str = "src_id", row_id: str = "RowID") -> DataFrame:
+    """Give each row a unique ``RowID``.
+
+    The landing id is reused when present (it is unique per line and stable
+    across reruns). Otherwise ``monotonically_increasing_id`` gives unique,
+    not dense, ids; such ids depend on partitioning, so write the table once
+    after assigning them.
+    """
+    if id_col in df.columns:
+        return df.withColumn(row_id, F.col(id_col))
+    return df.withColumn(row_id, F.monotonically_increasing_id())
+
+
 def line_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Correction feed as delivered, repeated corrections included."""
     return read_table(spark, folder, "line_updates", LINE_UPDATES_SCHEMA)
