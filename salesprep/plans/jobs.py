@@ -45,8 +45,9 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return tables.retail_lines(spark, folder)
 
 
-def _typed(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.typed_lines(_raw(spark, folder))
+def _typed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Typed lines, narrowed to ``columns`` (and src_id) when given."""
+    return tables.typed_lines(_raw(spark, folder), columns=list(columns) or None)
 
 
 def _typed_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +109,7 @@ def invoice_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def description_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Products recorded under several descriptions."""
-    return profiling.description_variants(_typed(spark, folder))
+    return profiling.description_variants(_typed(spark, folder, "StockCode", "Description"))
 
 
 def validate_landing_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +150,7 @@ def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_master(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent upper-cased description per product."""
-    return cleaning.product_master(_typed(spark, folder))
+    return cleaning.product_master(_typed(spark, folder, "StockCode", "Description"))
 
 
 def impute_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +182,7 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Base label of every typed line."""
-    out = returns.label_transactions(_typed(spark, folder))
+    out = returns.label_transactions(_typed(spark, folder, "InvoiceNo", "Quantity"))
     return out.select("src_id", "InvoiceNo", "Quantity", "TransactionType")
 
 
@@ -222,7 +223,7 @@ def return_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantity_p99_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """99th percentile of absolute quantity over typed lines."""
-    return pricing.percentile_threshold(_typed(spark, folder))
+    return pricing.percentile_threshold(_typed(spark, folder, "Quantity"))
 
 
 def cap_adjustment_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,12 +235,12 @@ def cap_adjustment_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def zero_price_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-price lines per product, most with positive quantity first."""
-    return pricing.zero_price_report(_typed(spark, folder))
+    return pricing.zero_price_report(_typed(spark, folder, "StockCode", "Quantity", "UnitPrice"))
 
 
 def median_price_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Median positive unit price per product."""
-    return pricing.median_price(_typed(spark, folder))
+    return pricing.median_price(_typed(spark, folder, "StockCode", "UnitPrice"))
 
 
 def impute_zero_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +252,8 @@ def impute_zero_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_periods_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Each positive sale price per product with the first and last day charged."""
-    return pricing.price_periods(returns.label_transactions(_typed(spark, folder)))
+    cols = ("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "UnitPrice")
+    return pricing.price_periods(returns.label_transactions(_typed(spark, folder, *cols)))
 
 
 # Reports
@@ -303,22 +305,25 @@ def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sale value and lines per country and month with subtotals and a total."""
-    return analytics.country_month_rollup(returns.label_transactions(_typed(spark, folder)))
+    cols = ("InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "Country")
+    return analytics.country_month_rollup(returns.label_transactions(_typed(spark, folder, *cols)))
 
 
 def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best-selling products by units in each month."""
-    return analytics.top_products_per_month(returns.label_transactions(_typed(spark, folder)))
+    cols = ("InvoiceNo", "StockCode", "Quantity", "InvoiceDate")
+    return analytics.top_products_per_month(returns.label_transactions(_typed(spark, folder, *cols)))
 
 
 def monthly_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales and returns value, invoices and customers per country."""
-    return analytics.monthly_sales_by_country(returns.label_transactions(_typed(spark, folder)))
+    cols = ("InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
+    return analytics.monthly_sales_by_country(returns.label_transactions(_typed(spark, folder, *cols)))
 
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row per invoice with its lines, units, value, customer and time."""
-    typed = _typed(spark, folder)
+    typed = _typed(spark, folder, "InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID")
     return analytics.invoice_totals(typed.withColumn("CustomerID", filled_customer("CustomerID")))
 
 
@@ -329,12 +334,13 @@ def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold and returned per product and their ratio."""
-    return analytics.product_return_rate(labelled_lines(_typed(spark, folder)))
+    return analytics.product_return_rate(labelled_lines(_typed(spark, folder, "InvoiceNo", "StockCode", "Quantity", "CustomerID")))
 
 
 def customer_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of value returned per known customer."""
-    return analytics.customer_return_rate(labelled_lines(_typed(spark, folder)))
+    cols = ("InvoiceNo", "Quantity", "UnitPrice", "CustomerID")
+    return analytics.customer_return_rate(labelled_lines(_typed(spark, folder, *cols)))
 
 
 

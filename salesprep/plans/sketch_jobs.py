@@ -8,23 +8,23 @@ from salesprep.operators import sketches
 from salesprep.sources import tables
 
 
-def _typed(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.typed_lines(tables.retail_lines(spark, folder))
+def _typed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return tables.typed_lines(tables.retail_lines(spark, folder), columns=list(columns))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per month."""
-    return sketches.approx_distinct_by_month(_typed(spark, folder))
+    return sketches.approx_distinct_by_month(_typed(spark, folder, "InvoiceDate", "CustomerID"))
 
 
 def approx_quantity_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of absolute quantity."""
-    return sketches.approx_abs_quantity_percentiles(_typed(spark, folder))
+    return sketches.approx_abs_quantity_percentiles(_typed(spark, folder, "Quantity"))
 
 
 def approx_median_price_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median positive price per product."""
-    return sketches.approx_group_median(_typed(spark, folder))
+    return sketches.approx_group_median(_typed(spark, folder, "StockCode", "UnitPrice"))
 
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:

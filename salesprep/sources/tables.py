@@ -129,14 +129,19 @@ def typed_lines(
     raw: DataFrame,
     extra: list[str] | None = None,
     load_ts=None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Valid lines, typed, each src_id once.
 
     Parsing and the validity filter run before the de-duplication, so the
-    shuffle carries only typed, valid rows. Copies parse identically, so the
-    result is the same as de-duplicating first.
+    shuffle carries only typed, valid rows; with ``columns`` it carries only
+    those columns (plus ``src_id``). Copies parse identically, so the result
+    is the same as de-duplicating first.
     """
-    return typed_rows(raw, extra, load_ts).distinct()
+    rows = typed_rows(raw, extra, load_ts)
+    if columns is not None:
+        rows = rows.select("src_id", *[c for c in columns if c != "src_id"])
+    return rows.distinct()
 
 
 def typed_columns() -> list[str]:
