@@ -164,7 +164,7 @@ def clean_transactions(
     matches = returns.match_returns(
         labelled, config.tolerance_days, match_unknown=config.match_unknown, unknown=config.unknown
     )
-    judged = returns.reclassify_returns(labelled, matches)
+    judged = materialize(returns.reclassify_returns(labelled, matches), f"{work}/judged")
 
     threshold = pricing.percentile_threshold(deduped, config.percentile)
     capped, _ = pricing.cap_outliers(judged, threshold)

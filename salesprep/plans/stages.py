@@ -15,6 +15,7 @@ from salesprep.functions.labels import filled_customer
 from salesprep.operators.cleaning import impute_descriptions, product_master
 from salesprep.operators.pricing import cap_outliers, group_median, impute_zero_prices, percentile_threshold
 from salesprep.operators.returns import label_transactions, match_returns, reclassify_returns
+from salesprep.session import materialize, new_work_folder
 
 
 def labelled_lines(typed: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def judged_lines(typed: DataFrame, match_unknown: bool = True) -> DataFrame:
     return reclassify_returns(labelled, matches)
 
 
-def report_lines(typed: DataFrame) -> DataFrame:
+def report_lines(typed: DataFrame, work_folder: str | None = None) -> DataFrame:
     """Typed lines as the daily reports read them.
 
     Descriptions come from the product master (built over all typed lines),
@@ -43,7 +44,8 @@ def report_lines(typed: DataFrame) -> DataFrame:
     medians = group_median(typed)
     threshold = percentile_threshold(typed)
     lines = impute_descriptions(typed, master).drop("imputed")
-    lines = judged_lines(lines)
+    work = work_folder or new_work_folder(typed.sparkSession, "report-lines")
+    lines = materialize(judged_lines(lines), f"{work}/judged")
     lines, _ = cap_outliers(lines, threshold)
     lines, _ = impute_zero_prices(lines, medians)
     return lines
