@@ -62,7 +62,7 @@ CLEAN_COLUMNS = [
 
 @dataclass(frozen=True)
 class CleaningConfig:
-    """Switches of the cleaning run; the defaults reproduce the classic script.
+    """Switches of the cleaning run; the defaults keep its long-standing behaviour.
 
     - ``backfill_first``: skip the raw-table customer fill so the invoice
       backfill can act, then fill the rest with the sentinel.
@@ -72,7 +72,7 @@ class CleaningConfig:
     - ``match_unknown``: let the ``UNKNOWN`` customer match itself.
     - ``flag_default``: flag value for lines with a non-zero price.
     - ``baseline``: ``"filled"`` measures the before-cleaning metrics after
-      extremes and customer fill (as the script does); ``"ingest"`` measures
+      extremes and customer fill (the default); ``"ingest"`` measures
       the untouched input.
     """
 

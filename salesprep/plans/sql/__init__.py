@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns.
 
 Each ``<job>.sql`` file is an independent, brute-force statement of a job's
 result over the landed tables registered as views under their table names
@@ -30,7 +30,7 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     shared = {"typed_lines", "return_matches", "report_lines"}
     names = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
     return sorted(n for n in names if n not in shared)

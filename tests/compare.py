@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result stating the expected rows."""
 
 from __future__ import annotations
 
@@ -62,4 +62,4 @@ def diff(spark_cols, srows, duck_cols, drows, limit: int = 5) -> str | None:
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
-    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only reference: {only_b}"
+    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only expected: {only_b}"
