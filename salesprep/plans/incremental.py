@@ -2,10 +2,10 @@
 
 State lives in one folder:
 
-- ``staging/``: de-duplicated raw lines of every processed batch,
-  partitioned by ``batch_id``. A batch is written with dynamic partition
-  overwrite, so retrying a failed increment rewrites the same partitions
-  instead of adding copies.
+- ``staging/increment=<id>/``: de-duplicated raw lines first landed in
+  each increment. A retried increment overwrites its own folder, so it never
+  adds copies; one folder per increment keeps the file count low however
+  many batches land.
 - ``ledger/``: ids of batches whose staging write finished; appended only
   after the staging write, so a batch is never marked done before its rows
   are safely stored.
@@ -43,24 +43,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema)
 
 
-def stage_new_batches(spark: SparkSession, landed: DataFrame, state: str) -> int:
-    """Stage lines of batches not in the ledger; returns how many batches were staged."""
+def _staged(spark: SparkSession, state: str, other_than: str) -> DataFrame:
+    """Staged lines of every increment except ``other_than``."""
+    schema = T.StructType([*RETAIL_LINES_SCHEMA.fields, T.StructField("increment", T.StringType())])
+    staged = _read_or_empty(spark, f"{state}/staging", schema)
+    return staged.filter(F.col("increment") != other_than).drop("increment")
+
+
+def stage_new_batches(spark: SparkSession, landed: DataFrame, state: str, increment: str) -> int:
+    """Stage lines of batches not in the ledger; returns how many batches were staged.
+
+    Lines whose ``src_id`` an earlier increment already staged (copies landed
+    again later) are dropped. A retry of the same increment ignores its own
+    earlier, unledgered attempt and overwrites it.
+    """
     ledger = _read_or_empty(spark, f"{state}/ledger", LEDGER_SCHEMA)
-    staged = _read_or_empty(spark, f"{state}/staging", RETAIL_LINES_SCHEMA)
     new = landed.join(ledger, "batch_id", "left_anti")
-    fresh = tables.distinct_lines(new, [*RAW_COLUMNS, "batch_id", "landed_at"]).join(
-        staged.select("src_id"), "src_id", "left_anti"
-    )
     new_ids = new.select("batch_id").distinct()
     n = new_ids.count()
     if n == 0:
         return 0
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{state}/staging")
+    fresh = tables.distinct_lines(new, [*RAW_COLUMNS, "batch_id", "landed_at"]).join(
+        _staged(spark, state, increment).select("src_id"), "src_id", "left_anti"
     )
+    fresh.write.mode("overwrite").parquet(f"{state}/staging/increment={increment}")
     new_ids.write.mode("append").parquet(f"{state}/ledger")
     return n
 
@@ -72,6 +78,7 @@ def refresh_clean(
     target = f"{state}/clean"
     if not sinks.run_is_complete(spark, f"{target}/{increment}"):
         staged = spark.read.schema(RETAIL_LINES_SCHEMA).parquet(f"{state}/staging")
+        staged = tables.spread(staged)
         result = clean_transactions(staged, run_ts, config, work_folder=f"{state}/work-{increment}")
         publish_run(result, target, increment)
     return spark.read.parquet(f"{target}/{increment}/clean")
@@ -86,7 +93,7 @@ def clean_increment(
     config: CleaningConfig = CleaningConfig(),
 ) -> DataFrame:
     """Stage newly landed batches, then refresh the clean outputs; returns the clean table."""
-    stage_new_batches(spark, landed, state)
+    stage_new_batches(spark, landed, state, increment)
     return refresh_clean(spark, state, increment, run_ts, config)
 
 
