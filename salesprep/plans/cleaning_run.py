@@ -164,7 +164,8 @@ def clean_transactions(
     matches = returns.match_returns(
         labelled, config.tolerance_days, match_unknown=config.match_unknown, unknown=config.unknown
     )
-    judged = materialize(returns.reclassify_returns(labelled, matches), f"{work}/judged")
+    matches = materialize(matches, f"{work}/matches")
+    judged = returns.reclassify_returns(labelled, matches)
 
     threshold = pricing.percentile_threshold(deduped, config.percentile)
     capped, _ = pricing.cap_outliers(judged, threshold)

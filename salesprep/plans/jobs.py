@@ -34,7 +34,7 @@ from salesprep.operators import (
 from salesprep.operators.cleaning import with_filled_customer
 from salesprep.plans.stages import judged_lines, labelled_lines, report_lines
 from salesprep.schema import RAW_COLUMNS
-from salesprep.session import materialize, new_work_folder
+from salesprep.sources.snapshots import typed_snapshot
 from salesprep.sources import tables
 
 # Fixed load time stamped by the read-only jobs, so their results are repeatable.
@@ -46,17 +46,20 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Typed lines, narrowed to ``columns`` (and src_id) when given."""
-    return tables.typed_lines(_raw(spark, folder), columns=list(columns) or None)
+    """Typed lines (each src_id once), narrowed to ``columns`` and src_id when given.
 
+    They come from the folder's typed snapshot, written on first use, so
+    the raw lines are parsed and de-duplicated once for all jobs.
+    """
+    typed = typed_snapshot(spark, folder)
+    if columns:
+        return typed.select("src_id", *[c for c in columns if c != "src_id"])
+    return typed
 
-def _typed_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines written once to the work folder, for jobs that read them many times.
 
-    Without this, every branch of a multi-step job would rescan, reparse
-    and re-de-duplicate the raw lines.
-    """
-    return materialize(_typed(spark, folder), f"{new_work_folder(spark, 'typed')}/typed")
+def _typed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines for jobs that read them many times (the written snapshot)."""
+    return typed_snapshot(spark, folder)
 
 
 # Profiling of the untouched lines

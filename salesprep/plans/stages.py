@@ -23,10 +23,17 @@ def labelled_lines(typed: DataFrame) -> DataFrame:
     return label_transactions(typed.withColumn("CustomerID", filled_customer("CustomerID")))
 
 
-def judged_lines(typed: DataFrame, match_unknown: bool = True) -> DataFrame:
-    """Filled, labelled lines whose returns have been matched and judged."""
+def judged_lines(typed: DataFrame, match_unknown: bool = True, work_folder: str | None = None) -> DataFrame:
+    """Filled, labelled lines whose returns have been matched and judged.
+
+    With ``work_folder`` the matches (one small row per matched return) are
+    written there once, so later steps that read the judged lines more than
+    once do not repeat the matching.
+    """
     labelled = labelled_lines(typed)
     matches = match_returns(labelled, match_unknown=match_unknown)
+    if work_folder is not None:
+        matches = materialize(matches, f"{work_folder}/matches")
     return reclassify_returns(labelled, matches)
 
 
@@ -45,7 +52,7 @@ def report_lines(typed: DataFrame, work_folder: str | None = None) -> DataFrame:
     threshold = percentile_threshold(typed)
     lines = impute_descriptions(typed, master).drop("imputed")
     work = work_folder or new_work_folder(typed.sparkSession, "report-lines")
-    lines = materialize(judged_lines(lines), f"{work}/judged")
+    lines = judged_lines(lines, work_folder=work)
     lines, _ = cap_outliers(lines, threshold)
     lines, _ = impute_zero_prices(lines, medians)
     return lines
