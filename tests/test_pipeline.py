@@ -40,3 +40,27 @@ def test_publish_marks_complete_and_refuses_rewrite(spark, data_dir, scratch):
     with pytest.raises(Exception):
         publish_run(result, f"{scratch}/runs", "r1")
     assert not sinks.run_is_complete(spark, f"{scratch}/runs/r2")
+
+
+def test_typed_snapshot_reused_until_landing_changes(spark, data_dir, scratch):
+    import os
+    import shutil
+    import time
+
+    from salesprep.sources.snapshots import typed_snapshot
+
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    shutil.copy(f"{data_dir}/sf0.001/retail_lines.parquet", f"{folder}/retail_lines.parquet")
+    first = typed_snapshot(spark, folder)
+    again = typed_snapshot(spark, folder)
+    assert first.inputFiles() == again.inputFiles()
+    assert _rows(first) == _rows(tables.typed_lines(tables.retail_lines(spark, folder)))
+    time.sleep(1.1)
+    smaller = spark.read.parquet(f"{data_dir}/sf0.001/retail_lines.parquet").limit(100)
+    smaller.write.parquet(f"{scratch}/tmp")
+    part = [f for f in os.listdir(f"{scratch}/tmp") if f.endswith(".parquet")][0]
+    shutil.copy(f"{scratch}/tmp/{part}", f"{folder}/retail_lines.parquet")
+    fresh = typed_snapshot(spark, folder)
+    assert fresh.inputFiles() != first.inputFiles()
+    assert fresh.count() <= 100
