@@ -136,12 +136,16 @@ def normalize_text(df: DataFrame, col: str = "Description") -> DataFrame:
     return df.withColumn(col, F.upper(trim_spaces(col)))
 
 
-def impute_descriptions(typed: DataFrame, master: DataFrame) -> DataFrame:
+def impute_descriptions(typed: DataFrame, master: DataFrame, keep_old: bool = False) -> DataFrame:
     """Fill NULL descriptions from the master, then trim and upper-case all.
 
     Adds ``imputed``: true where a master description was taken. Only lines
-    without a description meet the master; the others never shuffle.
+    without a description meet the master; the others never shuffle. With
+    ``keep_old`` the description before the step is kept as
+    ``_old_Description``, so the caller can log what changed.
     """
+    if keep_old:
+        typed = typed.withColumn("_old_Description", F.col("Description"))
     missing = typed.filter(F.col("Description").isNull())
     present = typed.filter(F.col("Description").isNotNull())
     m = master.select(F.col("StockCode").alias("_mk"), F.col("TOP_Desc").alias("_md"))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from salesprep.functions.labels import filled_customer
 from salesprep.functions.parsing import parse_quantity, parse_unit_price
 from salesprep.operators import cleaning, pricing, profiling, reports, returns
-from salesprep.operators.audit import audited_update
+from salesprep.operators.audit import audited_update, change_log
 from salesprep.schema import RAW_COLUMNS, RAW_TEXT_COLUMNS, UNKNOWN_CUSTOMER
 from salesprep.session import materialize, new_work_folder
 from salesprep.sources import sinks, tables
@@ -71,6 +71,8 @@ class CleaningConfig:
       lines that fail parsing.
     - ``match_unknown``: let the ``UNKNOWN`` customer match itself.
     - ``flag_default``: flag value for lines with a non-zero price.
+    - ``audit_all``: also log description imputation and normalisation,
+      quantity caps and price imputation in the change log.
     - ``baseline``: ``"filled"`` measures the before-cleaning metrics after
       extremes and customer fill (the default); ``"ingest"`` measures
       the untouched input.
@@ -86,6 +88,7 @@ class CleaningConfig:
     quarantine_by: str = "key"
     flag_default: int | None = None
     baseline: str = "filled"
+    audit_all: bool = False
 
 
 @dataclass
@@ -144,7 +147,14 @@ def clean_transactions(
         quarantine = cleaning.quarantine_unmatched_keys(kept)
 
     master = cleaning.product_master(typed)
-    typed = cleaning.impute_descriptions(typed, master).drop("imputed")
+    typed = cleaning.impute_descriptions(typed, master, keep_old=config.audit_all).drop("imputed")
+    if config.audit_all:
+        changed = ~F.col("_old_Description").eqNullSafe(F.col("Description"))
+        old_image = typed.filter(changed).withColumn("_new", F.col("Description")).withColumn(
+            "Description", F.col("_old_Description")
+        )
+        change_logs.append(change_log(old_image, {"Description": F.col("_new")}, run_ts))
+        typed = typed.drop("_old_Description")
 
     if config.backfill_first:
         typed, backfills = cleaning.backfill_customer_from_invoice(typed, run_ts)
@@ -168,9 +178,18 @@ def clean_transactions(
     judged = returns.reclassify_returns(labelled, matches)
 
     threshold = pricing.percentile_threshold(deduped, config.percentile)
-    capped, _ = pricing.cap_outliers(judged, threshold)
+    capped, cap_rows = pricing.cap_outliers(judged, threshold)
     medians = pricing.group_median(deduped)
-    priced, _ = pricing.impute_zero_prices(capped, medians)
+    priced, price_rows = pricing.impute_zero_prices(capped, medians)
+    if config.audit_all:
+        # only the few changed rows meet the lines they came from
+        caps = judged.join(cap_rows.select("src_id", "NewQuantity"), "src_id")
+        change_logs.append(change_log(caps, {"Quantity": F.col("NewQuantity")}, run_ts))
+        repriced = price_rows.filter(F.col("UnitPrice") != F.col("OldUnitPrice")).select(
+            "src_id", F.col("UnitPrice").alias("_new_price")
+        )
+        reprices = capped.join(repriced, "src_id")
+        change_logs.append(change_log(reprices, {"UnitPrice": F.col("_new_price")}, run_ts))
     if config.flag_default is not None:
         priced = priced.withColumn(
             "Flag_ZeroPrice", F.coalesce(F.col("Flag_ZeroPrice"), F.lit(config.flag_default).cast("tinyint"))
@@ -181,9 +200,9 @@ def clean_transactions(
     clean = materialize(clean, f"{work}/clean")
 
     deleted_log = _deleted_shape(extremes).unionByName(_deleted_shape(removed, "duplicate"))
-    change_log = change_logs[0]
+    all_changes = change_logs[0]
     for extra in change_logs[1:]:
-        change_log = change_log.unionByName(extra)
+        all_changes = all_changes.unionByName(extra)
 
     before_src = lines if config.baseline == "ingest" else kept
     before = before_src.select(
@@ -196,7 +215,7 @@ def clean_transactions(
         clean=clean,
         deleted_log=deleted_log,
         quarantine=quarantine,
-        change_log=change_log,
+        change_log=all_changes,
         product_master=master,
         quality_report=quality,
         matches=matches,

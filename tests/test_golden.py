@@ -137,3 +137,21 @@ def test_row_quarantine_switch(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     res = clean_transactions(raw, dt.datetime(2011, 3, 1), CleaningConfig(quarantine_by="row"), f"{work}/w")
     assert sorted(r["src_id"] for r in res.quarantine.collect()) == [12, 13]
+
+
+def test_audit_all_logs_every_change(spark):
+    import tempfile
+
+    raw = spark.createDataFrame([(*r, 1, LANDED) for r in GOLDEN], RETAIL_LINES_SCHEMA)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    res = clean_transactions(raw, dt.datetime(2011, 3, 1), CleaningConfig(audit_all=True), f"{work}/w")
+    log = res.change_log.collect()
+    by_id = {}
+    for r in log:
+        by_id.setdefault(r["src_id"], []).append(r)
+    # customers filled (3, 10), descriptions normalised or imputed, a cap (10), a price (4)
+    assert any(r["OldCustomerID"] is None and r["NewCustomerID"] == "UNKNOWN" for r in by_id[3])
+    assert any(r["OldDescription"] is None and r["NewDescription"] == "BLUE POT" for r in by_id[3])
+    assert any(r["OldQuantity"] == -900 and r["NewQuantity"] == -819 for r in by_id[10])
+    assert any(r["OldUnitPrice"] == 0.0 and r["NewUnitPrice"] == 1100.0 for r in by_id[4])
+    assert any(r["OldDescription"] == "red mug" and r["NewDescription"] == "RED MUG" for r in by_id[1])
