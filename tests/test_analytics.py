@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesprep.operators.audit import audited_set
 from salesprep.operators.graph import customer_invoice_components
 from salesprep.plans import jobs, sketch_jobs
-from salesprep.sources import sinks
+from salesprep.sources import sinks, tables
 
 
 def test_components_equal_union_find(spark):
@@ -149,3 +149,16 @@ def test_clustered_layout_round_trip_and_pruning(spark, data_dir, scratch):
     q = back.filter((F.col("InvoiceYear") == 2024) & (F.col("InvoiceMonth") == 3))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "InvoiceYear" in plan
+
+
+def test_read_raw_csv_keeps_text(spark, scratch):
+    # made-up lines with padding, a legacy date and a decimal comma
+    path = f"{scratch}/lines.csv"
+    with open(path, "w") as fh:
+        fh.write("src_id,InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country,batch_id,landed_at\n")
+        fh.write('1, 001 ,A,mug,+6,1/2/2024 8:05,"2,55",007,UK,5,2024-01-03 00:00:00\n')
+    df = tables.read_raw(spark, path, "csv")
+    row = df.first()
+    assert row["InvoiceNo"] == " 001 " and row["Quantity"] == "+6" and row["UnitPrice"] == "2,55"
+    assert row["CustomerID"] == "007"
+    assert tables.typed_lines(df).first()["UnitPrice"] == 255

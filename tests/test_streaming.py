@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesprep.operators.corrections import upsert_line_updates
-from salesprep.schema import LINE_UPDATES_SCHEMA, RETAIL_LINES_SCHEMA
+from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from salesprep.sources import tables
 from salesprep.streaming import landing, merges
 from salesprep.streaming.common import land_heartbeat
@@ -116,3 +116,33 @@ def test_upsert_out_of_order(spark, data_dir, scratch):
         map(tuple, want.collect()), key=str
     )
     assert spark.read.schema(LINE_UPDATES_SCHEMA).parquet(land).count() == 2 * updates.count()
+
+
+def test_return_matching_revises_when_nearer_sale_lands(spark, scratch):
+    import datetime as dt
+
+    from salesprep.streaming.jobs import _prepare_for_matching
+    from salesprep.streaming.common import landing_stream
+
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    landed = dt.datetime(2024, 3, 20)
+
+    def lines(rows):
+        return spark.createDataFrame([(*r, 1, landed) for r in rows], RETAIL_LINES_SCHEMA)
+
+    # made-up lines: a return and a sale two days before it, then a same-day sale
+    _land(spark, lines([
+        (1, "100", "A", "mug", "1", "2024-03-08 10:00:00", "2.00", "c1", "UK"),
+        (2, "C200", "A", "mug", "-3", "2024-03-10 10:00:00", "2.00", "c1", "UK"),
+    ]), land, "b1")
+
+    def run():
+        stream = landing_stream(spark, land).select(*RAW_COLUMNS)
+        merges.start_return_matching(spark, stream, _prepare_for_matching, f"{scratch}/out", f"{scratch}/cp")
+        latest = merges.latest_version(spark, f"{scratch}/out/matches")
+        return {r["ReturnRow"]: (r["SaleRow"], r["NewType"]) for r in spark.read.parquet(latest).collect()}
+
+    assert run() == {2: (1, "STOCK_ADJUSTMENT")}
+    _land(spark, lines([(3, "101", "A", "mug", "5", "2024-03-10 15:00:00", "2.00", "c1", "UK")]), land, "b2")
+    assert run() == {2: (3, "RETURN")}
