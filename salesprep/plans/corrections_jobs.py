@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesprep.operators import corrections
-from salesprep.sources import tables
+from salesprep.session import new_work_folder
+from salesprep.sources import sinks, tables
 
 
 def upsert_line_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines with the latest correction per line applied."""
-    return corrections.upsert_line_updates(
-        tables.retail_lines(spark, folder), tables.line_updates(spark, folder)
-    )
+    """Delivered lines with the latest correction per line applied, written as the new line table.
+
+    The merged table goes to a new folder (a table is never overwritten while
+    it may be read). Merging the same feed into it again gives the same rows,
+    because every correction carries a full image and the newest one wins.
+    """
+    merged = corrections.upsert_line_updates(tables.retail_lines(spark, folder), tables.line_updates(spark, folder))
+    path = f"{new_work_folder(spark, 'lines')}/retail_lines"
+    return sinks.replace_table(merged, path)
 
 
 def audit_line_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,8 @@ from salesprep.operators import (
 from salesprep.operators.cleaning import with_filled_customer
 from salesprep.plans.stages import judged_lines, labelled_lines, report_lines
 from salesprep.schema import RAW_COLUMNS
+from salesprep.session import materialize, new_work_folder
+from salesprep.sources import sinks
 from salesprep.sources.snapshots import typed_snapshot
 from salesprep.sources import tables
 
@@ -62,6 +64,18 @@ def _typed_once(spark: SparkSession, folder: str) -> DataFrame:
     return typed_snapshot(spark, folder)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` in a fresh run folder and return it read back."""
+    return materialize(df, f"{new_work_folder(df.sparkSession, name)}/{name}")
+
+
+def _appended(df: DataFrame, name: str) -> DataFrame:
+    """Append ``df`` to the log ``name`` in a fresh run folder and return the rows appended."""
+    path = f"{new_work_folder(df.sparkSession, name)}/{name}"
+    sinks.append_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Profiling of the untouched lines
 
 
@@ -126,29 +140,29 @@ def validate_landing_batches(spark: SparkSession, folder: str) -> DataFrame:
 def drop_unmatched_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Deleted-log rows of extreme negative lines without an exact opposite."""
     _, deleted = cleaning.drop_unmatched_extremes(_raw(spark, folder).select(*RAW_COLUMNS))
-    return deleted
+    return _appended(deleted, "deleted_log")
 
 
 def fill_unknown_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Change-log rows of lines whose missing customer becomes UNKNOWN."""
     lines = tables.distinct_lines(_raw(spark, folder), RAW_COLUMNS)
     _, changes = cleaning.fill_unknown_customer(lines, DEFAULT_RUN_TS)
-    return changes
+    return _appended(changes, "change_log")
 
 
 def parse_and_type_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed valid lines stamped with the load time."""
-    return tables.typed_lines(_raw(spark, folder), load_ts=F.lit(DEFAULT_RUN_TS))
+    return _written(tables.typed_lines(_raw(spark, folder), load_ts=F.lit(DEFAULT_RUN_TS)), "typed_lines")
 
 
 def quarantine_unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose trimmed invoice and product pair is on no valid line."""
-    return cleaning.quarantine_unmatched_keys(_raw(spark, folder))
+    return _written(cleaning.quarantine_unmatched_keys(_raw(spark, folder)), "quarantine")
 
 
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly the lines that fail parsing, with the failing column."""
-    return profiling.quarantine_invalid_lines(_raw(spark, folder))
+    return _written(profiling.quarantine_invalid_lines(_raw(spark, folder)), "quarantine")
 
 
 def product_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,6 +180,7 @@ def impute_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose missing customer is taken from another line of the invoice."""
     _, changes = cleaning.backfill_customer_from_invoice(_typed_once(spark, folder), DEFAULT_RUN_TS)
+    changes = _appended(changes, "change_log")
     return changes.select(
         "src_id",
         F.col("OldInvoiceNo").alias("InvoiceNo"),
@@ -177,7 +192,7 @@ def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFram
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Removed duplicates with the survivor of their group."""
     _, removed = cleaning.deduplicate(with_filled_customer(_typed_once(spark, folder)))
-    return removed.select("src_id", "kept_src_id", "Reason")
+    return _appended(removed, "deleted_log").select("src_id", "kept_src_id", "Reason")
 
 
 # Returns
