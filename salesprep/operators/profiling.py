@@ -19,7 +19,6 @@ from salesprep.functions.parsing import (
     parse_invoice_date,
     parse_quantity,
     parse_unit_price,
-    price_text,
     trim_spaces,
 )
 from salesprep.schema import RAW_COLUMNS
@@ -333,22 +332,6 @@ def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:
     return bad.distinct()
 
 
-__all__ = [
-    "raw_quality_profile",
-    "invoices_without_customer",
-    "missing_customer_by_country",
-    "quantity_price_distribution",
-    "extreme_quantity_rows",
-    "parse_validity_counts",
-    "raw_format_profile_by_source",
-    "customer_country_conflicts",
-    "invoice_consistency_check",
-    "description_variants",
-    "validate_landing_batches",
-    "quarantine_invalid_lines",
-    "price_text",
-]
-
 
 def content_redeliveries(raw: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch, lines whose exact content had already landed under another ``src_id``.

@@ -9,7 +9,6 @@ lines so each job states only what it adds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesprep.functions.labels import filled_customer
 from salesprep.operators.cleaning import impute_descriptions, product_master
@@ -57,6 +56,3 @@ def report_lines(typed: DataFrame, work_folder: str | None = None) -> DataFrame:
     lines, _ = impute_zero_prices(lines, medians)
     return lines
 
-
-def with_amount(df: DataFrame) -> DataFrame:
-    return df.withColumn("_value", F.col("Quantity").cast("decimal(10,0)") * F.col("UnitPrice"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_RUN_COMPLETE"
@@ -85,7 +84,3 @@ def run_is_complete(spark: SparkSession, path: str) -> bool:
     """True when the run at ``path`` has its completion marker."""
     return path_exists(spark, f"{path}/{SUCCESS_MARKER}")
 
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One-row count of ``df``, as a frame (no driver round trip)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))

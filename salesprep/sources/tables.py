@@ -16,7 +16,6 @@ from salesprep.schema import (
     LINE_UPDATES_SCHEMA,
     QUALITY_RUNS_SCHEMA,
     RETAIL_LINES_SCHEMA,
-    TYPED_COLUMNS,
 )
 
 
@@ -144,14 +143,7 @@ def typed_lines(
     return rows.distinct()
 
 
-def typed_columns() -> list[str]:
-    return list(TYPED_COLUMNS)
-
-
 def empty_like(df: DataFrame) -> DataFrame:
     """Zero-row frame with the same schema, the start of a log."""
     return df.limit(0)
 
-
-def lit_ts(value):
-    return F.lit(value).cast("timestamp_ntz")

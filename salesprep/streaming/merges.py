@@ -20,17 +20,6 @@ from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_TEXT_COLUMNS
 from salesprep.sources.sinks import path_exists
 from salesprep.streaming.common import landing_stream, run_available, use_rocksdb_state
 
-STATE_COLUMNS = [
-    "src_id",
-    *RAW_TEXT_COLUMNS,
-    "batch_id",
-    "landed_at",
-    "last_update_id",
-    "_changed_at",
-    "_deleted",
-]
-
-
 def _versions(spark: SparkSession, root: str) -> list[int]:
     if not path_exists(spark, root):
         return []
