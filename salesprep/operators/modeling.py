@@ -24,6 +24,9 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     monetary value, so segment numbers are stable across runs and
     ``k - 1`` is the most valuable group.
     """
+    out_cols = ["CustomerID", "segment", "recency_days", "frequency", "monetary"]
+    if rfm.limit(1).count() == 0:
+        return rfm.select("CustomerID", F.lit(0).alias("segment"), "recency_days", "frequency", "monetary").limit(0)
     feats = rfm.select(
         "CustomerID",
         "recency_days",
@@ -46,9 +49,7 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
         "_cluster",
         (F.count(F.lit(1)).over(_rank_window()) - 1).cast("int").alias("segment"),
     )
-    return clustered.join(F.broadcast(ranked), "_cluster").select(
-        "CustomerID", "segment", "recency_days", "frequency", "monetary"
-    )
+    return clustered.join(F.broadcast(ranked), "_cluster").select(*out_cols)
 
 
 def _rank_window():

@@ -77,8 +77,7 @@ def refresh_clean(
     """Clean the staged lines and publish them as ``clean/<increment>``."""
     target = f"{state}/clean"
     if not sinks.run_is_complete(spark, f"{target}/{increment}"):
-        staged = spark.read.schema(RETAIL_LINES_SCHEMA).parquet(f"{state}/staging")
-        staged = tables.spread(staged)
+        staged = tables.spread(_read_or_empty(spark, f"{state}/staging", RETAIL_LINES_SCHEMA))
         result = clean_transactions(staged, run_ts, config, work_folder=f"{state}/work-{increment}")
         publish_run(result, target, increment)
     return spark.read.parquet(f"{target}/{increment}/clean")

@@ -52,4 +52,4 @@ def write_clustered_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{new_work_folder(spark, 'clustered')}/lines"
     lines = clustered_lines(tables.typed_lines(tables.retail_lines(spark, folder)))
     sinks.write_clustered(lines, out)
-    return spark.read.parquet(out).select(*lines.columns)
+    return spark.read.schema(lines.schema).parquet(out).select(*lines.columns)
