@@ -19,6 +19,8 @@ Accepted forms (after trimming U+0020 spaces only):
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,19 @@ PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 EMPTY_DATE_VALUE = "1900-01-01 00:00:00"
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp from a datetime, text or column, the same in every time zone.
+
+    A Python ``datetime`` is passed as text, because a datetime literal is
+    converted through the local time zone of the Python process.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -135,5 +150,5 @@ def typed_projection(load_ts: Column | None = None) -> list[Column]:
         trim_spaces("Country").alias("Country"),
     ]
     if load_ts is not None:
-        cols.append(load_ts.cast("timestamp_ntz").alias("LoadDate"))
+        cols.append(ntz_literal(load_ts).alias("LoadDate"))
     return cols

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesprep.functions.parsing import parse_invoice_date, parse_quantity, parse_unit_price
+from salesprep.functions.parsing import ntz_literal, parse_invoice_date, parse_quantity, parse_unit_price
 from salesprep.schema import RAW_TEXT_COLUMNS
 
 CHANGE_LOG_TYPES = {
@@ -64,7 +64,7 @@ def change_log(df: DataFrame, new_values: dict[str, Column], run_ts) -> DataFram
         new = new_values.get(name, old)
         cols.append(_log_value(df, name, old).alias(f"Old{name}"))
         cols.append(_log_value(df, name, new).alias(f"New{name}"))
-    cols.append(F.lit(run_ts).cast("timestamp_ntz").alias("ChangeDate"))
+    cols.append(ntz_literal(run_ts).alias("ChangeDate"))
     return df.select(*cols)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesprep.functions.labels import filled_customer
 from salesprep.functions.parsing import (
+    ntz_literal,
     is_valid_line,
     parse_invoice_date,
     parse_quantity,
@@ -90,7 +91,7 @@ def parse_and_type(lines: DataFrame, run_ts=None) -> DataFrame:
     quarantine operators account for them. ``LoadDate`` is ``run_ts`` when
     given, shared by every row.
     """
-    load = None if run_ts is None else F.lit(run_ts)
+    load = None if run_ts is None else ntz_literal(run_ts)
     return typed_rows(lines, load_ts=load)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.labels import line_amount
+from salesprep.functions.parsing import ntz_literal
 from salesprep.schema import RETURN, SALE, STOCK_ADJUSTMENT, UNKNOWN_CUSTOMER
 
 DAY_KEYS = ["StockCode", "Description", "InvoiceDate_Date"]
@@ -127,7 +128,7 @@ def phase_metrics(df: DataFrame, phase: str, run_ts, unknown_counts_missing: boo
         F.col("CustomerID") == UNKNOWN_CUSTOMER if unknown_counts_missing else F.col("CustomerID").isNull()
     )
     return df.agg(
-        F.lit(run_ts).cast("timestamp_ntz").alias("ReportDate"),
+        ntz_literal(run_ts).alias("ReportDate"),
         F.lit(phase).alias("Phase"),
         F.count(F.lit(1)).alias("TotalRows"),
         F.count_if(F.coalesce(missing, F.lit(False))).alias("NullCustomer"),

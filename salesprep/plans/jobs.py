@@ -152,7 +152,7 @@ def fill_unknown_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_and_type_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed valid lines stamped with the load time."""
-    return _written(tables.typed_lines(_raw(spark, folder), load_ts=F.lit(DEFAULT_RUN_TS)), "typed_lines")
+    return _written(tables.typed_lines(_raw(spark, folder), load_ts=DEFAULT_RUN_TS), "typed_lines")
 
 
 def quarantine_unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
