@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesprep.functions.labels import credit_invoice, line_amount
 from salesprep.schema import RETURN, SALE, UNKNOWN_CUSTOMER
+from salesprep.session import materialize
 
 MONEY = "decimal(38,4)"
 
@@ -72,13 +73,14 @@ def monthly_cohort_retention(labelled: DataFrame) -> DataFrame:
     )
 
 
-def basket_product_pairs(labelled: DataFrame, min_together: int = 5) -> DataFrame:
+def basket_product_pairs(labelled: DataFrame, min_together: int = 5, work_folder: str | None = None) -> DataFrame:
     """Product pairs bought on the same invoice in at least ``min_together`` baskets.
 
     A basket is the distinct products of one sale invoice. A pair can only
     reach the threshold if both products do, so baskets are first pruned to
     products present in at least ``min_together`` baskets (the a-priori
-    rule); pairs are then formed per invoice from the pruned baskets.
+    rule); pairs are then formed per invoice from the pruned baskets. With
+    ``work_folder`` the baskets, read four times, are written there once.
     """
     baskets = (
         labelled.filter(
@@ -87,6 +89,8 @@ def basket_product_pairs(labelled: DataFrame, min_together: int = 5) -> DataFram
         .select("InvoiceNo", "StockCode")
         .distinct()
     )
+    if work_folder is not None:
+        baskets = materialize(baskets, f"{work_folder}/baskets")
     n = baskets.agg(F.count_distinct("InvoiceNo").alias("_N"))
     support = baskets.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_b"))
     frequent = support.filter(F.col("_b") >= min_together)

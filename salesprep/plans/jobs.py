@@ -318,7 +318,8 @@ def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs bought together on at least five invoices."""
-    return analytics.basket_product_pairs(returns.label_transactions(_typed_once(spark, folder)))
+    labelled = returns.label_transactions(_typed(spark, folder, "InvoiceNo", "StockCode", "Quantity"))
+    return analytics.basket_product_pairs(labelled, work_folder=new_work_folder(spark, "baskets"))
 
 
 def country_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
