@@ -88,3 +88,29 @@ def audit_line_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
         old = F.when(first, F.col(f"_d{c}")).otherwise(prev_new)
         cols += [old.alias(f"Old{c}"), new.alias(f"New{c}")]
     return j.select(*cols)
+
+
+def correction_anomalies(lines: DataFrame, updates: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per landing feed of the corrected line: corrections, and how many look wrong.
+
+    ``before_landing`` counts corrections made before their line landed,
+    ``missing_line`` replacements (``U``) of lines that never arrived, and
+    ``insert_existing`` inserts (``I``) of lines that did arrive. Corrections
+    of lines that never arrived have no feed (NULL). Only the landing keys of
+    the lines are read, and only lines that have corrections meet the feed.
+    """
+    ups = distinct_updates(updates).select("update_id", "src_id", "op", "changed_at")
+    delivered = (
+        lines.select("src_id", "batch_id", "landed_at")
+        .join(ups.select("src_id").distinct(), "src_id", "left_semi")
+        .distinct()
+    )
+    feeds = batches.select("batch_id", "source").distinct()
+    j = ups.join(delivered, "src_id", "left").join(feeds, "batch_id", "left")
+    arrived = F.col("landed_at").isNotNull()
+    return j.groupBy("source").agg(
+        F.count(F.lit(1)).alias("corrections"),
+        F.count_if(arrived & (F.col("changed_at") < F.col("landed_at"))).alias("before_landing"),
+        F.count_if(~arrived & (F.col("op") == "U")).alias("missing_line"),
+        F.count_if(arrived & (F.col("op") == "I")).alias("insert_existing"),
+    )

@@ -26,3 +26,10 @@ def audit_line_updates(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.audit_line_updates(
         tables.retail_lines(spark, folder), tables.line_updates(spark, folder)
     )
+
+
+def correction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections per feed, with those made before landing or naming missing or existing lines."""
+    return corrections.correction_anomalies(
+        tables.retail_lines(spark, folder), tables.line_updates(spark, folder), tables.landing_batches(spark, folder)
+    )
