@@ -162,3 +162,11 @@ def test_read_raw_csv_keeps_text(spark, scratch):
     assert row["InvoiceNo"] == " 001 " and row["Quantity"] == "+6" and row["UnitPrice"] == "2,55"
     assert row["CustomerID"] == "007"
     assert tables.typed_lines(df).first()["UnitPrice"] == 255
+
+
+def test_long_chain_of_customers_is_one_component(spark):
+    links = [(f"{i:04d}", f"inv{i + d}") for i in range(121) for d in (0, 1)]
+    df = spark.createDataFrame(links, "CustomerID string, InvoiceNo string")
+    got = customer_invoice_components(df).collect()
+    assert len(got) == 121
+    assert {(r["component"], r["size"]) for r in got} == {("0000", 121)}
