@@ -6,6 +6,10 @@ import re
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+#: Most tasks that read files at once.
+TASKS = 10_000
 
 
 def storage(path: str) -> tuple[fs.FileSystem, str]:
@@ -27,3 +31,8 @@ def new_file(folder: str, suffix: str):
     system, path = storage(name)
     system.create_dir(path.rpartition("/")[0], recursive=True)
     return name, system.open_output_stream(path, compression=None)
+
+
+def spread(files: DataFrame, *columns: str) -> DataFrame:
+    """The list of files or ranges, dealt out so that about each row gets a task of its own."""
+    return files.repartition(max(1, min(files.count(), TASKS)), *columns)

@@ -6,10 +6,11 @@ documents must then share one of the first few n-grams of each (the prefix),
 be of similar size, and leave enough n-grams after the shared one. Only such
 pairs are verified, each once, on the whole sets.
 
-Documents with equal sets count as one. Of all that share a prefix n-gram,
-each is first compared with the smallest. Most groups of near copies are
-joined by that, so that afterwards only pairs from different groups are left
-to compare, and no group is ever expanded into all of its pairs.
+Documents with equal sets count as one. Each is first compared with the
+smallest one that it shares a prefix n-gram with. That joins most
+near copies into groups. It is repeated between groups while it joins many, and
+only pairs that are still in different groups are then compared one by one. So
+no group is ever expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ COUNTER_BITS, BLOCK_BITS = 22, 16
 #: Size of the bit map that spares most unneeded sets a shuffle; a fuller map only spares fewer.
 MAP_BITS = 24
 PARTS = 64
+#: Words of 64 bits that say in which ranges of hashes a set has n-grams.
+RANGES = [f"r{i}" for i in range(4)]
 
 
 def _node(found: np.ndarray) -> int:
@@ -38,8 +41,15 @@ def _node(found: np.ndarray) -> int:
     return int(mixed(np.array([mixed(found).sum(dtype=np.uint64) + np.uint64(len(found))], np.uint64)).view(np.int64)[0])
 
 
+def _ranges(found: np.ndarray) -> np.ndarray:
+    """The range bits of a set."""
+    used = np.zeros(64 * len(RANGES), np.uint8)
+    used[found >> np.uint64(56)] = 1
+    return np.packbits(used).view(np.int64)
+
+
 def _profile(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's size and name; and, in rows of their own, each task's packed counts of n-grams."""
+    """Per document its set's size, name and range bits; and, in rows of their own, each task's packed counts of n-grams."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,8 +61,9 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
                 np.add(counts, np.bincount(cells.view(np.int64), minlength=len(counts)), out=counts, casting="unsafe")
 
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, ranges = [], [], []
             for found in shingle_sets(batch.column(1), width):
+                ranges.append(_ranges(found))
                 sizes.append(len(found))
                 nodes.append(_node(found) if len(found) else None)
                 held.append(found)
@@ -63,6 +74,7 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
             empty = pa.nulls(1, batch.column(0).type)
             nothing = [pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())]
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *nothing]
+            columns += [pa.array(bits) for bits in np.array(ranges, np.int64).reshape(-1, len(RANGES)).T]
             yield pa.RecordBatch.from_arrays(columns, names)
         add()
         if empty is not None:
@@ -70,10 +82,11 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
             for block, part in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)):
                 packed = packer.compress(np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T).tobytes())
                 columns = [empty, *[pa.nulls(1, pa.int64())] * 2, pa.array([block], pa.int32()), pa.array([packed], pa.binary())]
+                columns += [pa.nulls(1, pa.int64())] * len(RANGES)
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "n_shingles", "node", "block", "counts"]
-    schema = f"doc_id {kind}, n_shingles long, node long, block int, counts binary"
+    names = ["doc_id", "n_shingles", "node", "block", "counts", *RANGES]
+    schema = f"doc_id {kind}, n_shingles long, node long, block int, counts binary, " + ", ".join(f"{r} long" for r in RANGES)
     return docs.select("doc_id", "text").mapInArrow(rows, schema)
 
 
@@ -144,6 +157,17 @@ def _possible(percent: int) -> Column:
     return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & (left >= _overlap(size, other, percent))
 
 
+def _covered(percent: int) -> Column:
+    """Suffix filter for joined rows: n-grams in a range that the other set leaves empty can't be shared."""
+    need = _overlap(F.col("size"), F.col("_size"), percent)
+
+    def alone(one: str, other: str) -> Column:
+        found = [F.bit_count(F.col(one + r).bitwiseAND(F.bitwise_not(F.col(other + r)))) for r in RANGES]
+        return sum(found[1:], found[0])
+
+    return (F.col("size") - alone("", "_") >= need) & (F.col("_size") - alone("_", "") >= need)
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """``node, parts, grams`` of the wanted sets; ``parts`` counts the n-grams by range of hash."""
     word = F.shiftright(F.col("node").bitwiseAND((1 << MAP_BITS) - 1), 5)
@@ -178,7 +202,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, folder: str, width: int, percen
     pairs = materialize(pairs, f"{folder}/pairs")
     if not pairs.limit(1).count():
         return pairs
-    nodes = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), f"{folder}/nodes")
+    nodes = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), f"{folder}/nodes")
     sets = materialize(_sets(docs, nodes, width), f"{folder}/sets")
 
     def both(pairs: DataFrame, column: str) -> DataFrame:
@@ -189,7 +213,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, folder: str, width: int, percen
     def total(parts: str) -> Column:
         return F.aggregate(parts, F.lit(0).cast("long"), lambda s, n: s + n)
 
-    # suffix filter: n-grams in excess in one range of hashes can't be shared
+    # suffix filter on counts: n-grams in excess in one range of hashes can't be shared
     shared = F.aggregate(F.zip_with("_a", "_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, n: s + n)
     close = both(pairs, "parts").where(shared >= _overlap(total("_a"), total("_b"), percent)).select("a", "b")
     common = F.size(F.array_intersect("_a", "_b"))
@@ -197,6 +221,29 @@ def _verified(docs: DataFrame, pairs: DataFrame, folder: str, width: int, percen
     return materialize(both(close, "grams").where(alike).select("a", "b"), f"{folder}/links")
 
 
+def _open_tokens(rows: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+    """The rows of tokens whose sets are in several groups, each with the token's first set (``_`` columns).
+
+    What comes first is drawn anew for each number, since one set may be like few of the others.
+
+    ``other`` marks sets outside the group of the first one.
+    """
+    of_token = Window.partitionBy("token")
+    placed = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    placed = placed.withColumn("order", F.xxhash64("node", F.lit(number)))
+    fields = ["order", "size", "node", "at", "group", *RANGES]
+    spread = F.max("group").over(of_token) != F.min("group").over(of_token)
+    placed = placed.withColumns({"_first": F.min(F.struct(*fields)).over(of_token), "_several": spread}).where("_several")
+    first = [F.col(f"_first.{c}").alias(f"_{c}") for c in fields]
+    return placed.select("token", *fields, *first).withColumn("other", F.col("group") != F.col("_group"))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after more links."""
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(links), "a", "b")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document (``doc_id``, ``text``).
 
@@ -206,40 +253,49 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     link with nothing. Repeated rows are documents of their own; null ids never name
     a component unless all of its ids are null. Other columns are ignored; an empty table gives an empty result.
     """
-    folder = new_work_folder(docs.sparkSession, "similar")
+    spark = docs.sparkSession
+    folder = new_work_folder(spark, "similar")
     profile = materialize(_profile(docs, width), f"{folder}/profile")
     tokens = _prefixes(docs, _frequency_classes(profile), width, percent)
 
     of_token = Window.partitionBy("token")
     first = F.min(F.struct("size", "node", "at")).over(of_token)
-    shared = tokens.withColumns({"_first": first, "_last": F.max("node").over(of_token), "_least": F.min("node").over(of_token)})
-    shared = shared.where("_last != _least").select(
-        "token", "node", "size", "at", F.col("_first.size").alias("_size"), F.col("_first.node").alias("_node"), F.col("_first.at").alias("_at")
-    )
+    shared = tokens.withColumns({"_first": first, "_most": F.max("node").over(of_token), "_least": F.min("node").over(of_token)})
+    first_fields = [F.col(f"_first.{c}").alias(f"_{c}") for c in ("size", "node", "at")]
+    shared = shared.where("_most != _least").select("token", "node", "size", "at", *first_fields)
     shared = materialize(shared, f"{folder}/shared")
     pair = [F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")]
-    tried = shared.where(F.col("node") != F.col("_node")).where(_possible(percent)).select(*pair).distinct()
-    links = _verified(docs, tried, f"{folder}/first", width, percent)
-    groups = connected_components(links, "a", "b")
 
-    # What is left: pairs that share a token but are in different groups. All pairs but those within
-    # the first document's group are met by joining the others with everything on the token.
-    member = groups.select(F.col("node").alias("_of"), "component")
-    placed = shared.drop("_node", "_size", "_at").join(member, F.col("node") == F.col("_of"), "left")
-    placed = placed.withColumn("group", F.coalesce("component", "node")).drop("_of", "component")
-    main = F.min(F.struct("size", "node", "group")).over(of_token)["group"]
-    mixed_tokens = F.max("group").over(of_token) != F.min("group").over(of_token)
-    open_ = placed.withColumns({"_mixed": mixed_tokens, "other": F.col("group") != main}).where("_mixed").drop("_mixed")
-    open_ = materialize(open_, f"{folder}/open")
-    renamed = open_.select(*(F.col(c).alias(f"_{c}") for c in open_.columns))
-    meet = (F.col("token") == F.col("_token")) & (F.col("group") != F.col("_group")) & _possible(percent)
+    def nearest(rows: DataFrame) -> DataFrame:
+        """One pair per set: with the one of lowest order of the sets that come first on its tokens."""
+        chosen = rows.groupBy("node").agg(F.min(F.struct("_order", "_node"))["_node"].alias("_node"))
+        return chosen.select(*pair).distinct()
+
+    tried = nearest(shared.where("node != _node").where(_possible(percent)).withColumn("_order", F.col("_size")))
+    links = _verified(docs, tried, f"{folder}/links-0", width, percent)
+    tried, many = spark.read.parquet(f"{folder}/links-0/pairs"), links.count() + 1
+    groups = connected_components(links, "a", "b")
+    names = profile.where("node is not null").groupBy("node").agg(*(F.max(r).alias(r) for r in RANGES))
+    rows, number = shared.select("token", "node", "size", "at").join(names, "node"), 1
+    while True:
+        open_ = materialize(_open_tokens(rows, groups, number), f"{folder}/open-{number}")
+        near = open_.where("other").where(_possible(percent) & _covered(percent)).select("node", "_node", "_order", *pair)
+        links = _verified(docs, nearest(near.join(tried, ["a", "b"], "left_anti")), f"{folder}/links-{number}", width, percent)
+        tried = tried.unionByName(spark.read.parquet(f"{folder}/links-{number}/pairs"))
+        found = links.count()
+        if found * 20 < many:  # few are left to join this way
+            break
+        groups = _joined(groups, links)
+        rows, number = open_.select("token", "node", "size", "at", *RANGES), number + 1
+
+    # What is left: pairs that share a token but are in different groups. The sets outside the group of
+    # a token's first set meet everything on that token; the others are in one group already.
+    left = open_.select("token", "node", "size", "at", "group", "other", *RANGES)
+    right = left.select(*(F.col(c).alias(f"_{c}") for c in left.columns))
+    meet = (F.col("token") == F.col("_token")) & (F.col("group") != F.col("_group")) & _possible(percent) & _covered(percent)
     once = ~F.col("_other") | (F.col("node") < F.col("_node"))
-    rest = open_.where("other").join(renamed, meet & once).select(*pair).distinct()
-    rest = rest.join(docs.sparkSession.read.parquet(f"{folder}/first/pairs"), ["a", "b"], "left_anti")
-    more = _verified(docs, rest, f"{folder}/rest", width, percent)
-    if more.limit(1).count():
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(known.unionByName(more), "a", "b")
+    rest = left.where("other").join(right, meet & once).select(*pair).distinct().join(tried, ["a", "b"], "left_anti")
+    groups = _joined(groups, links.unionByName(_verified(docs, rest, f"{folder}/rest", width, percent)))
 
     ids = profile.where("block is null").select("doc_id", "n_shingles", "node")
     ids = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

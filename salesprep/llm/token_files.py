@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesprep.llm.files import new_file, storage
+from salesprep.llm.files import new_file, spread, storage
 from salesprep.llm.tokens import END_ID, encoded
 from salesprep.session import materialize, new_work_folder
 
@@ -192,4 +192,4 @@ def read(shards: DataFrame) -> DataFrame:
                 columns = [pa.array(ids, kind), pa.array(edges[:-1] + row["start"]), pa.array(np.diff(edges))]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    return shards.repartition("path").mapInArrow(read_rows, f"doc_id {id_type}, start long, n_tokens long, ids binary")
+    return spread(shards, "path").mapInArrow(read_rows, f"doc_id {id_type}, start long, n_tokens long, ids binary")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.llm.files import new_file, storage
+from salesprep.llm.files import new_file, spread, storage
 from salesprep.session import materialize, new_work_folder
 
 MAGIC = b"\x1f\x8b\x08"
@@ -184,4 +184,4 @@ def read(files: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
 
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
     ranges = files.select("path", "n_bytes", F.explode(starts).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read_rows, RECORD)
+    return spread(ranges, "path", "start").mapInArrow(read_rows, RECORD)
