@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from salesprep.schema import PRICE_TYPE
 
 # Integer text: optional sign, then digits.
-QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
+QUANTITY_PATTERN = r"^[+-]?[0-9]+\z"
 # ISO time with seconds, fixed widths.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Legacy feed time: month, day and hour with one or two digits, no seconds.
-MDY_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+MDY_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 # Plain decimal: optional sign, digits with at most one point, one digit at least.
-PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 EMPTY_DATE_VALUE = "1900-01-01 00:00:00"
 

@@ -57,27 +57,22 @@ def _rank_window():
     return Window.orderBy("_mean", "_cluster").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def demand_forecast(labelled: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def demand_forecast(labelled: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Forecast daily units sold per product for the ``horizon_days`` after the data ends.
 
     The forecast for a future day is the product's mean units on the same
-    weekday over the last ``history_weeks`` weeks, counting days without
-    sales as 0 (a seasonal-naive average). Products without sales in that
-    window are not listed. The last day is the latest invoice day of any
-    line.
+    weekday over all weeks since its first sale, counting days without sales
+    as 0. Every product ever sold is listed. The last day is the latest
+    invoice day of any line.
     """
     last = labelled.agg(F.max(F.to_date("InvoiceDate")).alias("_last"))
-    days = history_weeks * 7
     sales = labelled.filter((F.col("TransactionType") == SALE) & F.col("StockCode").isNotNull()).withColumn(
         "_day", F.to_date("InvoiceDate")
     )
-    recent = sales.crossJoin(F.broadcast(last)).filter(
-        (F.col("_day") > F.date_sub("_last", days)) & (F.col("_day") <= F.col("_last"))
-    )
-    per_weekday = recent.groupBy("StockCode", F.dayofweek("_day").alias("_dow")).agg(
-        (F.sum("Quantity") / F.lit(history_weeks)).cast("double").alias("forecast_units")
-    )
-    products = recent.select("StockCode").distinct()
+    products = sales.groupBy("StockCode").agg(F.min("_day").alias("_first")).crossJoin(F.broadcast(last))
+    weeks = F.floor(F.date_diff("_last", "_first") / 7) + 1
+    products = products.select("StockCode", weeks.alias("_weeks"))
+    per_weekday = sales.groupBy("StockCode", F.dayofweek("_day").alias("_dow")).agg(F.sum("Quantity").alias("_units"))
     future = last.select(
         F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("day")
     ).withColumn("_dow", F.dayofweek("day"))
@@ -85,5 +80,5 @@ def demand_forecast(labelled: DataFrame, horizon_days: int = 28, history_weeks:
     return grid.join(per_weekday, ["StockCode", "_dow"], "left").select(
         "StockCode",
         "day",
-        F.coalesce(F.col("forecast_units"), F.lit(0.0)).alias("forecast_units"),
+        F.coalesce(F.col("_units") / F.col("_weeks"), F.lit(0.0)).alias("forecast_units"),
     )

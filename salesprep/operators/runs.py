@@ -22,15 +22,19 @@ def quality_run_anomalies(
     """
     after = runs.filter(F.col("Phase") == "AfterCleaning").select("run_id", "ReportDate", *QUALITY_METRICS).distinct()
     long = after.unpivot(["run_id", "ReportDate"], QUALITY_METRICS, "metric", "value")
-    w = Window.partitionBy("metric").orderBy("ReportDate").rowsBetween(-history, -1)
+    w = Window.partitionBy("metric").orderBy("ReportDate", "run_id", "value").rowsBetween(-history, -1)
     stats = long.select(
         "run_id",
+        "ReportDate",
         "metric",
         F.col("value").cast("bigint").alias("value"),
         F.count("value").over(w).alias("_n"),
         F.avg(F.col("value").cast("double")).over(w).alias("mean"),
         F.stddev_samp(F.col("value").cast("double")).over(w).alias("stddev"),
     )
+    # rows of equal time share the history of the first of them
+    tied = Window.partitionBy("metric", "ReportDate").orderBy("run_id", "value")
+    stats = stats.withColumns({c: F.first(c).over(tied) for c in ("_n", "mean", "stddev")})
     scored = stats.filter((F.col("_n") >= min_history) & (F.col("stddev") > 0)).withColumn(
         "z", (F.col("value") - F.col("mean")) / F.col("stddev")
     )

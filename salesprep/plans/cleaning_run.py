@@ -259,9 +259,10 @@ def audited_column_update(spark: SparkSession, folder: str) -> DataFrame:
     image of every matched line.
     """
     lines = tables.distinct_lines(tables.retail_lines(spark, folder), RAW_COLUMNS)
-    _, changes = audited_update(
+    updated, changes = audited_update(
         lines, "CustomerID", filled_customer("CustomerID"), cleaning.blank_customer(), DEFAULT_RUN_TS
     )
+    sinks.replace_table(updated, f"{new_work_folder(spark, 'updated-lines')}/retail_lines")
     return changes
 
 

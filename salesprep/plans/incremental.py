@@ -2,27 +2,27 @@
 
 State lives in one folder:
 
-- ``staging/increment=<id>/``: de-duplicated raw lines first landed in
-  each increment. A retried increment overwrites its own folder, so it never
-  adds copies; one folder per increment keeps the file count low however
-  many batches land.
-- ``ledger/``: ids of batches whose staging write finished; appended only
-  after the staging write, so a batch is never marked done before its rows
-  are safely stored.
-- ``clean/<increment>/``: the outputs of a cleaning run over the staged
-  lines, with a completion marker written last.
+- ``staging/<attempt>/``: de-duplicated raw lines of the batches that one
+  attempt took in. No attempt writes over another's.
+- ``ledger/``: ids of staged batches, each with the folder that holds its
+  lines; appended only after that folder is complete. Folders that the ledger
+  doesn't name are never read.
+- ``clean/<increment>-<attempt>/``: the outputs of a cleaning run over the
+  staged lines, with a completion marker written last.
+- ``cleaned/``: the complete runs, each with the number of batches it saw.
 
 Only new batches are read, de-duplicated against the staged ``src_id`` and
 staged. The global stages (extremes, product master, duplicates, return
 matching, percentiles and medians) depend on all lines, so they are rerun
 over the staged table; the staged table is already free of copies and
 unparsed batches need no second landing read. A run that stops at any point
-resumes from the ledger: staged-but-unledgered batches are restaged, and a
-missing clean marker makes the clean outputs be rebuilt.
+resumes from the ledger: batches that it doesn't name are staged again, and
+clean outputs that aren't complete are made again in a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +31,13 @@ from pyspark.sql import types as T
 
 from salesprep.plans.cleaning_run import DEFAULT_RUN_TS, CleaningConfig, clean_transactions, publish_run
 from salesprep.schema import RAW_COLUMNS, RETAIL_LINES_SCHEMA
-from salesprep.session import new_work_folder
+from salesprep.session import materialize, new_work_folder
 from salesprep.sources import sinks, tables
 
-LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
+LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+CLEANED_SCHEMA = T.StructType(
+    [T.StructField("increment", T.StringType()), T.StructField("batches", T.LongType()), T.StructField("path", T.StringType())]
+)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -43,44 +46,48 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.createDataFrame([], schema)
 
 
-def _staged(spark: SparkSession, state: str, other_than: str) -> DataFrame:
-    """Staged lines of every increment except ``other_than``."""
-    schema = T.StructType([*RETAIL_LINES_SCHEMA.fields, T.StructField("increment", T.StringType())])
-    staged = _read_or_empty(spark, f"{state}/staging", schema)
-    return staged.filter(F.col("increment") != other_than).drop("increment")
+def _staged(spark: SparkSession, state: str) -> DataFrame:
+    """The staged lines of all batches in the ledger."""
+    ledger = _read_or_empty(spark, f"{state}/ledger", LEDGER_SCHEMA)
+    paths = sorted(row["path"] for row in ledger.select("path").distinct().collect())  # one per attempt
+    return spark.read.schema(RETAIL_LINES_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], RETAIL_LINES_SCHEMA)
 
 
-def stage_new_batches(spark: SparkSession, landed: DataFrame, state: str, increment: str) -> int:
+def stage_new_batches(spark: SparkSession, landed: DataFrame, state: str) -> int:
     """Stage lines of batches not in the ledger; returns how many batches were staged.
 
-    Lines whose ``src_id`` an earlier increment already staged (copies landed
-    again later) are dropped. A retry of the same increment ignores its own
-    earlier, unledgered attempt and overwrites it.
+    Lines whose ``src_id`` is staged already (copies landed again later) are
+    dropped.
     """
     ledger = _read_or_empty(spark, f"{state}/ledger", LEDGER_SCHEMA)
     new = landed.join(ledger, "batch_id", "left_anti")
-    new_ids = new.select("batch_id").distinct()
-    n = new_ids.count()
+    path = f"{state}/staging/{uuid.uuid4().hex}"
+    batches = materialize(new.select("batch_id").distinct().withColumn("path", F.lit(path)), f"{path}-batches")
+    n = batches.count()
     if n == 0:
         return 0
-    fresh = tables.distinct_lines(new, [*RAW_COLUMNS, "batch_id", "landed_at"]).join(
-        _staged(spark, state, increment).select("src_id"), "src_id", "left_anti"
-    )
-    fresh.write.mode("overwrite").parquet(f"{state}/staging/increment={increment}")
-    new_ids.write.mode("append").parquet(f"{state}/ledger")
+    new = new.join(batches, "batch_id", "left_semi")  # what lands meanwhile waits for the next increment
+    fresh = tables.distinct_lines(new, [*RAW_COLUMNS, "batch_id", "landed_at"])
+    fresh.join(_staged(spark, state).select("src_id"), "src_id", "left_anti").write.parquet(path)
+    batches.write.mode("append").parquet(f"{state}/ledger")
     return n
 
 
 def refresh_clean(
     spark: SparkSession, state: str, increment: str, run_ts: datetime, config: CleaningConfig
 ) -> DataFrame:
-    """Clean the staged lines and publish them as ``clean/<increment>``."""
-    target = f"{state}/clean"
-    if not sinks.run_is_complete(spark, f"{target}/{increment}"):
-        staged = tables.spread(_read_or_empty(spark, f"{state}/staging", RETAIL_LINES_SCHEMA))
-        result = clean_transactions(staged, run_ts, config, work_folder=f"{state}/work-{increment}")
-        publish_run(result, target, increment)
-    return spark.read.parquet(f"{target}/{increment}/clean")
+    """The clean table over all staged lines; a complete run over the same batches is used again."""
+    batches = _read_or_empty(spark, f"{state}/ledger", LEDGER_SCHEMA).count()
+    cleaned = _read_or_empty(spark, f"{state}/cleaned", CLEANED_SCHEMA)
+    done = cleaned.where((F.col("increment") == increment) & (F.col("batches") == batches)).first()
+    if done:
+        return spark.read.parquet(f"{done['path']}/clean")
+    attempt = f"{increment}-{uuid.uuid4().hex}"
+    result = clean_transactions(_staged(spark, state), run_ts, config, work_folder=f"{state}/work-{attempt}")
+    publish_run(result, f"{state}/clean", attempt)
+    path = f"{state}/clean/{attempt}"
+    spark.createDataFrame([(increment, batches, path)], CLEANED_SCHEMA).write.mode("append").parquet(f"{state}/cleaned")
+    return spark.read.parquet(f"{path}/clean")
 
 
 def clean_increment(
@@ -92,7 +99,7 @@ def clean_increment(
     config: CleaningConfig = CleaningConfig(),
 ) -> DataFrame:
     """Stage newly landed batches, then refresh the clean outputs; returns the clean table."""
-    stage_new_batches(spark, landed, state, increment)
+    stage_new_batches(spark, landed, state)
     return refresh_clean(spark, state, increment, run_ts, config)
 
 

@@ -48,12 +48,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Typed lines (each src_id once), narrowed to ``columns`` and src_id when given.
-
-    They come from the folder's typed snapshot, written on first use, so
-    the raw lines are parsed and de-duplicated once for all jobs.
-    """
-    typed = typed_snapshot(spark, folder)
+    """Typed lines (each src_id once), narrowed to ``columns`` and src_id when given."""
+    typed = tables.typed_lines(_raw(spark, folder))
     if columns:
         return typed.select("src_id", *[c for c in columns if c != "src_id"])
     return typed
@@ -139,14 +135,16 @@ def validate_landing_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_unmatched_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Deleted-log rows of extreme negative lines without an exact opposite."""
-    _, deleted = cleaning.drop_unmatched_extremes(_raw(spark, folder).select(*RAW_COLUMNS))
+    kept, deleted = cleaning.drop_unmatched_extremes(_raw(spark, folder).select(*RAW_COLUMNS))
+    _written(kept, "remaining_lines")
     return _appended(deleted, "deleted_log")
 
 
 def fill_unknown_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Change-log rows of lines whose missing customer becomes UNKNOWN."""
     lines = tables.distinct_lines(_raw(spark, folder), RAW_COLUMNS)
-    _, changes = cleaning.fill_unknown_customer(lines, DEFAULT_RUN_TS)
+    filled, changes = cleaning.fill_unknown_customer(lines, DEFAULT_RUN_TS)
+    _written(filled, "filled_lines")
     return _appended(changes, "change_log")
 
 
@@ -179,7 +177,8 @@ def impute_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose missing customer is taken from another line of the invoice."""
-    _, changes = cleaning.backfill_customer_from_invoice(_typed_once(spark, folder), DEFAULT_RUN_TS)
+    filled, changes = cleaning.backfill_customer_from_invoice(_typed_once(spark, folder), DEFAULT_RUN_TS)
+    _written(filled, "filled_lines")
     changes = _appended(changes, "change_log")
     return changes.select(
         "src_id",
@@ -191,7 +190,8 @@ def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFram
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Removed duplicates with the survivor of their group."""
-    _, removed = cleaning.deduplicate(with_filled_customer(_typed_once(spark, folder)))
+    survivors, removed = cleaning.deduplicate(with_filled_customer(_typed_once(spark, folder)))
+    _written(survivors, "surviving_lines")
     return _appended(removed, "deleted_log").select("src_id", "kept_src_id", "Reason")
 
 
@@ -264,7 +264,8 @@ def median_price_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def impute_zero_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-price lines with their imputed or kept price and flag."""
     typed = _typed_once(spark, folder)
-    _, changes = pricing.impute_zero_prices(returns.label_transactions(typed), pricing.group_median(typed))
+    priced, changes = pricing.impute_zero_prices(returns.label_transactions(typed), pricing.group_median(typed))
+    _written(priced, "priced_lines")
     return changes
 
 

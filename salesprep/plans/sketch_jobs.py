@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesprep.operators import sketches
 from salesprep.sources import tables
-from salesprep.sources.snapshots import typed_snapshot
+from salesprep.sources import tables
 
 
 def _typed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return typed_snapshot(spark, folder).select("src_id", *columns)
+    return tables.typed_lines(tables.retail_lines(spark, folder)).select("src_id", *columns)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,41 +1,13 @@
-"""Typed snapshots: the typed lines of a landing folder, written once and reused.
-
-Many jobs read the same typed lines. Instead of re-parsing and
-re-de-duplicating the raw lines in every job, the first job writes them as
-Parquet under the shared work folder; later jobs in the same application
-read that snapshot (pruned to the columns they need) as long as the landed
-file is unchanged. The snapshot is keyed by the table's path, total size,
-file count and modification time, so new or rewritten landings produce a
-new snapshot.
-"""
+"""Typed lines written once for a job that reads them several times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesprep.session import new_work_folder, work_root
-from salesprep.sources.sinks import path_exists
-from salesprep.sources.tables import retail_lines, table_path, typed_lines
-
-_SNAPSHOTS: dict[tuple, str] = {}
-
-
-def _signature(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(jpath)
-    status = fs.getFileStatus(jpath)
-    return (summary.getLength(), summary.getFileCount(), status.getModificationTime())
+from salesprep.session import materialize, new_work_folder
+from salesprep.sources.tables import retail_lines, typed_lines
 
 
 def typed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines of ``folder`` (each src_id once), from a snapshot when one is current."""
-    path = table_path(folder, "retail_lines")
-    key = (work_root(spark), path, _signature(spark, path))
-    out = _SNAPSHOTS.get(key)
-    if out is None or not path_exists(spark, f"{out}/_SUCCESS"):
-        out = f"{new_work_folder(spark, 'typed-snapshot')}/typed"
-        typed_lines(retail_lines(spark, folder)).write.mode("errorifexists").parquet(out)
-        _SNAPSHOTS[key] = out
-    return spark.read.parquet(out)
+    """Typed lines of ``folder`` (each src_id once), written to a new work folder and read back."""
+    return materialize(typed_lines(retail_lines(spark, folder)), new_work_folder(spark, "typed-lines"))

@@ -61,19 +61,10 @@ def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_batch_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """One metrics row per landed batch, as batches complete."""
+    """One metrics row per landed batch."""
     work = new_work_folder(spark, "stream-batch-metrics")
-    spark.createDataFrame([], RETAIL_LINES_SCHEMA).write.parquet(f"{work}/heartbeat")
-
-    def start():
-        landing.start_batch_quality_metrics(
-            spark, folder, f"{work}/heartbeat", f"{work}/out", f"{work}/checkpoint", LINES_GLOB
-        )
-
-    _with_heartbeat_run(spark, start, work)
-    return spark.read.parquet(f"{work}/out").select(
-        "batch_id", "landed_at", "lines", "invalid_lines", "null_customer", "zero_price", "negative_qty"
-    )
+    landing.start_batch_quality_metrics(spark, folder, f"{work}/out", f"{work}/checkpoint", LINES_GLOB)
+    return landing.batch_quality_history(spark.read.parquet(f"{work}/out"))
 
 
 def stream_late_line_report(spark: SparkSession, folder: str) -> DataFrame:

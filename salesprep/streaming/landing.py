@@ -90,47 +90,36 @@ def start_typed_lines(
 
 
 def start_batch_quality_metrics(
-    spark: SparkSession,
-    landing: str,
-    heartbeat: str,
-    out: str,
-    checkpoint: str,
-    file_glob: str = "*.parquet",
-    slack: str = "1 hour",
+    spark: SparkSession, landing: str, out: str, checkpoint: str, file_glob: str = "*.parquet"
 ) -> None:
-    """Append one metrics row per batch to the history table at ``out``.
-
-    A batch's rows share its landing time, which is the event time here. A
-    batch is complete once the watermark (latest landing time seen minus
-    ``slack``) passes it; its row is then appended once. Copies are dropped
-    per (src_id, landing time) with state that expires with the watermark, so
-    a copy landing after its batch was reported is dropped as late and never
-    changes the figures.
+    """Append each micro-batch's metrics per landed batch to ``out/epoch=<id>``.
+
+    Each ``src_id`` counts once, in the batch that brought it first, in
+    whatever order files arrive. The ids seen are kept in the state store for good. A batch that
+    spans micro-batches has several rows; ``batch_quality_history`` adds them up.
     """
-    lines = with_heartbeat(spark, landing_stream(spark, landing, file_glob), heartbeat)
+    use_rocksdb_state(spark)
     q = parse_quantity("Quantity")
     p = parse_unit_price("UnitPrice")
-    metrics = (
-        lines.withColumn("_evt", event_time("landed_at"))
-        .withWatermark("_evt", slack)
-        .filter(before_heartbeat())
-        .dropDuplicates(["src_id", "_evt"])
-        .groupBy("batch_id", "landed_at", "_evt")
-        .agg(
+    lines = landing_stream(spark, landing, file_glob).dropDuplicates(["src_id"])
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        metrics = batch.groupBy("batch_id", "landed_at").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(~is_valid_line()).alias("invalid_lines"),
             F.count_if(F.col("CustomerID").isNull() | (trim_spaces("CustomerID") == "")).alias("null_customer"),
             F.count_if(F.coalesce(p == 0, F.lit(False))).alias("zero_price"),
             F.count_if(F.coalesce(q < 0, F.lit(False))).alias("negative_qty"),
         )
-        .drop("_evt")
-    )
-    run_available(
-        metrics.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
+        metrics.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    run_available(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def batch_quality_history(parts: DataFrame) -> DataFrame:
+    """One row per landed batch from the rows that the micro-batches wrote."""
+    counts = ("lines", "invalid_lines", "null_customer", "zero_price", "negative_qty")
+    return parts.groupBy("batch_id", "landed_at").agg(*(F.sum(c).alias(c) for c in counts))
 
 
 def start_hourly_revenue(

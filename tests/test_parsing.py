@@ -113,3 +113,12 @@ def test_base_label_and_filled_customer(spark):
     out = df.select(base_label().alias("t"), filled_customer().alias("c")).collect()
     assert [r["t"] for r in out] == ["RETURN", "RETURN", "SALE", "RETURN", "SALE"]
     assert [r["c"] for r in out] == ["UNKNOWN", "UNKNOWN", "7", "x", "UNKNOWN"]
+
+
+def test_numbers_and_times_that_end_in_a_line_break_are_invalid(spark):
+    from salesprep.functions.parsing import parse_invoice_date, parse_quantity, parse_unit_price
+
+    rows = [("6\n", "2.5\n", "2024-01-02 03:04:05\n"), ("6\r\n", "2.5\r\n", "1/2/2024 3:04\r\n")]
+    df = spark.createDataFrame(rows, "q string, p string, t string")
+    got = df.select(parse_quantity("q"), parse_unit_price("p"), parse_invoice_date("t")).collect()
+    assert [tuple(r) for r in got] == [(None, None, None)] * 2

@@ -24,7 +24,7 @@ def test_two_increments_equal_one_run(spark, data_dir, scratch):
     state = f"{scratch}/state"
     incremental.clean_increment(spark, raw.filter(F.col("batch_id") <= cut), state, "i1", RUN_TS)
     # a retried increment rewrites its own staging instead of adding copies
-    incremental.stage_new_batches(spark, raw.filter(F.col("batch_id") <= cut), state, "i1")
+    incremental.stage_new_batches(spark, raw.filter(F.col("batch_id") <= cut), state)
     merged = incremental.clean_increment(spark, raw, state, "i2", RUN_TS)
     once = clean_transactions(raw, RUN_TS, work_folder=f"{scratch}/once").clean
     assert _rows(merged) == _rows(once)
@@ -42,25 +42,21 @@ def test_publish_marks_complete_and_refuses_rewrite(spark, data_dir, scratch):
     assert not sinks.run_is_complete(spark, f"{scratch}/runs/r2")
 
 
-def test_typed_snapshot_reused_until_landing_changes(spark, data_dir, scratch):
-    import os
-    import shutil
-    import time
-
+def test_typed_snapshot_follows_the_landed_file(spark, data_dir, scratch):
     from salesprep.sources.snapshots import typed_snapshot
 
-    folder = f"{scratch}/landing"
-    os.makedirs(folder)
-    shutil.copy(f"{data_dir}/sf0.001/retail_lines.parquet", f"{folder}/retail_lines.parquet")
-    first = typed_snapshot(spark, folder)
-    again = typed_snapshot(spark, folder)
-    assert first.inputFiles() == again.inputFiles()
-    assert _rows(first) == _rows(tables.typed_lines(tables.retail_lines(spark, folder)))
-    time.sleep(1.1)
-    smaller = spark.read.parquet(f"{data_dir}/sf0.001/retail_lines.parquet").limit(100)
-    smaller.write.parquet(f"{scratch}/tmp")
-    part = [f for f in os.listdir(f"{scratch}/tmp") if f.endswith(".parquet")][0]
-    shutil.copy(f"{scratch}/tmp/{part}", f"{folder}/retail_lines.parquet")
-    fresh = typed_snapshot(spark, folder)
-    assert fresh.inputFiles() != first.inputFiles()
-    assert fresh.count() <= 100
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/retail_lines.parquet")
+    lines.write.parquet(f"{scratch}/retail_lines.parquet")
+    assert _rows(typed_snapshot(spark, scratch)) == _rows(tables.typed_lines(tables.retail_lines(spark, scratch)))
+    lines.limit(100).write.mode("overwrite").parquet(f"{scratch}/retail_lines.parquet")
+    assert typed_snapshot(spark, scratch).count() <= 100
+
+
+def test_retried_increment_keeps_what_was_staged(spark, data_dir, scratch):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/retail_lines.parquet")
+    first, second, third = [r["batch_id"] for r in raw.select("batch_id").distinct().orderBy("batch_id").limit(3).collect()]
+    state = f"{scratch}/state"
+    incremental.stage_new_batches(spark, raw.filter(F.col("batch_id") <= second), state)
+    assert incremental.stage_new_batches(spark, raw.filter(F.col("batch_id") <= third), state) == 1
+    want = raw.filter(F.col("batch_id") <= third).select("src_id").distinct().count()
+    assert incremental._staged(spark, state).count() == want

@@ -16,7 +16,6 @@ from salesprep.operators.corrections import upsert_line_updates
 from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from salesprep.sources import tables
 from salesprep.streaming import landing, merges
-from salesprep.streaming.common import land_heartbeat
 
 
 def _land(spark, df, folder, name):
@@ -76,21 +75,13 @@ def test_dedup_resume(spark, lines, scratch):
 
 
 def test_batch_metrics_resume(spark, lines, scratch):
-    land, hb = f"{scratch}/land", f"{scratch}/hb"
+    land = f"{scratch}/land"
     os.makedirs(land)
-    spark.createDataFrame([], RETAIL_LINES_SCHEMA).write.parquet(hb)
     early, late = _split(spark, lines, land)
-
-    def run():
-        landing.start_batch_quality_metrics(spark, land, hb, f"{scratch}/out", f"{scratch}/cp")
-
-    _land(spark, early, land, "b1")
-    run()
-    _land(spark, late, land, "b2")
-    run()
-    land_heartbeat(spark, hb)
-    run()
-    out = spark.read.parquet(f"{scratch}/out")
+    for name, part in (("b1", late), ("b2", early)):  # the later lines land first
+        _land(spark, part, land, name)
+        landing.start_batch_quality_metrics(spark, land, f"{scratch}/out", f"{scratch}/cp")
+    out = landing.batch_quality_history(spark.read.parquet(f"{scratch}/out"))
     assert out.count() == lines.select("batch_id").distinct().count()
     want = lines.distinct().groupBy("batch_id").count()
     got = out.select("batch_id", F.col("lines").alias("count"))
