@@ -6,7 +6,7 @@ import re
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Most tasks that read files at once.
 TASKS = 10_000
@@ -36,3 +36,10 @@ def new_file(folder: str, suffix: str):
 def spread(files: DataFrame, *columns: str) -> DataFrame:
     """The list of files or ranges, dealt out so that about each row gets a task of its own."""
     return files.repartition(max(1, min(files.count(), TASKS)), *columns)
+
+
+def discard(spark: SparkSession, folder: str, *names: str) -> None:
+    """Deletes intermediate tables that the caller wrote in its own new folder and no longer reads."""
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

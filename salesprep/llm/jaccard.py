@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesprep.llm.files import discard
 from salesprep.llm.shingles import mixed, shingle_sets
 from salesprep.operators.graph import connected_components
 from salesprep.session import materialize, new_work_folder
@@ -297,6 +298,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     rest = left.where("other").join(right, meet & once).select(*pair).distinct().join(tried, ["a", "b"], "left_anti")
     groups = _joined(groups, links.unionByName(_verified(docs, rest, f"{folder}/rest", width, percent)))
 
+    rounds = range(number + 1)
+    discard(spark, folder, "shared", "rest", *(f"links-{i}" for i in rounds), *(f"open-{i}" for i in rounds if i))
+
     ids = profile.where("block is null").select("doc_id", "n_shingles", "node")
     ids = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = ids.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("_least"))
