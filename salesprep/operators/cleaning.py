@@ -121,15 +121,17 @@ def product_master(typed: DataFrame, key: str = "StockCode", col: str = "Descrip
     """Most frequent upper-cased description per product: ``StockCode, TOP_Desc``.
 
     Every line votes. A NULL product is its own group. Ties go to the smallest
-    description in code-point order. ``mode`` keeps a value-to-count map per
-    product that is combined map-side, so a very common product is counted in
-    parallel and never gathered into one task.
+    description in code-point order. Lines are counted per product and
+    description first, so a very common product is counted in parallel and
+    its many spellings are never held together.
     """
-    return (
+    votes = (
         typed.filter(F.col(col).isNotNull())
-        .groupBy(key)
-        .agg(F.mode(F.upper(F.col(col)), True).alias("TOP_Desc"))
+        .groupBy(key, F.upper(F.col(col)).alias("_desc"))
+        .agg(F.count(F.lit(1)).alias("_votes"))
     )
+    best = F.min(F.struct((-F.col("_votes")).alias("votes"), F.col("_desc").alias("desc")))
+    return votes.groupBy(key).agg(best["desc"].alias("TOP_Desc"))
 
 
 def normalize_text(df: DataFrame, col: str = "Description") -> DataFrame:

@@ -175,7 +175,7 @@ def register_views(
         f"{prefix}vNetSales": net_sales(clean),
         f"{prefix}vSalesReturn": sales_returns(clean),
         f"{prefix}vStockAdjustments": stock_adjustments(clean),
-        f"{prefix}vOnlineRetail_Analysis": analysis_view(clean),
+        f"{prefix}vAnalysis": analysis_view(clean),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

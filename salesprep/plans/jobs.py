@@ -32,7 +32,7 @@ from salesprep.operators import (
     runs,
 )
 from salesprep.operators.cleaning import with_filled_customer
-from salesprep.plans.stages import judged_lines, labelled_lines, report_lines
+from salesprep.plans.stages import adjustment_totals, judged_lines, labelled_lines, sale_and_return_totals
 from salesprep.schema import RAW_COLUMNS
 from salesprep.session import materialize, new_work_folder
 from salesprep.sources import sinks
@@ -280,26 +280,26 @@ def price_periods_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and quantity per product, description and day."""
-    out = reports.net_sales(report_lines(_typed_once(spark, folder)))
+    out = reports.net_sales(sale_and_return_totals(_typed_once(spark, folder)))
     out.createOrReplaceTempView("net_sales_daily")
     return out
 
 
 def sales_returns_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, returns and net figures per product, description and day."""
-    out = reports.sales_returns(report_lines(_typed_once(spark, folder)))
+    out = reports.sales_returns(sale_and_return_totals(_typed_once(spark, folder)))
     out.createOrReplaceTempView("sales_returns_daily")
     return out
 
 
 def top_return_days(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty product-days with the largest returned revenue."""
-    return reports.top_returns(reports.sales_returns(report_lines(_typed_once(spark, folder))))
+    return reports.top_returns(reports.sales_returns(sale_and_return_totals(_typed_once(spark, folder))))
 
 
 def stock_adjustments_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Stock adjustment amount and quantity per product, description and day."""
-    out = reports.stock_adjustments(report_lines(_typed_once(spark, folder)))
+    out = reports.stock_adjustments(adjustment_totals(_typed_once(spark, folder)))
     out.createOrReplaceTempView("stock_adjustments_daily")
     return out
 
