@@ -73,14 +73,19 @@ def monthly_cohort_retention(labelled: DataFrame) -> DataFrame:
     )
 
 
-def basket_product_pairs(labelled: DataFrame, min_together: int = 5, work_folder: str | None = None) -> DataFrame:
+def basket_product_pairs(
+    labelled: DataFrame, min_together: int = 5, work_folder: str | None = None, part_size: int = 1000
+) -> DataFrame:
     """Product pairs bought on the same invoice in at least ``min_together`` baskets.
 
     A basket is the distinct products of one sale invoice. A pair can only
     reach the threshold if both products do, so baskets are first pruned to
     products present in at least ``min_together`` baskets (the a-priori
-    rule); pairs are then formed per invoice from the pruned baskets. With
-    ``work_folder`` the baskets, read four times, are written there once.
+    rule); pairs are then formed per invoice from the pruned baskets. The
+    first products of an invoice's pairs are dealt into parts of about
+    ``part_size``, so the pairs of a very large invoice are formed in many
+    tasks. With ``work_folder`` the baskets, read several times, are written
+    there once.
     """
     baskets = (
         labelled.filter(
@@ -95,10 +100,14 @@ def basket_product_pairs(labelled: DataFrame, min_together: int = 5, work_folder
     support = baskets.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_b"))
     frequent = support.filter(F.col("_b") >= min_together)
     pruned = baskets.join(frequent.select("StockCode"), "StockCode", "left_semi")
-    a = pruned.select(F.col("InvoiceNo").alias("_ia"), F.col("StockCode").alias("product_a"))
-    b = pruned.select(F.col("InvoiceNo").alias("_ib"), F.col("StockCode").alias("product_b"))
+    sizes = pruned.groupBy("InvoiceNo").agg(F.ceil(F.count(F.lit(1)) / part_size).alias("_parts"))
+    dealt = pruned.join(sizes, "InvoiceNo")
+    part = F.pmod(F.xxhash64("StockCode"), F.col("_parts"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1))
+    a = dealt.select(F.col("InvoiceNo").alias("_ia"), part.alias("_pa"), F.col("StockCode").alias("product_a"))
+    b = dealt.select(F.col("InvoiceNo").alias("_ib"), every_part.alias("_pb"), F.col("StockCode").alias("product_b"))
     pairs = (
-        a.join(b, (a["_ia"] == b["_ib"]) & (a["product_a"] < b["product_b"]))
+        a.join(b, (a["_ia"] == b["_ib"]) & (a["_pa"] == b["_pb"]) & (a["product_a"] < b["product_b"]))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("together"))
         .filter(F.col("together") >= min_together)

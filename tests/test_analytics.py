@@ -9,9 +9,11 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from salesprep.operators.analytics import basket_product_pairs
 from salesprep.operators.audit import audited_set
 from salesprep.operators.graph import customer_invoice_components
-from salesprep.plans import jobs, sketch_jobs
+from salesprep.operators.modeling import customer_segments, demand_forecast
+from salesprep.plans import cleaning_run, jobs, sketch_jobs
 from salesprep.sources import sinks, tables
 
 
@@ -164,6 +166,48 @@ def test_read_raw_csv_keeps_text(spark, scratch):
     assert tables.typed_lines(df).first()["UnitPrice"] == 255
 
 
+def test_segments_follow_value(spark):
+    kinds = [(300, 1, 5), (90, 4, 200), (30, 20, 4000), (1, 150, 90000)]
+    rows = [(f"c{kind}-{i}", *kinds[kind]) for kind in range(4) for i in range(25)]
+    rfm = spark.createDataFrame(rows, "CustomerID string, recency_days int, frequency long, monetary long")
+    got = {r["CustomerID"]: r["segment"] for r in customer_segments(rfm).collect()}
+    assert got == {name: int(name[1]) for name, *_ in rows}
+
+
+def test_forecast_repeats_weekdays_of_the_whole_history(spark):
+    lines = [
+        ("A", 6, "2024-01-01", "SALE"),
+        ("A", 2, "2024-01-08", "SALE"),
+        ("B", 54, "2023-01-02", "SALE"),  # a Monday 54 weeks before the end
+        ("C", -1, "2024-01-14", "RETURN"),
+    ]
+    df = spark.createDataFrame(lines, "StockCode string, Quantity int, InvoiceDate string, TransactionType string")
+    got = demand_forecast(df.withColumn("InvoiceDate", F.to_timestamp("InvoiceDate"))).collect()
+    assert len(got) == 2 * 28
+    sold = {(r["StockCode"], r["day"].isoformat()): r["forecast_units"] for r in got if r["forecast_units"]}
+    mondays = ["2024-01-15", "2024-01-22", "2024-01-29", "2024-02-05"]
+    assert sold == {(code, day): units for code, units in (("A", 4.0), ("B", 1.0)) for day in mondays}
+
+
+def test_pairs_of_a_divided_invoice(spark):
+    bought = [(f"i{i}", f"p{j:02d}", "SALE") for i in range(3) for j in range(5 + 10 * i)]
+    df = spark.createDataFrame(bought, "InvoiceNo string, StockCode string, TransactionType string")
+    whole = {(r["product_a"], r["product_b"]): r["together"] for r in basket_product_pairs(df, 1, part_size=4).collect()}
+    want = {(f"p{a:02d}", f"p{b:02d}"): sum(b < 5 + 10 * i for i in range(3)) for b in range(25) for a in range(b)}
+    assert whole == want
+
+
+def test_quality_history_gains_one_run(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    before = tables.quality_runs(spark, folder)
+    after = cleaning_run.append_quality_report(spark, folder)
+    last = before.agg(F.max("run_id")).first()[0]
+    new = {r["Phase"]: r for r in after.filter(F.col("run_id") > last).collect()}
+    assert after.count() == before.count() + 2 and {r["run_id"] for r in new.values()} == {last + 1}
+    counts = cleaning_run.final_row_counts(spark, folder).first()
+    assert new["AfterCleaning"]["TotalRows"] == counts["RowsClean"] < new["BeforeCleaning"]["TotalRows"]
+
+
 def test_long_chain_of_customers_is_one_component(spark):
     links = [(f"{i:04d}", f"inv{i + d}") for i in range(121) for d in (0, 1)]
     df = spark.createDataFrame(links, "CustomerID string, InvoiceNo string")

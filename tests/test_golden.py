@@ -119,6 +119,17 @@ def test_sales_returns_agree_with_net_sales(result):
     assert net == sr
 
 
+def test_analysis_view(result):
+    rows = {r["InvoiceNo"]: tuple(r) for r in reports.analysis_view(result.clean).collect()}
+    day = dt.date(2011, 1, 10)
+    assert rows["1002"] == (
+        "1002", "B", "BLUE POT", 2, Decimal("1100.0000"), Decimal("2200.0000"), dt.datetime(2011, 1, 10, 12), day,
+        2011, 1, "c2", "KNOWN", "UK", "SALE",
+    )
+    assert rows["1008"][3:6] == (-819, Decimal(0), Decimal(0))
+    assert rows["1008"][10:] == ("UNKNOWN", "UNKNOWN", "UK", "STOCK_ADJUSTMENT")
+
+
 def test_backfill_first_switch(spark):
     import tempfile
 
