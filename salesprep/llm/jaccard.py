@@ -9,8 +9,9 @@ pairs are verified, each once, on the whole sets.
 Documents with equal sets count as one. Each is first compared with the
 smallest one that it shares a prefix n-gram with. That joins most
 near copies into groups. It is repeated between groups while it joins many, and
-only pairs that are still in different groups are then compared one by one. So
-no group is ever expanded into all of its pairs.
+only pairs that are still in different groups are then compared one by one. They
+come in growing shares, with the groups joined in between, since a few links per
+document suffice to join a large group. So no group is ever expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ MAP_BITS = 24
 PARTS = 64
 #: Words of 64 bits that say in which ranges of hashes a set has n-grams.
 RANGES = [f"r{i}" for i in range(4)]
+#: Ends of the shares, in eighths, in which the last pairs are compared.
+SHARES = (1, 3, 8)
 
 
 def _node(found: np.ndarray) -> int:
@@ -158,6 +161,14 @@ def _possible(percent: int) -> Column:
     return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & (left >= _overlap(size, other, percent))
 
 
+def _meets_size(percent: int) -> Column:
+    """Whether any other row of the token can pass the length filter: if one can, a neighbour in order of size does."""
+    by_size = Window.partitionBy("token").orderBy("size", "node")
+    size, before, after = F.col("size"), F.lag("size").over(by_size), F.lead("size").over(by_size)
+    larger = (100 * size >= percent * after) & (size - F.col("at") >= _overlap(size, after, percent))
+    return F.coalesce(100 * before >= percent * size, F.lit(False)) | F.coalesce(larger, F.lit(False))
+
+
 def _covered(percent: int) -> Column:
     """Suffix filter for joined rows: n-grams in a range that the other set leaves empty can't be shared."""
     need = _overlap(F.col("size"), F.col("_size"), percent)
@@ -261,6 +272,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     of_token = Window.partitionBy("token")
     first = F.min(F.struct("size", "node", "at")).over(of_token)
+    tokens = tokens.withColumn("_meets", _meets_size(percent)).where("_meets")
     shared = tokens.withColumns({"_first": first, "_most": F.max("node").over(of_token), "_least": F.min("node").over(of_token)})
     first_fields = [F.col(f"_first.{c}").alias(f"_{c}") for c in ("size", "node", "at")]
     shared = shared.where("_most != _least").select("token", "node", "size", "at", *first_fields)
@@ -291,15 +303,21 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     # What is left: pairs that share a token but are in different groups. The sets outside the group of
     # a token's first set meet everything on that token; the others are in one group already.
-    left = open_.select("token", "node", "size", "at", "group", "other", *RANGES)
-    right = left.select(*(F.col(c).alias(f"_{c}") for c in left.columns))
-    meet = (F.col("token") == F.col("_token")) & (F.col("group") != F.col("_group")) & _possible(percent) & _covered(percent)
-    once = ~F.col("_other") | (F.col("node") < F.col("_node"))
-    rest = left.where("other").join(right, meet & once).select(*pair).distinct().join(tried, ["a", "b"], "left_anti")
-    groups = _joined(groups, links.unionByName(_verified(docs, rest, f"{folder}/rest", width, percent)))
+    start = 0
+    for end in SHARES:
+        groups, number = _joined(groups, links), number + 1
+        open_ = materialize(_open_tokens(open_.select("token", "node", "size", "at", *RANGES), groups, number), f"{folder}/open-{number}")
+        left = open_.select("token", "node", "size", "at", "group", "other", *RANGES)
+        right = left.select(*(F.col(c).alias(f"_{c}") for c in left.columns))
+        meet = (F.col("token") == F.col("_token")) & (F.col("group") != F.col("_group")) & _possible(percent) & _covered(percent)
+        once = ~F.col("_other") | (F.col("node") < F.col("_node"))
+        share = F.pmod(F.xxhash64(*pair), F.lit(SHARES[-1])).between(start, end - 1)
+        rest = left.where("other").join(right, meet & once & share).select(*pair).distinct().join(tried, ["a", "b"], "left_anti")
+        links, start = _verified(docs, rest, f"{folder}/links-{number}", width, percent), end
+    groups = _joined(groups, links)
 
     rounds = range(number + 1)
-    discard(spark, folder, "shared", "rest", *(f"links-{i}" for i in rounds), *(f"open-{i}" for i in rounds if i))
+    discard(spark, folder, "shared", *(f"links-{i}" for i in rounds), *(f"open-{i}" for i in rounds if i))
 
     ids = profile.where("block is null").select("doc_id", "n_shingles", "node")
     ids = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
