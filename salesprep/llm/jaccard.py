@@ -230,10 +230,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, folder: str, width: int, percen
     close = both(pairs, "parts").where(shared >= _overlap(total("_a"), total("_b"), percent)).select("a", "b")
     common = F.size(F.array_intersect("_a", "_b"))
     alike = 100 * common >= percent * (F.size("_a") + F.size("_b") - common)
-    return materialize(both(close, "grams").where(alike).select("a", "b"), f"{folder}/links")
+    links = materialize(both(close, "grams").where(alike).select("a", "b"), f"{folder}/links")
+    discard(docs.sparkSession, folder, "nodes", "sets")
+    return links
 
 
-def _open_tokens(rows: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+def _open_tokens(rows: DataFrame, names: DataFrame, groups: DataFrame, number: int) -> DataFrame:
     """The rows of tokens whose sets are in several groups, each with the token's first set (``_`` columns).
 
     What comes first is drawn anew for each number, since one set may be like few of the others.
@@ -241,7 +243,7 @@ def _open_tokens(rows: DataFrame, groups: DataFrame, number: int) -> DataFrame:
     ``other`` marks sets outside the group of the first one.
     """
     of_token = Window.partitionBy("token")
-    placed = rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    placed = rows.select("token", "node", "size", "at").join(names, "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     placed = placed.withColumn("order", F.xxhash64("node", F.lit(number)))
     fields = ["order", "size", "node", "at", "group", *RANGES]
     spread = F.max("group").over(of_token) != F.min("group").over(of_token)
@@ -289,9 +291,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     tried, many = spark.read.parquet(f"{folder}/links-0/pairs"), links.count() + 1
     groups = connected_components(links, "a", "b")
     names = profile.where("node is not null").groupBy("node").agg(*(F.max(r).alias(r) for r in RANGES))
-    rows, number = shared.select("token", "node", "size", "at").join(names, "node"), 1
+    open_, number = shared, 0
+
+    def opened() -> DataFrame:
+        """The tokens that are still open after the last links, written in place of those before."""
+        found = materialize(_open_tokens(open_, names, groups, number), f"{folder}/open-{number}")
+        discard(spark, folder, f"open-{number - 1}" if number > 1 else "shared")
+        return found
+
     while True:
-        open_ = materialize(_open_tokens(rows, groups, number), f"{folder}/open-{number}")
+        number += 1
+        open_ = opened()
         near = open_.where("other").where(_possible(percent) & _covered(percent)).select("node", "_node", "_order", *pair)
         links = _verified(docs, nearest(near.join(tried, ["a", "b"], "left_anti")), f"{folder}/links-{number}", width, percent)
         tried = tried.unionByName(spark.read.parquet(f"{folder}/links-{number}/pairs"))
@@ -299,14 +309,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
         if found * 20 < many:  # few are left to join this way
             break
         groups = _joined(groups, links)
-        rows, number = open_.select("token", "node", "size", "at", *RANGES), number + 1
 
     # What is left: pairs that share a token but are in different groups. The sets outside the group of
     # a token's first set meet everything on that token; the others are in one group already.
     start = 0
     for end in SHARES:
         groups, number = _joined(groups, links), number + 1
-        open_ = materialize(_open_tokens(open_.select("token", "node", "size", "at", *RANGES), groups, number), f"{folder}/open-{number}")
+        open_ = opened()
         left = open_.select("token", "node", "size", "at", "group", "other", *RANGES)
         right = left.select(*(F.col(c).alias(f"_{c}") for c in left.columns))
         meet = (F.col("token") == F.col("_token")) & (F.col("group") != F.col("_group")) & _possible(percent) & _covered(percent)
@@ -316,8 +325,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
         links, start = _verified(docs, rest, f"{folder}/links-{number}", width, percent), end
     groups = _joined(groups, links)
 
-    rounds = range(number + 1)
-    discard(spark, folder, "shared", *(f"links-{i}" for i in rounds), *(f"open-{i}" for i in rounds if i))
+    discard(spark, folder, f"open-{number}", *(f"links-{i}" for i in range(number + 1)))
 
     ids = profile.where("block is null").select("doc_id", "n_shingles", "node")
     ids = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
