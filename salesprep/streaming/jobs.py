@@ -3,8 +3,7 @@
 Each job treats ``<folder>/retail_lines.parquet`` (or ``line_updates``) as
 the landed files of a stream, runs the streaming query on everything
 available with fresh checkpoint and output folders under the shared work
-folder, and returns the output table read back. Jobs with event-time
-windows land a heartbeat after the data so every window is emitted.
+folder, and returns the output table read back.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from salesprep.functions.labels import filled_customer
 from salesprep.session import new_work_folder
 from salesprep.sources import tables
 from salesprep.streaming import landing, merges
-from salesprep.streaming.common import land_heartbeat, landing_stream
+from salesprep.streaming.common import landing_stream
 
 LINES_GLOB = "retail_lines.parquet"
 UPDATES_GLOB = "line_updates.parquet"
@@ -39,25 +38,11 @@ def stream_dedup_redelivered(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RETAIL_LINES_SCHEMA).parquet(f"{work}/out")
 
 
-def _with_heartbeat_run(spark: SparkSession, start, work: str) -> None:
-    """Drain the landed data, then land a heartbeat and run once more to emit open windows."""
-    start()
-    land_heartbeat(spark, f"{work}/heartbeat")
-    start()
-
-
 def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per invoice hour, lines up to 48 hours late included."""
     work = new_work_folder(spark, "stream-hourly")
-    spark.createDataFrame([], RETAIL_LINES_SCHEMA).write.parquet(f"{work}/heartbeat")
-
-    def start():
-        landing.start_hourly_revenue(
-            spark, folder, f"{work}/heartbeat", f"{work}/out", f"{work}/checkpoint", LINES_GLOB
-        )
-
-    _with_heartbeat_run(spark, start, work)
-    return spark.read.parquet(f"{work}/out").select("window_start", "lines", "revenue")
+    landing.start_hourly_revenue(spark, folder, f"{work}/out", f"{work}/checkpoint", LINES_GLOB)
+    return landing.hourly_revenue(spark.read.parquet(f"{work}/out")).drop("final")
 
 
 def stream_batch_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:

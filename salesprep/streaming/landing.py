@@ -3,11 +3,10 @@
 - :func:`start_dedup_redelivered`: pass each ``src_id`` on once, however
   late its copies land (state: seen ids, kept in RocksDB).
 - :func:`start_typed_lines`: type valid lines, quarantine invalid ones.
-- :func:`start_batch_quality_metrics`: one metrics row per landed batch,
-  emitted once the batch is complete.
+- :func:`start_batch_quality_metrics`: metrics per landed batch.
 - :func:`start_hourly_revenue`: revenue per invoice hour, counting lines
-  that land at most 48 hours after their hour ends, each hour emitted once
-  it can no longer change.
+  that land at most 48 hours after their hour ends, with a mark on hours that
+  can no longer change.
 - :func:`start_late_line_report`: how late lines land, per feed.
 
 Each ``start_*`` runs the query on everything available now and returns
@@ -18,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesprep.functions.parsing import (
     invalid_reason,
@@ -30,29 +28,11 @@ from salesprep.functions.parsing import (
     typed_projection,
 )
 from salesprep.schema import RAW_COLUMNS
-from salesprep.streaming.common import (
-    HEARTBEAT_TIME,
-    before_heartbeat,
-    event_time,
-    landing_stream,
-    run_available,
-    use_rocksdb_state,
-    with_heartbeat,
-)
+from salesprep.streaming.common import landing_stream, run_available, use_rocksdb_state
 
 LATENESS_BUCKETS = [("<1h", 1), ("1h-1d", 24), ("1d-7d", 24 * 7), ("7d-30d", 24 * 30)]
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``foreachBatch`` under ``path/epoch=<id>``, without the epoch column."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def start_dedup_redelivered(
     spark: SparkSession, landing: str, out: str, checkpoint: str, file_glob: str = "*.parquet"
 ) -> None:
@@ -125,49 +105,48 @@ def batch_quality_history(parts: DataFrame) -> DataFrame:
 def start_hourly_revenue(
     spark: SparkSession,
     landing: str,
-    heartbeat: str,
     out: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
     allowed_lateness_hours: int = 48,
 ) -> None:
-    """Append revenue and lines per invoice hour to ``out`` once each hour is final.
+    """Append each micro-batch's revenue and lines per invoice hour to ``out/epoch=<id>``.
 
     A typed line falls in the hour starting at its invoice time truncated to
     the hour and counts only if it landed at most ``allowed_lateness_hours``
-    after that hour ended; later lines are dropped. The event time of a line
-    is that deadline (hour end plus the allowance). With lines landing in
-    landing-time order and invoice times never after landing times, a
-    watermark delay equal to the allowance plus one hour never drops a line
-    that counts, and an hour is emitted only once no line that counts can
-    still arrive. Copies are dropped per (src_id, deadline) with state that
-    expires with the watermark.
+    after that hour ended. Only the line's own times decide that, so files may land in any
+    order and a wrong invoice date touches no other hour. Each ``src_id`` counts once; the ids seen
+    are kept in the state store for good. ``hourly_revenue`` adds the rows up.
     """
-    lines = with_heartbeat(spark, landing_stream(spark, landing, file_glob), heartbeat)
-    hb = F.col("_heartbeat")
-    t = F.when(hb, F.lit(HEARTBEAT_TIME)).otherwise(parse_invoice_date("InvoiceDate"))
-    allowance = F.expr(f"INTERVAL {allowed_lateness_hours + 1} HOURS")
-    windowed = (
-        lines.filter(hb | is_valid_line())
-        .withColumn("window_start", F.date_trunc("hour", t).cast("timestamp_ntz"))
-        .withColumn("_deadline", F.col("window_start") + allowance)
-        .withColumn("_evt", event_time("_deadline"))
-        .withWatermark("_evt", f"{allowed_lateness_hours + 1} hours")
-        .filter(before_heartbeat() & (F.col("landed_at") <= F.col("_deadline")))
-        .dropDuplicates(["src_id", "_evt"])
-    )
+    use_rocksdb_state(spark)
+    lines = landing_stream(spark, landing, file_glob).dropDuplicates(["src_id"])
     amount = parse_quantity("Quantity").cast("decimal(10,0)") * parse_unit_price("UnitPrice")
-    hourly = (
-        windowed.groupBy("window_start", "_evt")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).cast("decimal(38,4)").alias("revenue"))
-        .drop("_evt")
-    )
-    run_available(
-        hourly.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-    )
+    hour = F.date_trunc("hour", parse_invoice_date("InvoiceDate")).cast("timestamp_ntz")
+    counts = F.col("landed_at") <= F.col("final_after")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        placed = batch.filter(is_valid_line()).withColumn("window_start", hour)
+        placed = placed.withColumn("final_after", F.col("window_start") + F.expr(f"INTERVAL {allowed_lateness_hours + 1} HOURS"))
+        hourly = placed.groupBy("window_start", "final_after").agg(
+            F.count_if(counts).alias("lines"),
+            F.sum(F.when(counts, amount)).cast("decimal(38,4)").alias("revenue"),
+            F.max("landed_at").alias("landed_until"),
+        )
+        hourly.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    run_available(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def hourly_revenue(parts: DataFrame) -> DataFrame:
+    """``window_start, lines, revenue, final`` per invoice hour from the rows that the micro-batches wrote.
+
+    ``final`` marks hours that lines landing from now on can't change: landing
+    has passed the last time at which a line of that hour counts.
+    """
+    now = parts.agg(F.max("landed_until").alias("_now"))
+    hours = parts.groupBy("window_start", "final_after").agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
+    final = (F.col("final_after") < F.col("_now")).alias("final")
+    return hours.filter("lines > 0").crossJoin(F.broadcast(now)).select("window_start", "lines", "revenue", final)
 
 
 def lateness_bucket(hours: F.Column) -> F.Column:

@@ -88,6 +88,33 @@ def test_batch_metrics_resume(spark, lines, scratch):
     assert _same(got, want)
 
 
+def test_hourly_revenue_any_order_and_future_dates(spark, scratch):
+    import datetime as dt
+
+    land = f"{scratch}/land"
+    os.makedirs(land)
+
+    def lines(landed, *rows):
+        made = [(i, "100", "A", "mug", "2", date, "1.50", "c1", "UK", 1, landed) for i, date in rows]
+        return spark.createDataFrame(made, RETAIL_LINES_SCHEMA)
+
+    def run():
+        landing.start_hourly_revenue(spark, land, f"{scratch}/out", f"{scratch}/cp")
+        found = landing.hourly_revenue(spark.read.parquet(f"{scratch}/out")).collect()
+        return {str(r["window_start"])[:13]: (r["lines"], float(r["revenue"]), r["final"]) for r in found}
+
+    # made-up lines: one dated far in the future, one exactly at its limit of 48 hours after the hour
+    _land(spark, lines(dt.datetime(2024, 3, 12, 11), (1, "2024-03-10 10:30:00"), (2, "2099-01-01 00:00:00")), land, "b1")
+    assert run() == {"2024-03-10 10": (1, 3.0, False), "2099-01-01 00": (1, 3.0, False)}
+    # a file that landed earlier is read later, with a copy of a line; then one too late for its first line
+    _land(spark, lines(dt.datetime(2024, 3, 11), (3, "2024-03-10 10:59:00"), (1, "2024-03-10 10:30:00")), land, "b2")
+    assert run()["2024-03-10 10"] == (2, 6.0, False)
+    _land(spark, lines(dt.datetime(2024, 3, 12, 11, 1), (4, "2024-03-10 10:00:00"), (5, "2024-03-12 09:00:00")), land, "b3")
+    want = {"2024-03-10 10": (2, 6.0, True), "2024-03-12 09": (1, 3.0, False), "2099-01-01 00": (1, 3.0, False)}
+    assert run() == want
+    assert run() == want  # a restart without new files adds nothing
+
+
 def test_upsert_out_of_order(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     lines = tables.retail_lines(spark, folder)
