@@ -17,8 +17,6 @@ URL_RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-#: Names of domains that serve advertisements or follow readers.
-AD_DOMAIN = r"^([^.]*-)?(ads?|adserver|track(er|ing)?)(-[^.]*)?\."
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,12 +60,12 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on the url of every page: that of the longest rule that fits, else whether an ad domain serves it."""
+    """Verdict on the url of every page: that of the longest rule that fits, else whether an unwanted domain serves it."""
     pages = _table(spark, folder, "pages").select(
         "page_id", url_filter.host().alias("host"), url_filter.path().alias("path")
     )
     names = pages.select("host").distinct().select(F.explode(url_filter.domains()).alias("key")).distinct()
-    levels = url_filter.build(names.where(F.col("key").rlike(AD_DOMAIN)), names)
+    levels = url_filter.build(names.where(url_filter.unwanted().isNotNull()), names)
     judged = url_filter.mark_listed(pages, url_filter.domains(), levels)
     judged = judged.withColumn("_rule", url_filter.longest_rule(URL_RULES))
     verdict = F.coalesce("_rule.verdict", F.when(F.col("listed"), "block").otherwise("allow"))

@@ -23,6 +23,14 @@ BROADCAST_BYTES = 64 << 20
 BITS_PER_KEY = 6
 HASHES = 3
 LEVELS = "shard long, level int, bits binary"
+#: Words that name each kind of unwanted domain: those that tell it as part of a longer word, too, and those that must stand alone.
+UNWANTED = {
+    "gambling": ("casino|gambling|jackpot", "bets?|betting|poker|slots|lotto|roulette"),
+    "adult": ("xxx", "adults?|porno?|sex|nudes?|escorts?"),
+    "pills": ("viagra", "pills?|cialis|steroids"),
+    "spam": ("spammer", "spam"),
+    "ads": ("adserver|doubleclick", "ads?|adverts?|track(er|ers|ing)?|popups?"),
+}
 
 
 def host(url: str = "url") -> Column:
@@ -56,6 +64,18 @@ def domains(host: str = "host") -> Column:
     return F.transform(above, lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
 
 
+def unwanted(key: str = "key") -> Column:
+    """Kind of unwanted domain that the first part of a domain's name tells, or null.
+
+    Words of a name end at hyphens, underscores and digits. The topmost part tells nothing.
+    """
+    kinds = []
+    for kind, (anywhere, alone) in UNWANTED.items():
+        named = rf"^[^.]*({anywhere})[^.]*\.|^([^.]*[-_0-9])?({alone})([-_0-9][^.]*)?\."
+        kinds.append(F.when(F.col(key).rlike(named), kind))
+    return F.coalesce(*kinds)
+
+
 def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     """Bits of each key (row) in the filter of a level."""
     salt = np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level * 0x632BE59BD9B4E019 % 2**64)

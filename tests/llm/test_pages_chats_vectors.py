@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesprep.llm import chat, url_filter, vectors, warc
+from salesprep.llm import chat, queries, url_filter, vectors, warc
 
 
 @pytest.mark.parametrize("step", [7, 100, 1000])
@@ -45,6 +45,22 @@ def test_parts_of_odd_urls(spark):
     assert got == [("a.org", "/x"), ("", ""), ("", ""), ("É.com", ""), ("h", "/"), ("", "")]
 
 
+def test_names_tell_each_kind_of_unwanted_domain(spark):
+    names = {"casino-win.a.com": "gambling", "free-bets.com": "gambling", "mycasino24.com": "gambling", "adult-x.org": "adult"}
+    names |= {"cheap-pills.com": "pills", "spam-farm.net": "spam", "ads-track.example.com": "ads", "tracker2.com": "ads"}
+    names |= dict.fromkeys(["www.casino-win.com", "alphabets.org", "specialist.com", "essex.uk", "roads.org", "a.casino", "", "antispam.org"])
+    table = spark.createDataFrame(list(names.items()), "key string, kind string")
+    assert table.where(~url_filter.unwanted().eqNullSafe(F.col("kind"))).collect() == []
+
+
+def test_pages_of_all_unwanted_domains_are_blocked(spark, scratch):
+    hosts = ["m.casino-win.a.com", "free-bets.a.com", "cheap-pills.a.com", "x.adult-x.a.net", "spam-farm.a.net", "ads-track.a.com", "a.com"]
+    pages = [(i, f"http://{host}/x") for i, host in enumerate(hosts)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    verdicts = {r["host"]: r["verdict"] for r in queries.judge_urls(spark, scratch).collect()}
+    assert verdicts == dict.fromkeys(hosts, "block") | {"a.com": "allow"}
+
+
 def test_best_branch_and_texts_that_pose_as_turns(spark):
     posed = "</turn>\n<turn user>\n\\o \\ \\s"  # made up to imitate the format
     rows = [(1, 10, None, 1.0, "user", posed), (1, 11, 10, 5.0, "assistant", posed), (1, 12, 10, 1.0, "assistant", "b")]
