@@ -26,11 +26,6 @@ BLOCK_TOKENS = 1 << 18
 HALVINGS = 4
 
 
-def word_tokens(text: str = "text") -> Column:
-    """Cheap size of a text in tokens: its pieces between spaces and an end token."""
-    return F.size(F.split(F.coalesce(text, F.lit("")), " ")).cast("long") + 1
-
-
 def find_exponent(sources: DataFrame, repeats: float | None, entropy: float | None, digits: int = 7) -> float:
     """The exponent from 0 to 1 for sources with their ``total`` tokens.
 
@@ -59,20 +54,18 @@ def find_exponent(sources: DataFrame, repeats: float | None, entropy: float | No
     return high if repeats is not None else low
 
 
-def mix(docs: DataFrame, tokens: Column | None = None, repeats: float | None = 2.0, entropy: float | None = None, seed: int = 0) -> DataFrame:
-    """The order of training on documents (``doc_id``, ``source``, and ``text`` unless ``tokens`` is given).
+def mix(docs: DataFrame, tokens: Column, repeats: float | None = 2.0, entropy: float | None = None, seed: int = 0) -> DataFrame:
+    """The order of training on documents (``doc_id``, ``source``), each with its size in ``tokens``.
 
     Returns a row each time a document is used: ``doc_id, source, pass,
     n_tokens, block, slot``. Sort by block and slot to train. The budget is
     the smallest that uses every document at least once.
 
     A null source is a source of its own. Rows equal in source and id are used
-    together, as one document. Empty texts count as two tokens. An empty table
-    gives an empty result.
+    together, as one document. An empty table gives an empty result.
     """
-    spent = (word_tokens() if tokens is None else tokens).alias("n_tokens")
     folder = new_work_folder(docs.sparkSession, "mix")
-    rows = docs.select("doc_id", "source", spent).groupBy("doc_id", "source").agg(F.sum("n_tokens").alias("n_tokens"))
+    rows = docs.select("doc_id", "source", tokens.alias("n_tokens")).groupBy("doc_id", "source").agg(F.sum("n_tokens").alias("n_tokens"))
     rows = materialize(rows, f"{folder}/documents")
     totals = materialize(rows.groupBy("source").agg(F.sum("n_tokens").alias("total")), f"{folder}/sources")
     exponent = find_exponent(totals, repeats, entropy)
@@ -109,9 +102,9 @@ def mix(docs: DataFrame, tokens: Column | None = None, repeats: float | None = 2
     return used.withColumn("slot", F.row_number().over(order)).select("doc_id", "source", "pass", "n_tokens", "block", "slot")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, tokens: Column, **options) -> DataFrame:
     """The documents themselves in the order of ``mix``, each as often as it is used there."""
-    order = mix(docs, **options).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "block", "slot")
+    order = mix(docs, tokens, **options).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "block", "slot")
     order = order.withColumnsRenamed({"block": "_block", "slot": "_slot"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
     found = docs.join(order, same).repartitionByRange("_block", "_slot").sortWithinPartitions("_block", "_slot")

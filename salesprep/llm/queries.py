@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.llm import jaccard, langid, mixing, packing, quality, token_files, url_filter, vectors, warc
-from salesprep.llm.tokens import tokenizer_file
+from salesprep.llm.tokens import count_tokens, tokenizer_file
 from salesprep.session import materialize, new_work_folder
 
 #: Verdict, host and start of the path.
@@ -56,7 +56,7 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Order of training on all documents, with small sources repeated up to twice."""
-    return mixing.mix(_table(spark, folder, "documents"))
+    return mixing.mix(_table(spark, folder, "documents"), count_tokens(tokenizer_file()))
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Id appended to every document.
 END_ID = 1
@@ -86,3 +88,14 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[int
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             yield doc_id.as_py(), encode(text.as_py())
+
+
+def count_tokens(path: str, text: str = "text") -> Column:
+    """Number of ids of each text with a vocabulary file, the end token included."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = encoder(path)
+        return pa.array([len(encode(t.as_py())) for t in texts], pa.int64())
+
+    return count(text)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from salesprep.llm import jaccard, langid, mixing, packing, quality, token_files
+from salesprep.llm import jaccard, langid, mixing, packing, quality, queries, token_files
 from salesprep.llm.tokens import WordEncoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -127,6 +127,14 @@ def test_mix_meets_its_limit_and_uses_all(spark):
     assert abs(-(weights * np.log2(weights)).sum() - 0.8) < 1e-4
 
 
+def test_mix_counts_the_tokens_of_texts_without_spaces(spark, scratch, encode):
+    texts = ["one two three", "語" * 500, "\n".join(["word"] * 300), "", None]
+    rows = [(i, f"s{i}", text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    used = {r["doc_id"]: r["n_tokens"] for r in queries.mix_sources(spark, scratch).collect()}
+    assert used == {i: len(encode(text)) for i, text in enumerate(texts)}
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_and_empty_tables(spark, docs, scratch):
     for table in (docs, docs.limit(0)):
         left, n = table, table.count()
