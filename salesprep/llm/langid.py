@@ -5,10 +5,16 @@ dictionary of raw sample text. A text is compressed once after each
 dictionary, and the language with the smallest result wins. Texts are
 compressed in blocks, so that the dictionary counts in a long text as it does
 in a short one.
+
+A text of none of the languages compresses about equally badly after each
+dictionary. Labelled texts that are in no dictionary show how clearly a known
+language wins, and texts with a smaller lead are rejected.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +24,15 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BLOCK_BYTES = 4096
 LEVEL = 3
+#: Leads below this are ties.
+TIE = 0.0005
+
+
+class Languages(NamedTuple):
+    """A dictionary per language, and the lead that a text's language must have."""
+
+    dictionaries: dict[str, bytes]
+    min_margin: float = TIE
 
 
 def letters(text: str) -> Column:
@@ -25,50 +40,68 @@ def letters(text: str) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}]+", " ")
 
 
-def learn(docs: DataFrame, language: str = "lang", samples: int = 100, sample_chars: int = 2000) -> dict[str, bytes]:
-    """A dictionary per language from labelled documents (``text`` and the ``language`` column).
+def learn(docs: DataFrame, language: str = "lang", samples: int = 100, sample_chars: int = 2000, tests: int = 1000, loss: float = 0.01) -> Languages:
+    """What labelled documents (``text`` and the ``language`` column) teach of their languages.
 
     The sample is bounded: per language, ``samples`` distinct texts in the order of
     their hashes, of each an excerpt of at most ``sample_chars`` characters from
-    its middle. Rows without text, letters or label teach nothing; without any other rows
+    its middle. A quarter of a language's texts at least stays out of its dictionary.
+    About ``tests`` of those set the margin: it rejects the share ``loss`` of the
+    texts whose language is found rightly. Without such texts only ties are rejected.
+
+    Rows without text, letters or label teach nothing; without any other rows
     the result is empty. Languages come in descending number of documents,
     which settles ties later.
     """
     rows = docs.select(F.col(language).alias("lang"), letters("text").alias("text")).where(
         "lang is not null and trim(text) != ''"
     )
-    frequent = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = rows.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("n"), F.count("*").alias("texts"))
+    found = {r["lang"]: r for r in counts.collect()}
+    taught = {lang: min(samples, r["texts"] - r["texts"] // 4) for lang, r in found.items()}
     middle = F.greatest(F.lit(1), ((F.length("text") - sample_chars) / 2).cast("int"))
     excerpts = rows.select(
-        "lang", F.xxhash64("text").alias("hash"), F.substring("text", middle, F.lit(sample_chars)).alias("text")
+        "lang", "hash", F.substring("text", middle, F.lit(sample_chars)).alias("text")
     )
     order = Window.partitionBy("lang").orderBy("hash", "text")
     chosen = excerpts.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= samples)
-    texts: dict[str, list[str]] = {lang: [] for lang in sorted(frequent, key=lambda k: (-frequent[k], k))}
-    for row in chosen.select("lang", "rank", "text").distinct().orderBy("lang", "rank").collect():
-        texts[row["lang"]].append(row["text"])
-    return {lang: "\n".join(found).encode() for lang, found in texts.items()}
+    texts: dict[str, list[str]] = {lang: [] for lang in sorted(found, key=lambda k: (-found[k]["n"], k))}
+    last: dict[str, int] = {}
+    for row in chosen.select("lang", "rank", "hash", "text").distinct().orderBy("lang", "rank").collect():
+        if row["rank"] <= taught[row["lang"]]:
+            texts[row["lang"]].append(row["text"])
+            last[row["lang"]] = row["hash"]
+    known = Languages({lang: "\n".join(excerpts).encode() for lang, excerpts in texts.items()})
+    unseen = F.lit(False)
+    for lang, start in last.items():
+        end = min(start + tests * 2**64 // found[lang]["texts"], 2**63 - 1)
+        unseen |= (F.col("lang") == lang) & (F.col("hash") > start) & (F.col("hash") <= end)
+    judged = identify(rows.where(unseen).dropDuplicates(["lang", "hash"]), known).where("lang = lang_pred")
+    margin = judged.agg(F.percentile("score", F.lit(loss))).first()[0]
+    return known._replace(min_margin=max(TIE, margin or 0.0))
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.0005) -> DataFrame:
+def identify(docs: DataFrame, known: Languages) -> DataFrame:
     """Adds ``lang_pred``, ``score`` and ``lang_rejected`` to documents, judged by ``text`` alone.
 
     ``score`` is the share by which the best result is smaller than the second
-    best. A document is rejected if that share is under ``min_margin``, or if
+    best. A document is rejected if that share is under the languages' ``min_margin``, or if
     it is null or has no letter: then ``lang_pred`` is ``und`` and the score 0.
-    Equal results go to the language that comes first in ``dictionaries``.
+    Equal results go to the language that comes first in the dictionaries.
     Without dictionaries every document is ``und``; with one, the score is 1.
     Existing columns of these three names are replaced, all others kept.
     """
+    dictionaries, min_margin = known
     names = list(dictionaries)
 
     @F.arrow_udf("struct<best int, score double>")
     def smallest(texts: pa.Array) -> pa.Array:
         compressors = []
         for sample in dictionaries.values():
-            known = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=LEVEL)
-            compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False))
+            before = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            before.precompute_compress(level=LEVEL)
+            compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=before, write_content_size=False))
         best, scores = [], []
         for text in texts:
             data = memoryview(text.as_buffer() or b"")

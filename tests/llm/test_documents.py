@@ -114,6 +114,21 @@ def test_languages_of_texts_that_taught_nothing(docs):
     assert {(r["lang_pred"], r["score"], r["lang_rejected"]) for r in odd} == {("und", 0.0, True)}
 
 
+def test_languages_that_were_not_learned_are_rejected(spark, data_dir):
+    labelled = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("doc_id % 4 != 2")
+    known = langid.learn(labelled)
+    others = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+    ]
+    found = langid.identify(spark.createDataFrame([(t,) for t in others], "text string"), known)
+    assert all(r["lang_rejected"] for r in found.collect())
+    unseen = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("doc_id % 4 = 2")
+    right = langid.identify(unseen, known).where("lang = lang_pred")
+    assert right.where("lang_rejected").count() <= 0.02 * right.count()
+
+
 def test_mix_meets_its_limit_and_uses_all(spark):
     rows = [(i, "big" if i % 10 else "small", 50) for i in range(5000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, n long")
