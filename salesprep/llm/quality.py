@@ -1,9 +1,10 @@
 """Quality of texts from weak rules, combined by how far each can be trusted.
 
-Each rule looks at one measure of a text and votes clean, junk or abstains. No
+Each rule looks at one measure of a text and votes clean, junk or abstains. Two
+rules look for each kind of junk, and a junk vote counts only if both agree, so no
 single vote rejects a text. Expectation-maximisation estimates, without any
-labels, how often each rule votes each way on clean and on junk texts, and
-from that the probability that a text is clean given all of its votes.
+labels, how often each rule votes each way on clean and on junk texts, and from
+that the probability that a text is clean given all of its votes.
 """
 
 from __future__ import annotations
@@ -17,17 +18,17 @@ from pyspark.sql import functions as F
 from salesprep.session import materialize, new_work_folder
 
 #: Columns that ``measure`` adds.
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_upper", "n_marks")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_new_words", "n_upper", "n_marks")
 
+#: Words of a stretch. Words are new or not within theirs, so that long texts don't seem to repeat more.
+STRETCH = 200
+
+#: Two rules for each kind of junk, since votes that agree are what tells junk from chance.
 #: Rule: the measured share, clean up to the first bound, junk from the second, no vote between.
-#: Each kind of junk has two rules, since votes that agree are what tells junk from chance.
 RULES = {
-    "symbols in words": ("n_symbols / word_chars", 0.01, 0.05),
-    "symbols by word": ("n_symbols / n_words", 0.05, 0.25),
-    "repeated windows": ("n_repeat_words / n_words", 0.2, 0.5),
-    "repeated words": ("1 - n_distinct_words / n_words", 0.6, 0.7),
-    "capitals": ("n_upper / word_chars", 0.15, 0.4),
-    "marks": ("n_marks / n_words", 0.02, 0.15),
+    "signs": (("n_symbols / word_chars", 0.01, 0.05), ("n_symbols / n_words", 0.05, 0.25)),
+    "repetition": (("n_repeat_words / n_words", 0.2, 0.5), ("1 - n_new_words / n_words", 0.4, 0.6)),
+    "shouting": (("n_upper / word_chars", 0.15, 0.4), ("n_marks / n_words", 0.02, 0.15)),
 }
 
 
@@ -62,14 +63,23 @@ def _repeat_words(words: Column) -> Column:
     return _let(words, lambda w: F.when(F.size(w) < 4, 0).otherwise(_let(grams(w), lambda g: _covered(g, 3))))
 
 
+def _new_words(words: Column) -> Column:
+    def stretches(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(w), F.lit(STRETCH))
+        new = F.transform(starts, lambda start: F.size(F.array_distinct(F.slice(w, start, STRETCH))))
+        return F.aggregate(new, F.lit(0), lambda total, n: total + n)
+
+    return _let(words, lambda w: F.when(F.size(w) == 0, 0).otherwise(stretches(w)))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Adds the columns ``MEASURES`` (long) to documents with a ``text``.
 
     Words are runs of characters other than space, tab and line ends. The
     measures are: words and their characters; signs of ``#*$%&|<>``; lines
     with a word that equal an earlier line; words in three-word windows that
-    occur twice or more in the text; distinct words; upper-case letters A to Z; exclamation
-    and question marks. They are 0 for a null text. Existing columns of these names
+    occur twice or more in the text; words that are new in their stretch of ``STRETCH``
+    words; upper-case letters A to Z; exclamation and question marks. They are 0 for a null text. Existing columns of these names
     are replaced.
     """
     text = F.coalesce("text", F.lit(""))
@@ -86,7 +96,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": count("#*$%&|<>"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": _repeat_words(words),
-        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_new_words": _new_words(words),
         "n_upper": count("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
         "n_marks": count("!?"),
     }
@@ -94,11 +104,14 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def votes() -> list[Column]:
-    """Each rule's vote on a measured text: 1 clean, -1 junk, 0 none (always for a text without words)."""
+    """Each rule's vote on a measured text: 1 clean, -1 junk if the other rule of its kind says so too, else 0."""
     found = []
-    for share, clean, junk in RULES.values():
-        value = F.expr(share.replace("/", "/ nullif(") + ", 0)")
-        found.append(F.when(value <= clean, 1).when(value >= junk, -1).otherwise(0))
+    for rules in RULES.values():
+        values = [(F.expr(share.replace("/", "/ nullif(") + ", 0)"), clean, junk) for share, clean, junk in rules]
+        agreed = F.lit(True)
+        for value, _, junk in values:
+            agreed &= value >= junk
+        found += [F.when(value <= clean, 1).when(agreed, -1).otherwise(0) for value, clean, _ in values]
     return found
 
 
@@ -106,12 +119,12 @@ def fit(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple
     """Estimates the rules' reliability from how many texts got each pattern of votes.
 
     Returns the share of clean texts, and per rule and vote the probability of
-    that vote on a clean and on a junk text. Starts from texts with no junk
+    that vote on a clean and on a junk text. A missing vote (0) tells nothing. Starts from texts with no junk
     vote being clean, and keeps every probability off 0 and 1 by one text of each kind.
     """
     clean = [0.05 if -1 in pattern else 0.95 for pattern, _ in patterns]
     total = sum(n for _, n in patterns)
-    rules = range(len(RULES))
+    rules = range(sum(map(len, RULES.values())))
     for _ in range(rounds):
         weights = [(n * p, n * (1 - p)) for (_, n), p in zip(patterns, clean, strict=True)]
         sums = [sum(w[side] for w in weights) for side in (0, 1)]
@@ -125,7 +138,7 @@ def fit(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple
         clean = []
         for pattern, _ in patterns:
             odds = math.log(share / (1 - share))
-            odds += sum(math.log(table[rule][vote][0] / table[rule][vote][1]) for rule, vote in enumerate(pattern))
+            odds += sum(math.log(table[rule][vote][0] / table[rule][vote][1]) for rule, vote in enumerate(pattern) if vote)
             clean.append(1 / (1 + math.exp(-max(-700.0, min(700.0, odds)))))
     return share, table
 
@@ -135,7 +148,7 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     The measured documents are written to the shared work folder once, since
     the rules' reliability comes from all of them. The driver gets only the
-    number of texts for each pattern of votes, at most ``3 ** len(RULES)``
+    number of texts for each pattern of votes, at most ``5 ** len(RULES)``
     rows. A text without words gets no votes and so the share of clean texts. Existing
     columns of the added names are replaced; an empty table stays empty.
     """
@@ -146,6 +159,6 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     odds = F.lit(math.log(share / (1 - share)))
     for vote, chance in zip(votes(), table, strict=True):
         weight = {v: math.log(c / j) for v, (c, j) in chance.items()}
-        odds += F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(weight[0])
+        odds += F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(0.0)
     quality = F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-odds))).otherwise(share)
     return measured.withColumn("quality", quality).withColumn("clean", F.col("quality") >= threshold)

@@ -98,6 +98,20 @@ def test_quality_finds_junk_without_labels(spark, docs):
     assert {r["doc_id"] for r in judged if not r["clean"]} == {r["doc_id"] for r in judged if r["doc_id"] >= 200}
 
 
+def test_one_junk_vote_rejects_no_text(spark, docs):
+    clean = docs.where("doc_id < 60").select("doc_id", "text")
+    shout = clean.where("doc_id < 12").select(F.col("doc_id") + 200, F.concat(F.upper(F.replace("text", F.lit(" "), F.lit("!! ")))))
+    asking = clean.where("doc_id < 3").select(F.col("doc_id") + 300, F.replace("text", F.lit(" "), F.lit("? ")))
+    capitals = clean.where("doc_id < 3").select(F.col("doc_id") + 400, F.upper("text"))
+    judged = quality.judge(clean.union(shout).union(asking).union(capitals)).select("doc_id", "clean").distinct().collect()
+    assert {r["doc_id"] for r in judged if not r["clean"]} == set(range(200, 212))
+
+
+def test_long_texts_do_not_seem_to_repeat_more(docs):
+    long = quality.measure(docs.where("doc_id = 105")).first()
+    assert long["n_words"] == 30_000 and long["n_new_words"] > 0.3 * long["n_words"]
+
+
 def test_repeated_windows_are_counted_by_word(spark):
     texts = ["a b c d a b c", "a a a a", "a b c", "", None, "x y z\nx y z\n \n x y z"]
     got = quality.measure(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
