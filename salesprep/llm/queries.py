@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesprep.llm import jaccard, langid, mixing, packing, quality, token_files, url_filter, vectors, warc
+from salesprep.llm import (
+    jaccard,
+    langid,
+    lexical,
+    merkle,
+    mixing,
+    nearest,
+    packing,
+    quality,
+    token_files,
+    url_filter,
+    vectors,
+    warc,
+)
 from salesprep.llm.tokens import count_tokens, tokenizer_file
 from salesprep.session import materialize, new_work_folder
 
@@ -100,3 +113,39 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links and group of near copies within its label."""
     return vectors.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return lexical.rank(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest embeddings, by inner product, of every one whose id is divisible by 50."""
+    return nearest.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, put to the test.
+
+    Of about every seventh document the check sees a copy whose ``n_chars`` is one too high, which must not fold to the root.
+    """
+
+    def digest(n_chars: Column) -> Column:
+        values = [v.cast("string") for v in (F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))]
+        return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(v), F.lit(":"), v), F.lit("-")) for v in values)), 256)
+
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, digest(F.try_add("n_chars", F.lit(1))))
+    docs = _table(spark, folder, "documents").select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("id"), digest(F.col("n_chars")).alias("digest"), tampered.alias("claim")
+    )
+    found = merkle.manifest(docs).withColumn("folded_root", merkle.folded(F.coalesce("claim", "digest"), "path"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(merkle.proof(), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
