@@ -1,11 +1,15 @@
 """Exact nearest vectors by inner product, from sorted lists alone.
 
 The rows that a task holds are sorted by each component. For a query, every such list is
-read from the end that adds most to the score. What was read gives each vector
-a lower and an upper bound: unread components add at least what the list's
+read from the end that adds most to the score, to the same depth in all. What was read gives each vector
+a lower and an upper bound: a component not read yet adds at least what the list's
 last entry adds, and at most what the last one read does. Reading
 stops when a vector that was in no list so far can't be among the best any more.
 The scores of those that still can are then worked out in full.
+
+Many queries read together. An entry was read if it is at or beyond the value
+that its list has reached, so the bounds of all vectors are products of the queries with
+components that are clipped at these values.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ from salesprep.session import materialize, new_work_folder
 
 #: Queries, and components of queries, that are searched for at once.
 BLOCK_QUERIES, BLOCK_COMPONENTS = 1 << 14, 1 << 20
-#: Vectors that are sorted together.
-SORTED = 1 << 13
+#: Vectors that are sorted together, and queries that read their lists together.
+SORTED, READERS = 1 << 13, 1 << 9
+#: Shares of the lists after which reading can stop.
+DEPTHS = (1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)
 #: Least score there is.
 LOWEST = np.iinfo(np.int64).min
 
@@ -33,30 +39,31 @@ class Lists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.rising = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.rising, axis=0).astype(np.float64)
-        self.widest = np.abs(self.values[[0, -1]]).max(axis=0)
-
-    def candidates(self, query: np.ndarray, own: np.ndarray, least: int, k: int) -> np.ndarray:
-        """Places of all vectors that can be among the ``k`` best of a query, its own row left out, and reach ``least``."""
-        up, down, n = np.flatnonzero(query > 0), np.flatnonzero(query < 0), len(self.ids)
-        factors = np.concatenate([query[up], query[down]]).astype(np.float64)
-        last = np.concatenate([self.values[0, up], self.values[-1, down]]) * factors
-        slack = 1e-13 * len(query) * (np.abs(query) @ self.widest)  # for rounding; far below 1 on usual vectors
-        depth = min(n, max(k, n // 16))
-        while True:
-            read = np.concatenate([self.rising[n - depth :, up][::-1], self.rising[:depth, down]], axis=1)
-            added = np.concatenate([self.values[n - depth :, up][::-1], self.values[:depth, down]], axis=1) * factors
-            lower = np.bincount(read.ravel(), (added - last).ravel(), n) + last.sum()
-            lower[own] = -np.inf
-            reached = np.partition(lower, n - k)[n - k] if n > k else -np.inf
-            enough = max(float(least), reached) - slack
-            if depth == n or added[-1].sum() < enough:
-                break
-            depth = min(n, 2 * depth)
-        upper = np.bincount(read.ravel(), (added - added[-1]).ravel(), n) + added[-1].sum()
-        upper[own] = -np.inf
-        return np.flatnonzero((upper >= enough) & (upper > -np.inf))
+        self.values = vectors.astype(np.float64)
+        self.rising = np.sort(self.values, axis=0)
+        self.widest = np.abs(self.rising[[0, -1]]).max(axis=0)
+
+    def candidates(self, queries: np.ndarray, own_ids: np.ndarray, least: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Per query: the places of all vectors that can be among its ``k`` best and reach ``least``, its own row left out."""
+        n, rising, own = len(self.ids), self.rising, own_ids[:, None] == self.ids
+        sides = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1).astype(np.float64)
+        slack = 1e-13 * queries.shape[1] * (np.abs(queries) @ self.widest)  # for rounding; far below 1 on usual vectors
+        enough = np.where(least == LOWEST, -np.inf, least.astype(np.float64))
+        reading = np.arange(len(queries))
+        for depth in (max(1, int(n * share)) for share in DEPTHS):
+            high, low = rising[n - depth], rising[depth - 1]
+            unknown = reading[least[reading] == LOWEST]
+            if len(unknown) and n > k:
+                read = [np.where(self.values >= high, self.values, rising[0]), np.where(self.values <= low, self.values, rising[-1])]
+                lower = np.where(own[unknown], -np.inf, sides[unknown] @ np.concatenate(read, axis=1).T)
+                enough[unknown] = np.partition(lower, n - k, axis=1)[:, n - k]
+            outside = sides[reading] @ np.concatenate([high, low])
+            stops = (outside < enough[reading] - slack[reading]) | (depth == n)
+            done, reading = reading[stops], reading[~stops]
+            if len(done):
+                clipped = np.concatenate([np.maximum(self.values, high), np.minimum(self.values, low)], axis=1)
+                near = (sides[done] @ clipped.T >= (enough - slack)[done, None]) & ~own[done]
+                yield from ((query, np.flatnonzero(row)) for query, row in zip(done, near, strict=True))
 
 
 def _search(batches: Iterator[pa.RecordBatch], queries: np.ndarray, own_ids: np.ndarray, floors: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
@@ -64,10 +71,11 @@ def _search(batches: Iterator[pa.RecordBatch], queries: np.ndarray, own_ids: np.
     for batch in (b.slice(at, SORTED) for b in batches for at in range(0, len(b), SORTED)):
         vectors = batch.column(1).flatten().to_numpy().reshape(len(batch), queries.shape[1])
         lists = Lists(batch.column(0).to_numpy(), vectors)
-        for n, query in enumerate(queries):
-            near = lists.candidates(query, np.flatnonzero(lists.ids == own_ids[n]), found.least[n], k)
-            if len(near):
-                found.offer(np.array([n]), lists.ids[near], (vectors[near] @ query)[None])
+        for at in range(0, len(queries), READERS):
+            some = slice(at, at + READERS)
+            for n, near in lists.candidates(queries[some], own_ids[some], found.least[some], k):
+                if len(near):
+                    found.offer(np.array([at + n]), lists.ids[near], (vectors[near] @ queries[at + n])[None])
     yield found.rows()
 
 

@@ -97,9 +97,9 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch, components):
 def test_reading_stops_before_the_ends_of_the_lists():
     vectors = np.zeros((1000, 4), np.int64)
     vectors[:10] = 100
-    lists = nearest.Lists(np.arange(1000), vectors)
-    near = lists.candidates(np.array([1, 1, 1, 1]), np.array([0]), nearest.LOWEST, 5)
-    assert set(near) == set(range(1, 10))
+    lists, queries = nearest.Lists(np.arange(1000), vectors), np.array([[1, 1, 1, 1], [-1, -1, -1, -1]])
+    near = dict(lists.candidates(queries, np.array([0, 999]), np.full(2, nearest.LOWEST), 5))
+    assert set(near[0]) == set(range(1, 10)) and set(near[1]) == set(range(10, 999))
 
 
 def test_blocks_hold_every_row_once(spark):
