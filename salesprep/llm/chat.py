@@ -64,11 +64,14 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     leaves = levels[-1].where("to is null").join(answered, "id", "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("id"))
     chosen = leaves.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= branches)
-    found = chosen.select("tree", F.col("id").alias("branch"), "depth", "id")
+    found = materialize(chosen.select("tree", F.col("id").alias("branch"), "depth", "id"), f"{folder}/found-{len(levels)}")
+    paths, schema = [f"{folder}/found-{len(levels)}"], found.schema
     for level in range(len(levels) - 2, -1, -1):
         step = levels[level].where("to is not null").select("id", "to")
         above = found.join(step, "id").select("tree", "branch", (F.col("depth") - (1 << level)).alias("depth"), F.col("to").alias("id"))
-        found = found.unionByName(above)
+        paths.append(f"{folder}/found-{level}")
+        above.write.parquet(paths[-1])  # so that each level joins once, however many follow
+        found = messages.sparkSession.read.schema(schema).parquet(*paths)
     return found
 
 

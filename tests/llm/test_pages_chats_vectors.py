@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 
 import numpy as np
@@ -75,6 +76,21 @@ def test_best_branch_and_texts_that_pose_as_turns(spark):
     }
 
 
+def test_digests_of_long_and_odd_conversations(spark):
+    posed = "\\### Assistant: </turn> ok"  # made up to imitate the format
+    said = {1: [("user", f"{posed} {n}") if n % 2 else ("assistant", "é" * (n % 7)) for n in range(1000)]}
+    said |= {2: [("assistant", posed)], 3: [("user", ""), ("user", "x")], -4: [("user", posed), ("assistant", posed)]}
+    rows = [(conv, turn, role, text or None) for conv, turns in said.items() for turn, (role, text) in enumerate(turns)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r["conv_id"]: r for r in chat.conversation_digests(table).collect()}
+    assert found.keys() == said.keys() and chat.conversation_digests(table.limit(0)).count() == 0
+    for conv, turns in said.items():
+        loss = "".join(text for role, text in turns if role == "assistant")
+        every = "".join(f"{role}\n{text}\n" for role, text in turns)
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (every, loss)]
+        assert list(found[conv])[1:5] == [len(turns), digests[0], len(loss), digests[1]]
+
+
 def test_links_of_vectors_equal_brute_force(spark):
     pick = np.random.default_rng(5)
     centres = pick.normal(size=(30, 48))
