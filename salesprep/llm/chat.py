@@ -41,27 +41,27 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``score`` (null: 0). A branch is named by its leaf and ranked by the sum of its scores; of equal ones
     the one with the greatest leaf id wins. Messages whose replies form a circle have no root and are left out.
     """
-    folder = new_work_folder(messages.sparkSession, "branches")
+    spark, folder = messages.sparkSession, new_work_folder(messages.sparkSession, "branches")
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
     nodes = messages.select("tree", "id", "parent", score.alias("score")).where("id is not null")
     known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("_known"))
     nodes = nodes.join(known, "parent", "left").withColumn("parent", F.when(F.col("_known"), F.col("parent")))
     jumps = nodes.select("tree", "id", F.col("parent").alias("to"), "score", F.lit(1).cast("long").alias("depth"))
     levels = [materialize(jumps, f"{folder}/jumps-0")]
-    size = levels[0].count()
+    size, ended = levels[0].count(), levels[0].where("to is null")
     while (1 << len(levels)) <= 2 * size and levels[-1].where("to is not null").limit(1).count():
-        last = levels[-1]
-        above = last.select(F.col("id").alias("to"), F.col("to").alias("_to"), F.col("score").alias("_score"), F.col("depth").alias("_depth"))
-        farther = last.join(above, "to", "left").select(
-            "tree",
-            "id",
-            F.col("_to").alias("to"),
-            (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+        going = levels[-1].where("to is not null")  # those that reached the root join no further
+        above = going.unionByName(ended).select(
+            F.col("id").alias("to"), F.col("to").alias("_to"), F.col("score").alias("_score"), F.col("depth").alias("_depth")
+        )
+        farther = going.join(above, "to").select(
+            "tree", "id", F.col("_to").alias("to"), (F.col("score") + F.col("_score")).alias("score"), (F.col("depth") + F.col("_depth")).alias("depth")
         )
         levels.append(materialize(farther, f"{folder}/jumps-{len(levels)}"))
+        every = [f"{folder}/jumps-{n}" for n in range(len(levels))]
+        ended = spark.read.schema(levels[0].schema).parquet(*every).where("to is null")
     answered = levels[0].where("to is not null").select(F.col("to").alias("id")).distinct()
-    leaves = levels[-1].where("to is null").join(answered, "id", "left_anti")
+    leaves = ended.join(answered, "id", "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("id"))
     chosen = leaves.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= branches)
     found = materialize(chosen.select("tree", F.col("id").alias("branch"), "depth", "id"), f"{folder}/found-{len(levels)}")
@@ -71,7 +71,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = found.join(step, "id").select("tree", "branch", (F.col("depth") - (1 << level)).alias("depth"), F.col("to").alias("id"))
         paths.append(f"{folder}/found-{level}")
         above.write.parquet(paths[-1])  # so that each level joins once, however many follow
-        found = messages.sparkSession.read.schema(schema).parquet(*paths)
+        found = spark.read.schema(schema).parquet(*paths)
     return found
 
 
