@@ -20,6 +20,7 @@ JOB_MODULES = [
     "salesprep.plans.corrections_jobs",
     "salesprep.plans.sketch_jobs",
     "salesprep.plans.cleaning_run",
+    "salesprep.plans.incremental",
     "salesprep.plans.landing",
     "salesprep.streaming.jobs",
 ]
@@ -33,8 +34,8 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod_name or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"] and len(params) == 2:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "folder"] and all(p.default is not p.empty for p in params[2:]):
                 found[name] = fn
     return found
 

@@ -36,6 +36,11 @@ def filled_customer(customer: str | Column = "CustomerID", value: str = UNKNOWN_
     return F.coalesce(F.nullif(trim_spaces(c), F.lit("")), F.lit(value))
 
 
+def unified_customer(customer: str = "CustomerID") -> Column:
+    """The customer number without the ``.0`` that one feed adds to it."""
+    return F.regexp_replace(customer, r"^([0-9]+)\.0\z", "$1")
+
+
 def line_amount(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
     """Quantity times price, exact: int times decimal(18,4) gives decimal(29,4)."""
     return F.col(quantity).cast("decimal(10,0)") * F.col(price)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesprep.functions.labels import credit_invoice, line_amount
+from salesprep.functions.labels import credit_invoice, line_amount, unified_customer
 from salesprep.schema import RETURN, SALE, UNKNOWN_CUSTOMER
 from salesprep.session import materialize
 
@@ -284,3 +284,18 @@ def customer_return_rate(labelled: DataFrame, unknown: str = UNKNOWN_CUSTOMER) -
         "return_share",
         F.when(F.col("sale_value") != 0, F.col("return_value").cast("double") / F.col("sale_value").cast("double")),
     )
+
+
+def feed_mix(typed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Lines per known customer, month and landing feed, and their share of the customer's lines in that month.
+
+    ``typed`` has ``CustomerID``, ``InvoiceDate`` and ``batch_id``. Batches that the manifest lacks have a NULL feed. Lines are
+    counted per batch first, so only counts meet the manifest.
+    """
+    known = typed.withColumn("CustomerID", unified_customer()).where(F.col("CustomerID") != UNKNOWN_CUSTOMER)
+    month = [F.year("InvoiceDate").alias("InvoiceYear"), F.month("InvoiceDate").alias("InvoiceMonth")]
+    counts = known.groupBy("CustomerID", *month, "batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    keys = ["CustomerID", "InvoiceYear", "InvoiceMonth"]
+    mix = counts.join(batches.select("batch_id", "source"), "batch_id", "left").groupBy(*keys, "source")
+    mix = mix.agg(F.sum("lines").alias("lines"))
+    return mix.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy(*keys)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.functions.labels import filled_customer
+from salesprep.functions.labels import filled_customer, unified_customer
 from salesprep.functions.parsing import (
     ntz_literal,
     is_valid_line,
@@ -125,12 +125,18 @@ def product_master(typed: DataFrame, key: str = "StockCode", col: str = "Descrip
     description first, so a very common product is counted in parallel and
     its many spellings are never held together.
     """
-    votes = (
-        typed.filter(F.col(col).isNotNull())
-        .groupBy(key, F.upper(F.col(col)).alias("_desc"))
-        .agg(F.count(F.lit(1)).alias("_votes"))
-    )
-    best = F.min(F.struct((-F.col("_votes")).alias("votes"), F.col("_desc").alias("desc")))
+    return top_descriptions(description_votes(typed, key, col), key)
+
+
+def description_votes(typed: DataFrame, key: str = "StockCode", col: str = "Description") -> DataFrame:
+    """Lines per product and upper-cased description: ``key, desc, votes``."""
+    described = typed.filter(F.col(col).isNotNull())
+    return described.groupBy(key, F.upper(F.col(col)).alias("desc")).agg(F.count(F.lit(1)).alias("votes"))
+
+
+def top_descriptions(votes: DataFrame, key: str = "StockCode") -> DataFrame:
+    """The description with most votes per product, the smallest of several: ``key, TOP_Desc``."""
+    best = F.min(F.struct((-F.col("votes")).alias("votes"), F.col("desc").alias("desc")))
     return votes.groupBy(key).agg(best["desc"].alias("TOP_Desc"))
 
 
@@ -186,6 +192,27 @@ def backfill_customer_from_invoice(
     return rest.unionByName(filled), changes
 
 
+def repair_customers(typed: DataFrame, run_ts, value: str = UNKNOWN_CUSTOMER) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Repair customer numbers in one pass: ``(lines, change log of each repair)``.
+
+    ``legacy`` unifies numbers written with ``.0``. ``invoice`` gives a line without a customer the greatest one (string order) of its
+    invoice, NULL invoices left out. ``unknown`` marks what is left. A line changes at most once, and repaired lines
+    don't change again. Only lines without a customer meet those of their invoice.
+    """
+    unified = typed.withColumn("_new", unified_customer())
+    known = unified.where("_new is not null")
+    donors = known.where("InvoiceNo is not null").groupBy(F.col("InvoiceNo").alias("_invoice")).agg(F.max("_new").alias("_fill"))
+    missing = unified.where("_new is null").join(donors, F.col("InvoiceNo") == F.col("_invoice"), "left")
+    step = F.when(F.col("_fill").isNotNull(), F.lit("invoice")).otherwise(F.lit("unknown"))
+    filled = missing.withColumns({"_new": F.coalesce("_fill", F.lit(value)), "_step": step}).drop("_invoice", "_fill")
+    repaired = known.withColumn("_step", F.when(F.col("_new") != F.col("CustomerID"), F.lit("legacy"))).unionByName(filled)
+    changes = {
+        name: change_log(repaired.where(F.col("_step") == name), {"CustomerID": F.col("_new")}, run_ts)
+        for name in ("legacy", "invoice", "unknown")
+    }
+    return repaired.withColumn("CustomerID", F.col("_new")).drop("_new", "_step"), changes
+
+
 def deduplicate(
     typed: DataFrame, keys: list[str] | None = None, order: str = "src_id"
 ) -> tuple[DataFrame, DataFrame]:

@@ -25,6 +25,11 @@ def percentile_threshold(df: DataFrame, p: float = 0.99, col: str = "Quantity")
         .groupBy("_v")
         .count()
     )
+    return percentile_of_counts(counts, p)
+
+
+def percentile_of_counts(counts: DataFrame, p: float = 0.99) -> DataFrame:
+    """The same from the values (``_v``) and how often each occurs (``count``)."""
     return counts.agg(
         F.percentile(F.col("_v").cast("double"), F.lit(p), F.col("count")).alias("P99AbsQty")
     )
@@ -90,7 +95,11 @@ def group_median(df: DataFrame, key: str = "StockCode", col: str = "UnitPrice")
     locate the middle values are taken over those few rows per key. The
     median of two middle decimals is their exact mean.
     """
-    counts = df.filter(F.col(col) > 0).groupBy(key, col).agg(F.count(F.lit(1)).alias("_c"))
+    return median_of_counts(df.filter(F.col(col) > 0).groupBy(key, col).agg(F.count(F.lit(1)).alias("_c")), key, col)
+
+
+def median_of_counts(counts: DataFrame, key: str = "StockCode", col: str = "UnitPrice") -> DataFrame:
+    """The same from the positive values per ``key`` and how often each occurs (``_c``)."""
     w = Window.partitionBy(key).orderBy(col)
     ranked = counts.select(
         key,

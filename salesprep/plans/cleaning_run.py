@@ -22,6 +22,7 @@ shared work folder, which cuts the plan and survives lost executors.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -29,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.functions.labels import filled_customer
-from salesprep.functions.parsing import parse_quantity, parse_unit_price
+from salesprep.functions.parsing import is_valid_line, parse_invoice_date, parse_quantity, parse_unit_price
 from salesprep.operators import cleaning, pricing, profiling, reports, returns
 from salesprep.operators.audit import audited_update, change_log
-from salesprep.schema import RAW_COLUMNS, RAW_TEXT_COLUMNS, UNKNOWN_CUSTOMER
-from salesprep.session import materialize, new_work_folder
-from salesprep.sources import sinks, tables
+from salesprep.schema import QUALITY_RUNS_SCHEMA, RAW_COLUMNS, UNKNOWN_CUSTOMER
+from salesprep.session import materialize, new_work_folder, work_root
+from salesprep.sources import logs, sinks, tables
 
 # Fixed run time for the read-only jobs, so their results are repeatable.
 DEFAULT_RUN_TS = datetime(2025, 6, 1, 0, 0, 0)
@@ -115,21 +116,19 @@ class CleaningResult:
         }
 
 
-def _deleted_shape(df: DataFrame, reason: str | None = None) -> DataFrame:
-    """Deleted-log shape: ``src_id``, the eight columns as text, ``Reason``."""
-    cols = [F.col("src_id")] + [F.col(c).cast("string").alias(c) for c in RAW_TEXT_COLUMNS]
-    cols.append(F.lit(reason).alias("Reason") if reason else F.col("Reason"))
-    return df.select(*cols)
-
-
 def clean_transactions(
     raw: DataFrame,
     run_ts: datetime = DEFAULT_RUN_TS,
     config: CleaningConfig = CleaningConfig(),
     work_folder: str | None = None,
+    run_id: str | None = None,
 ) -> CleaningResult:
-    """Run every cleaning stage over the raw lines and return all outputs."""
-    spark = raw.sparkSession
+    """Run every cleaning stage over the raw lines and return all outputs.
+
+    Removed and changed lines are appended to the deleted log and the change log that all runs share; the result
+    holds this run's part of them. A repeated run that passes the ``run_id`` of the first attempt adds nothing to them.
+    """
+    spark, run_id = raw.sparkSession, run_id or logs.new_run_id()
     work = work_folder or new_work_folder(spark, "cleaning")
     # every later stage and several outputs start from the de-duplicated lines
     lines = materialize(tables.distinct_lines(raw, RAW_COLUMNS), f"{work}/lines")
@@ -138,7 +137,7 @@ def clean_transactions(
     change_logs = []
     if not config.backfill_first:
         kept, fills = cleaning.fill_unknown_customer(kept, run_ts, config.unknown)
-        change_logs.append(fills)
+        change_logs.append(("unknown customer", fills))
 
     typed = materialize(cleaning.parse_and_type(kept, run_ts), f"{work}/typed")
     if config.quarantine_by == "row":
@@ -153,7 +152,7 @@ def clean_transactions(
         old_image = typed.filter(changed).withColumn("_new", F.col("Description")).withColumn(
             "Description", F.col("_old_Description")
         )
-        change_logs.append(change_log(old_image, {"Description": F.col("_new")}, run_ts))
+        change_logs.append(("description", change_log(old_image, {"Description": F.col("_new")}, run_ts)))
         typed = typed.drop("_old_Description")
 
     if config.backfill_first:
@@ -165,7 +164,7 @@ def clean_transactions(
             F.col("CustomerID").isNull() | (F.trim(F.col("CustomerID")) == ""),
             run_ts,
         )
-        change_logs += [backfills, fills]
+        change_logs += [("customer from invoice", backfills), ("unknown customer", fills)]
 
     deduped, removed = cleaning.deduplicate(typed)
     deduped = materialize(deduped, f"{work}/deduped")
@@ -184,12 +183,12 @@ def clean_transactions(
     if config.audit_all:
         # only the few changed rows meet the lines they came from
         caps = judged.join(cap_rows.select("src_id", "NewQuantity"), "src_id")
-        change_logs.append(change_log(caps, {"Quantity": F.col("NewQuantity")}, run_ts))
+        change_logs.append(("quantity cap", change_log(caps, {"Quantity": F.col("NewQuantity")}, run_ts)))
         repriced = price_rows.filter(F.col("UnitPrice") != F.col("OldUnitPrice")).select(
             "src_id", F.col("UnitPrice").alias("_new_price")
         )
         reprices = capped.join(repriced, "src_id")
-        change_logs.append(change_log(reprices, {"UnitPrice": F.col("_new_price")}, run_ts))
+        change_logs.append(("zero price", change_log(reprices, {"UnitPrice": F.col("_new_price")}, run_ts)))
     if config.flag_default is not None:
         priced = priced.withColumn(
             "Flag_ZeroPrice", F.coalesce(F.col("Flag_ZeroPrice"), F.lit(config.flag_default).cast("tinyint"))
@@ -199,10 +198,11 @@ def clean_transactions(
     clean = clean.withColumnRenamed("src_id", "RowID").select(*CLEAN_COLUMNS)
     clean = materialize(clean, f"{work}/clean")
 
-    deleted_log = _deleted_shape(extremes).unionByName(_deleted_shape(removed, "duplicate"))
-    all_changes = change_logs[0]
-    for extra in change_logs[1:]:
-        all_changes = all_changes.unionByName(extra)
+    deleted_log, changed_log = logs.deleted_log(spark), logs.change_log(spark)
+    deleted_log.append(extremes, run_id, "extremes")
+    deleted_log.append(removed, run_id, "duplicates")
+    for step, changes in change_logs:
+        changed_log.append(changes, run_id, step)
 
     before_src = lines if config.baseline == "ingest" else kept
     before = before_src.select(
@@ -213,9 +213,9 @@ def clean_transactions(
     quality = reports.quality_report(before, clean, run_ts)
     return CleaningResult(
         clean=clean,
-        deleted_log=deleted_log,
+        deleted_log=deleted_log.read(run_id).drop("kept_src_id"),
         quarantine=quarantine,
-        change_log=all_changes,
+        change_log=changed_log.read(run_id),
         product_master=master,
         quality_report=quality,
         matches=matches,
@@ -263,28 +263,22 @@ def audited_column_update(spark: SparkSession, folder: str) -> DataFrame:
         lines, "CustomerID", filled_customer("CustomerID"), cleaning.blank_customer(), DEFAULT_RUN_TS
     )
     sinks.replace_table(updated, f"{new_work_folder(spark, 'updated-lines')}/retail_lines")
-    return changes
+    return logs.change_log(spark).append(changes, logs.new_run_id(), "audited update")
 
 
-def append_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The kept quality history with this run's two rows appended under a new run id.
+def append_quality_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """The kept quality history of a landing folder, with the two rows of this run appended under the next number.
 
-    The history starts as a copy of the landed ``quality_runs`` table in a
-    fresh work folder; the run's rows are appended to it and the whole
-    history is returned.
+    The history is the landed ``quality_runs`` table and what earlier calls appended for the folder. A
+    repeated call that passes the ``run_id`` of the first attempt adds nothing.
     """
-    history_path = f"{new_work_folder(spark, 'quality-history')}/quality_runs"
-    history = tables.quality_runs(spark, folder)
-    history.write.mode("errorifexists").parquet(history_path)
-    report = _run(spark, folder).quality_report
-    next_id = history.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("_m"))
-    rows = report.crossJoin(F.broadcast(next_id)).select(
-        (F.col("_m") + 1).cast("bigint").alias("run_id"),
-        "ReportDate",
-        "Phase",
-        *[F.col(m).cast("int").alias(m) for m in ("TotalRows", "NullCustomer", "ZeroPrice", "NegativeQty")],
-    )
-    return sinks.append_table(rows, history_path)
+    place = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    log = logs.RunLog(spark, f"{work_root(spark)}/logs/quality-{place}", QUALITY_RUNS_SCHEMA)
+    landed = tables.quality_runs(spark, folder)
+    last = landed.unionByName(log.read()).agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("_last"))
+    report = _run(spark, folder).quality_report.crossJoin(F.broadcast(last))  # one row
+    log.append(report.withColumn("run_id", F.col("_last") + 1), run_id or logs.new_run_id(), "quality report")
+    return landed.unionByName(log.read())
 
 
 def publish_run(result: CleaningResult, root: str, run_id: str) -> DataFrame:
@@ -324,8 +318,39 @@ def publish_cleaning_run(spark: SparkSession, folder: str) -> DataFrame:
     return publish_run(_run(spark, folder), root, "run-0001")
 
 
-def incremental_clean_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the landed batches in two increments and return the merged clean table."""
-    from salesprep.plans import incremental
+def cleaning_deleted_log(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """The lines that a cleaning run removes as extremes or duplicates, as they stood just before, and why.
 
-    return incremental.clean_in_two_increments(spark, folder)
+    Both steps append to the deleted log that all runs share; this run's part of it is returned, typed. Only the stages up to the
+    removal of duplicates run.
+    """
+    run_id, work, log = run_id or logs.new_run_id(), new_work_folder(spark, "deleted"), logs.deleted_log(spark)
+    lines = materialize(tables.distinct_lines(tables.retail_lines(spark, folder), RAW_COLUMNS), f"{work}/lines")
+    kept, extremes = cleaning.drop_unmatched_extremes(lines)
+    typed = materialize(cleaning.with_filled_customer(cleaning.parse_and_type(kept)), f"{work}/typed")
+    _, removed = cleaning.deduplicate(typed)
+    log.append(extremes, run_id, "extremes")
+    log.append(cleaning.impute_descriptions(removed, cleaning.product_master(typed)), run_id, "duplicates")
+    values = {"Quantity": parse_quantity(), "InvoiceDate": parse_invoice_date(), "UnitPrice": parse_unit_price()}
+    return log.read(run_id).withColumns(values).drop("kept_src_id")
+
+
+def trace_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a cleaning run leaves every delivered line: removed as extreme or duplicate, dropped as invalid, or clean.
+
+    ``quarantined`` tells whether the line is also in the quarantine. Only the removed and quarantined lines, which are
+    few, meet the whole table again.
+    """
+    work = new_work_folder(spark, "outcomes")
+    lines = tables.distinct_lines(tables.retail_lines(spark, folder), [*RAW_COLUMNS, "batch_id"])
+    lines = materialize(lines.withColumn("_valid", is_valid_line()), f"{work}/lines")
+    kept, extremes = cleaning.drop_unmatched_extremes(lines)
+    typed = materialize(cleaning.with_filled_customer(cleaning.parse_and_type(kept)), f"{work}/typed")
+    _, repeated = cleaning.deduplicate(typed)
+    marks = extremes.select("src_id", F.lit("extreme").alias("_removed"), F.lit(False).alias("_held"))
+    marks = marks.unionByName(repeated.select("src_id", F.lit("duplicate").alias("_removed"), F.lit(False).alias("_held")))
+    held = cleaning.quarantine_unmatched_keys(kept).select("src_id", F.lit(None).cast("string").alias("_removed"), F.lit(True).alias("_held"))
+    marks = marks.unionByName(held).groupBy("src_id").agg(F.max("_removed").alias("_removed"), F.max("_held").alias("_held"))
+    outcome = F.coalesce("_removed", F.when(F.col("_valid"), F.lit("clean")).otherwise(F.lit("invalid")))
+    found = lines.select("src_id", "batch_id", "_valid").join(marks, "src_id", "left")
+    return found.select("src_id", "batch_id", outcome.alias("outcome"), F.coalesce("_held", F.lit(False)).alias("quarantined"))

@@ -35,9 +35,8 @@ from salesprep.operators.cleaning import with_filled_customer
 from salesprep.plans.stages import adjustment_totals, judged_lines, labelled_lines, sale_and_return_totals
 from salesprep.schema import RAW_COLUMNS
 from salesprep.session import materialize, new_work_folder
-from salesprep.sources import sinks
+from salesprep.sources import logs, tables
 from salesprep.sources.snapshots import typed_snapshot
-from salesprep.sources import tables
 
 # Fixed load time stamped by the read-only jobs, so their results are repeatable.
 DEFAULT_RUN_TS = datetime(2025, 6, 1, 0, 0, 0)
@@ -65,13 +64,6 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, f"{new_work_folder(df.sparkSession, name)}/{name}")
 
 
-def _appended(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to the log ``name`` in a fresh run folder and return the rows appended."""
-    path = f"{new_work_folder(df.sparkSession, name)}/{name}"
-    sinks.append_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # Profiling of the untouched lines
 
 
@@ -133,19 +125,23 @@ def validate_landing_batches(spark: SparkSession, folder: str) -> DataFrame:
 # Cleaning steps
 
 
-def drop_unmatched_extremes(spark: SparkSession, folder: str) -> DataFrame:
+# Removed and changed lines go to the logs that all runs share, and the run's own part is returned. A repeated
+# run that passes the ``run_id`` of the first attempt adds nothing.
+
+
+def drop_unmatched_extremes(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Deleted-log rows of extreme negative lines without an exact opposite."""
     kept, deleted = cleaning.drop_unmatched_extremes(_raw(spark, folder).select(*RAW_COLUMNS))
     _written(kept, "remaining_lines")
-    return _appended(deleted, "deleted_log")
+    return logs.deleted_log(spark).append(deleted, run_id or logs.new_run_id(), "extremes").drop("kept_src_id")
 
 
-def fill_unknown_customer(spark: SparkSession, folder: str) -> DataFrame:
+def fill_unknown_customer(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Change-log rows of lines whose missing customer becomes UNKNOWN."""
     lines = tables.distinct_lines(_raw(spark, folder), RAW_COLUMNS)
     filled, changes = cleaning.fill_unknown_customer(lines, DEFAULT_RUN_TS)
     _written(filled, "filled_lines")
-    return _appended(changes, "change_log")
+    return logs.change_log(spark).append(changes, run_id or logs.new_run_id(), "unknown customer")
 
 
 def parse_and_type_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,11 +171,11 @@ def impute_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("src_id", "StockCode", "Description", "imputed")
 
 
-def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_customer_from_invoice(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Lines whose missing customer is taken from another line of the invoice."""
     filled, changes = cleaning.backfill_customer_from_invoice(_typed_once(spark, folder), DEFAULT_RUN_TS)
     _written(filled, "filled_lines")
-    changes = _appended(changes, "change_log")
+    changes = logs.change_log(spark).append(changes, run_id or logs.new_run_id(), "customer from invoice")
     return changes.select(
         "src_id",
         F.col("OldInvoiceNo").alias("InvoiceNo"),
@@ -188,11 +184,23 @@ def backfill_customer_from_invoice(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+def repair_customers(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Lines whose customer number is repaired, with the repair: unified, taken from the invoice, or marked unknown."""
+    lines, changes = cleaning.repair_customers(_typed_once(spark, folder), DEFAULT_RUN_TS)
+    _written(lines, "repaired_lines")
+    log, run_id, found = logs.change_log(spark), run_id or logs.new_run_id(), None
+    for step, rows in changes.items():
+        rows = log.append(rows, run_id, step).withColumn("step", F.lit(step))
+        found = rows if found is None else found.unionByName(rows)
+    return found.select("src_id", F.col("OldInvoiceNo").alias("InvoiceNo"), "OldCustomerID", "NewCustomerID", "step")
+
+
+def deduplicate_lines(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Removed duplicates with the survivor of their group."""
     survivors, removed = cleaning.deduplicate(with_filled_customer(_typed_once(spark, folder)))
     _written(survivors, "surviving_lines")
-    return _appended(removed, "deleted_log").select("src_id", "kept_src_id", "Reason")
+    removed = logs.deleted_log(spark).append(removed, run_id or logs.new_run_id(), "duplicates")
+    return removed.select("src_id", "kept_src_id", "Reason")
 
 
 # Returns
@@ -369,6 +377,12 @@ def one_to_one_return_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return assignment.one_to_one_assignment(labelled_lines(_typed_once(spark, folder)))
 
 
+def feed_mix_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each known customer's lines per landing feed and month."""
+    typed = tables.typed_lines(_raw(spark, folder), extra=["batch_id"], columns=["CustomerID", "InvoiceDate", "batch_id"])
+    return analytics.feed_mix(typed, tables.landing_batches(spark, folder))
+
+
 def customer_invoice_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of customer numbers linked through shared invoices."""
     raw = _raw(spark, folder)

@@ -31,6 +31,6 @@ def load(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the jobs that have expected-result SQL."""
-    shared = {"typed_lines", "return_matches", "report_lines"}
+    shared = {"typed_lines", "return_matches", "report_lines", "removed_lines"}
     names = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
     return sorted(n for n in names if n not in shared)

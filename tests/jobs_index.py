@@ -9,6 +9,7 @@ JOB_MODULES = [
     "salesprep.plans.corrections_jobs",
     "salesprep.plans.sketch_jobs",
     "salesprep.plans.cleaning_run",
+    "salesprep.plans.incremental",
     "salesprep.plans.landing",
     "salesprep.streaming.jobs",
 ]
