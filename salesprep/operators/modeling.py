@@ -57,28 +57,29 @@ def _rank_window():
     return Window.orderBy("_mean", "_cluster").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def demand_forecast(labelled: DataFrame, horizon_days: int = 28) -> DataFrame:
+def demand_forecast(labelled: DataFrame, horizon_days: int = 28, since: str = "2000-01-01") -> DataFrame:
     """Forecast daily units sold per product for the ``horizon_days`` after the data ends.
 
     The forecast for a future day is the product's mean units on the same
-    weekday over all weeks since its first sale, counting days without sales
-    as 0. Every product ever sold is listed. The last day is the latest
+    weekday since its first sale, counting days without sales as 0. For a weekday that
+    hasn't come round since, it is the mean over all days. Sales before ``since`` are left out: an empty
+    invoice date reads as 1900. Every other product ever sold is listed. The last day is the latest
     invoice day of any line.
     """
     last = labelled.agg(F.max(F.to_date("InvoiceDate")).alias("_last"))
     sales = labelled.filter((F.col("TransactionType") == SALE) & F.col("StockCode").isNotNull()).withColumn(
         "_day", F.to_date("InvoiceDate")
     )
-    products = sales.groupBy("StockCode").agg(F.min("_day").alias("_first")).crossJoin(F.broadcast(last))
-    weeks = F.floor(F.date_diff("_last", "_first") / 7) + 1
-    products = products.select("StockCode", weeks.alias("_weeks"))
-    per_weekday = sales.groupBy("StockCode", F.dayofweek("_day").alias("_dow")).agg(F.sum("Quantity").alias("_units"))
+    units = sales.where(F.col("_day") >= since).groupBy("StockCode", F.dayofweek("_day").alias("_dow")).agg(
+        F.sum("Quantity").alias("_units"), F.min("_day").alias("_first")
+    )
+    products = units.groupBy("StockCode").agg(F.min("_first").alias("_first"), F.sum("_units").alias("_all"))
     future = last.select(
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("day")
+        "_last", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("day")
     ).withColumn("_dow", F.dayofweek("day"))
-    grid = products.crossJoin(F.broadcast(future))
-    return grid.join(per_weekday, ["StockCode", "_dow"], "left").select(
-        "StockCode",
-        "day",
-        F.coalesce(F.col("_units") / F.col("_weeks"), F.lit(0.0)).alias("forecast_units"),
-    )
+    grid = products.crossJoin(F.broadcast(future)).join(units.drop("_first"), ["StockCode", "_dow"], "left")
+    days = F.date_diff("_last", "_first") + 1
+    until_weekday = F.pmod(F.col("_dow") - F.dayofweek("_first"), F.lit(7))
+    weekdays = F.floor((days - 1 - until_weekday) / 7) + 1  # how often the weekday has occurred
+    forecast = F.when(weekdays > 0, F.coalesce("_units", F.lit(0)) / weekdays).otherwise(F.col("_all") / days)
+    return grid.select("StockCode", "day", forecast.alias("forecast_units"))

@@ -81,7 +81,6 @@ def stream_upsert_line_updates(spark: SparkSession, folder: str) -> DataFrame:
     merges.start_upsert_line_updates(
         spark, tables.retail_lines(spark, folder), folder, f"{work}/out", f"{work}/checkpoint", UPDATES_GLOB
     )
-    state = spark.read.parquet(merges.latest_version(spark, f"{work}/out"))
-    return merges.current_lines(state).select(
+    return merges.current_lines(merges.line_store(spark, f"{work}/out").read("lines")).select(
         "src_id", *RAW_COLUMNS[1:], "batch_id", "landed_at", F.col("last_update_id")
     )

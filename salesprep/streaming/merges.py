@@ -1,11 +1,12 @@
 """Streaming merges: corrections into stored lines, and return matching as lines land.
 
-Both keep a versioned table: micro-batch ``e`` reads the newest version
-written before it and writes ``version=<e>``. A replayed micro-batch rewrites
-its own version from the same predecessor, so restarts never apply a batch
-twice. Without a table format that supports in-place merges, each version is
-a full rewrite of the (merged) table; the versions are plain Parquet and the
-newest one is the current state.
+Corrections go into a table kept in buckets of lines: a micro-batch reads and
+writes only the buckets of the lines it corrects. A replayed micro-batch
+changes nothing, as a correction only replaces an older one.
+
+Matches are kept as a versioned table: micro-batch ``e`` reads the newest
+version written before it and writes ``version=<e>``. A replayed micro-batch
+rewrites its own version from the same predecessor. Each version is a full rewrite of the matches.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from salesprep.operators.corrections import distinct_updates
 from salesprep.operators.returns import match_returns
 from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_TEXT_COLUMNS
 from salesprep.sources.sinks import path_exists
+from salesprep.sources.versions import Store
 from salesprep.streaming.common import landing_stream, run_available, use_rocksdb_state
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -92,6 +94,24 @@ def apply_corrections(state: DataFrame, corrections: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
+LINE_STATE = T.StructType(
+    [T.StructField("src_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS]
+    + [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("last_update_id", T.LongType()),
+        T.StructField("_changed_at", T.TimestampNTZType()),
+        T.StructField("_deleted", T.BooleanType()),
+    ]
+)
+
+
+def line_store(spark: SparkSession, root: str, buckets: int = 256) -> Store:
+    """The stored lines under ``root``, in buckets by ``src_id``."""
+    return Store(spark, root, {"lines": (LINE_STATE, "src_id")}, buckets)
+
+
 def current_lines(state: DataFrame) -> DataFrame:
     """Lines present now: tombstones dropped, bookkeeping columns removed."""
     return state.filter(~F.col("_deleted")).drop("_changed_at", "_deleted")
@@ -105,14 +125,16 @@ def start_upsert_line_updates(
     checkpoint: str,
     file_glob: str = "*.parquet",
 ) -> None:
-    """Merge each micro-batch of corrections into the versioned line table at ``out``."""
+    """Merge each micro-batch of corrections into the line table at ``out``, which starts from ``initial``."""
     updates = landing_stream(spark, updates_landing, file_glob, LINE_UPDATES_SCHEMA)
-    if latest_version(spark, out) is None:
-        initial_line_state(initial).write.mode("overwrite").parquet(f"{out}/version=-1")
+    store = line_store(spark, out)
+    if not store.versions():
+        store.write({"lines": (initial_line_state(initial), None)})
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        prev = spark.read.parquet(latest_version(spark, out, before=epoch))
-        apply_corrections(prev, batch).write.mode("overwrite").parquet(f"{out}/version={epoch}")
+        touched = store.buckets_of("lines", batch)
+        if touched:
+            store.write({"lines": (apply_corrections(store.read("lines", touched), batch), touched)})
 
     run_available(updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 

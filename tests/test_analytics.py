@@ -189,6 +189,23 @@ def test_forecast_repeats_weekdays_of_the_whole_history(spark):
     assert sold == {(code, day): units for code, units in (("A", 4.0), ("B", 1.0)) for day in mondays}
 
 
+def test_forecast_of_new_products_and_empty_dates(spark):
+    lines = [
+        ("A", 6, "1900-01-01", "SALE"),  # an empty date
+        ("A", 8, "2024-01-06", "SALE"),  # a Saturday, eight days before the end
+        ("A", 10, "2024-01-13", "SALE"),
+        ("B", 6, "2024-01-12", "SALE"),  # a Friday; no other weekday but two has come since
+        ("C", 1, "1900-01-01", "SALE"),
+        ("D", -1, "2024-01-14", "RETURN"),
+    ]
+    df = spark.createDataFrame(lines, "StockCode string, Quantity int, InvoiceDate string, TransactionType string")
+    got = demand_forecast(df.withColumn("InvoiceDate", F.to_timestamp("InvoiceDate")), 7).collect()
+    found = {(r["StockCode"], r["day"].day): r["forecast_units"] for r in got}
+    assert found == {("A", d): 9.0 if d == 20 else 0.0 for d in range(15, 22)} | {
+        ("B", d): {19: 6.0, 20: 0.0, 21: 0.0}.get(d, 2.0) for d in range(15, 22)
+    }
+
+
 def test_pairs_of_a_divided_invoice(spark):
     bought = [(f"i{i}", f"p{j:02d}", "SALE") for i in range(3) for j in range(5 + 10 * i)]
     df = spark.createDataFrame(bought, "InvoiceNo string, StockCode string, TransactionType string")

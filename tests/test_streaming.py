@@ -127,13 +127,18 @@ def test_upsert_out_of_order(spark, data_dir, scratch):
     for i, part in enumerate(parts):
         _land(spark, part, land, f"u{i}")
         merges.start_upsert_line_updates(spark, lines, land, f"{scratch}/out", f"{scratch}/cp")
-    state = spark.read.parquet(merges.latest_version(spark, f"{scratch}/out"))
-    got = merges.current_lines(state)
+    store = merges.line_store(spark, f"{scratch}/out")
+    got = merges.current_lines(store.read("lines"))
     want = upsert_line_updates(lines, updates)
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == sorted(
         map(tuple, want.collect()), key=str
     )
     assert spark.read.schema(LINE_UPDATES_SCHEMA).parquet(land).count() == 2 * updates.count()
+    # one more correction, after a restart, writes the bucket of its line alone
+    before, one = store.manifest(), updates.limit(1)
+    _land(spark, one, land, "u9")
+    merges.start_upsert_line_updates(spark, lines, land, f"{scratch}/out", f"{scratch}/cp")
+    assert {b for (_, b), path in store.manifest().items() if before.get(("lines", b)) != path} == store.buckets_of("lines", one)
 
 
 def test_return_matching_revises_when_nearer_sale_lands(spark, scratch):
