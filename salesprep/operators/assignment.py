@@ -7,131 +7,136 @@ remaining capacity covers its absolute quantity, the nearest in days, ties
 to the smallest ``src_id``, and uses up that much capacity. Unassigned
 returns become stock adjustments.
 
-The rule is sequential within a key, so it cannot be a single aggregate.
-The work is cut down and split with Spark first:
-
-1. Only sales on a day some return of the same key can reach take part.
-2. Each key's activity days are split into islands wherever two consecutive
-   days are more than ``tolerance`` apart: a return and a sale on opposite
-   sides of such a gap can never be candidates of each other, so islands are
-   independent. Islands are found with a window over the distinct (key, day)
-   pairs, at most one row per calendar day and key.
-3. Rows are hash-partitioned by (key, island) and sorted so that a sale
-   arrives ``tolerance`` days before the first return that can use it. One
-   pass per partition then needs only the sales of the last few days in
-   memory, however large an island is.
+The rule is sequential within a key, but a return asks for sales of another day only if
+those of its own day can't take it. So every day of a key is worked out
+by itself, in rounds:
+
+1. Each day's returns take sales of their day in order.
+2. Returns left over ask the days around theirs. Each day answers with the sale that it could give at that
+   moment, and sets aside what such returns chose in the round before.
+3. Days are worked out again while a return that asks them changes its choice.
+
+When no choice changes, every return has what the sequential rule gives it: if one had not, the
+earliest such return would have seen all days as they should be. After the first round only days
+with changed choices take part. A busy key is spread over as many tasks as it has days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesprep.schema import RETURN, SALE, STOCK_ADJUSTMENT
+from salesprep.session import materialize, new_work_folder
 
 KEYS = ["StockCode", "UnitPrice", "CustomerID"]
-
-ASSIGNMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("ReturnRow", T.LongType(), False),
-        T.StructField("SaleRow", T.LongType(), True),
-        T.StructField("TransactionType", T.StringType(), False),
-    ]
-)
-
-
-def _assign(tolerance: int):
-    """Streaming greedy assignment over rows sorted by (group, release day, kind, time, id)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = None
-        open_sales: dict[int, list[list[int]]] = {}
-        for pdf in batches:
-            out_ret, out_sale, out_type = [], [], []
-            for row in pdf.itertuples(index=False):
-                g = (row.StockCode, row.UnitPrice, row.CustomerID, row.island)
-                if g != group:
-                    group, open_sales = g, {}
-                day = int(row.day)
-                if row.is_return == 0:
-                    open_sales.setdefault(day, []).append([int(row.src_id), int(row.qty)])
-                    continue
-                for stale in [d for d in open_sales if d < day - tolerance]:
-                    del open_sales[stale]
-                need = abs(int(row.qty))
-                chosen = None
-                for dist in range(tolerance + 1):
-                    best = None
-                    for d in {day - dist, day + dist}:
-                        for sale in open_sales.get(d, ()):
-                            if sale[1] >= need and (best is None or sale[0] < best[0]):
-                                best = sale
-                    if best is not None:
-                        chosen = best
-                        break
-                out_ret.append(int(row.src_id))
-                if chosen is None:
-                    out_sale.append(None)
-                    out_type.append(STOCK_ADJUSTMENT)
-                else:
-                    chosen[1] -= need
-                    out_sale.append(chosen[0])
-                    out_type.append(RETURN)
-            yield pd.DataFrame(
-                {
-                    "ReturnRow": pd.Series(out_ret, dtype="int64"),
-                    "SaleRow": pd.Series(out_sale, dtype="Int64"),
-                    "TransactionType": pd.Series(out_type, dtype="object"),
-                }
-            )
-
-    return run
+DAY = [*KEYS, "day"]
+BLOCK = 1024
+
+
+class OpenSales:
+    """A day's sales in order of id, with the capacity they have left."""
+
+    def __init__(self, ids: list[int], capacity: list[int]):
+        self.ids, self.left = np.array(ids, np.int64), np.array(capacity, np.int64)
+        self.most = np.array([self.left[at : at + BLOCK].max() for at in range(0, len(ids), BLOCK)], np.int64)
+
+    def first(self, need: int) -> int | None:
+        """Place of the first sale that can take ``need`` units."""
+        blocks = np.flatnonzero(self.most >= need)
+        if not len(blocks):
+            return None
+        start = int(blocks[0]) * BLOCK
+        return start + int(np.argmax(self.left[start : start + BLOCK] >= need))
+
+    def take(self, place: int, need: int) -> None:
+        self.left[place] -= need
+        start = place // BLOCK * BLOCK
+        self.most[place // BLOCK] = self.left[start : start + BLOCK].max()
+
+    def set_aside(self, sale: int, need: int) -> None:
+        """Takes the units from one certain sale, if it is of this day and has them."""
+        place = int(np.searchsorted(self.ids, sale))
+        if place < len(self.ids) and self.ids[place] == sale and self.left[place] >= need:
+            self.take(place, need)
+
+
+def _answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What each day of a key gives every return that asks it; a day's sales come first, then the returns in order."""
+    day, ids, capacity, sales = None, [], [], None
+    for rows in batches:
+        found = []
+        for row in rows.itertuples(index=False):
+            if (row.StockCode, row.UnitPrice, row.CustomerID, row.day) != day:
+                day, ids, capacity, sales = (row.StockCode, row.UnitPrice, row.CustomerID, row.day), [], [], None
+            if row.offset == SALE_ROW:
+                ids.append(row.src_id)
+                capacity.append(row.units)
+                continue
+            sales = sales or OpenSales(ids, capacity)
+            place = sales.first(row.units)
+            found.append((*day, row.src_id, row.offset, None if place is None else int(sales.ids[place])))
+            if row.offset == 0 and place is not None:
+                sales.take(place, row.units)
+            elif row.offset != 0 and row.chosen is not None:
+                sales.set_aside(int(row.chosen), row.units)
+        answers = pd.DataFrame([row[:-1] for row in found], columns=[*DAY, "src_id", "offset"])
+        yield answers.assign(sale=pd.array([row[-1] for row in found], "Int64"))
+
+
+#: Marks a sale among the rows of a day; returns have the days between theirs and the one they ask.
+SALE_ROW = -1000
 
 
 def one_to_one_assignment(labelled: DataFrame, tolerance_days: int = 2) -> DataFrame:
     """``ReturnRow, SaleRow, TransactionType`` for every return line."""
-    base = labelled.select(
-        "src_id", *KEYS, "InvoiceDate", "Quantity", "TransactionType", F.to_date("InvoiceDate").alias("_d")
-    )
+    folder = new_work_folder(labelled.sparkSession, "assignment")
+    every = F.abs(F.col("Quantity").cast("long")).alias("units")
+    base = labelled.select("src_id", *KEYS, F.to_date("InvoiceDate").alias("day"), F.col("InvoiceDate").alias("time"), every, "TransactionType")
     keyed = F.col("StockCode").isNotNull() & F.col("UnitPrice").isNotNull() & F.col("CustomerID").isNotNull()
-    rets = base.filter(F.col("TransactionType") == RETURN)
-    keyed_rets = rets.filter(keyed)
-    unkeyed = rets.filter(~keyed).select(
-        F.col("src_id").alias("ReturnRow"),
-        F.lit(None).cast("bigint").alias("SaleRow"),
-        F.lit(STOCK_ADJUSTMENT).alias("TransactionType"),
-    )
-
-    reach = (
-        keyed_rets.select(*KEYS, F.explode(F.sequence(F.lit(-tolerance_days), F.lit(tolerance_days))).alias("_o"), "_d")
-        .select(*KEYS, F.date_add("_d", F.col("_o")).alias("_d"))
-        .distinct()
-    )
-    sales = base.filter((F.col("TransactionType") == SALE) & keyed).join(
-        reach, [*KEYS, "_d"], "left_semi"
-    )
-    events = keyed_rets.withColumn("is_return", F.lit(1)).unionByName(sales.withColumn("is_return", F.lit(0)))
-    events = events.withColumn("day", F.datediff("_d", F.lit("1970-01-01").cast("date")))
-
-    days = events.select(*KEYS, "day").distinct()
-    w = Window.partitionBy(*KEYS).orderBy("day")
-    islands = days.withColumn(
-        "island",
-        F.sum(F.when(F.col("day") - F.lag("day").over(w) > tolerance_days, 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    grouped = events.join(islands, [*KEYS, "day"]).withColumn(
-        "release", F.when(F.col("is_return") == 1, F.col("day")).otherwise(F.col("day") - tolerance_days)
-    )
-    ordered = (
-        grouped.repartition(*KEYS, "island")
-        .sortWithinPartitions(*KEYS, "island", "release", "is_return", "InvoiceDate", "src_id")
-        .select(*KEYS, "island", "day", "is_return", "src_id", F.col("Quantity").alias("qty"))
-    )
-    assigned = ordered.mapInPandas(_assign(tolerance_days), ASSIGNMENT_SCHEMA)
-    return assigned.unionByName(unkeyed)
+    returns = materialize(base.where(F.col("TransactionType") == RETURN).drop("TransactionType"), f"{folder}/returns")
+    around = F.explode(F.sequence(F.lit(-tolerance_days), F.lit(tolerance_days))).alias("offset")
+
+    def asked(rows: DataFrame) -> DataFrame:
+        """Each return once per day within reach."""
+        return rows.select("*", around).withColumn("day", F.date_add("day", F.col("offset")))
+
+    reach = asked(returns.where(keyed).select(*DAY).distinct()).select(*DAY).distinct()
+    sales = base.where((F.col("TransactionType") == SALE) & keyed).join(reach, DAY, "left_semi")
+    sales = sales.select(*DAY, F.lit(None).cast("timestamp_ntz").alias("time"), "src_id", "units", F.lit(SALE_ROW).alias("offset"), F.lit(None).cast("string").alias("chosen"))
+    sales = materialize(sales, f"{folder}/sales")
+
+    home = returns.where(keyed).select(*DAY, "time", "src_id", "units", F.lit(0).alias("offset"), F.lit(None).cast("string").alias("chosen"))
+    types = f"StockCode string, UnitPrice {labelled.schema['UnitPrice'].dataType.simpleString()}, CustomerID string, day date, src_id long, offset int, sale long"
+    answers, choices, days, number = None, None, home.select(*DAY).distinct(), 0
+    while True:
+        asking = home
+        if choices is not None:
+            left_over = choices.where("asks").select("src_id", F.col("sale").cast("string").alias("chosen"))  # pandas would round ids next to nulls
+            others = asked(home.drop("offset", "chosen").join(left_over, "src_id")).where("offset != 0")
+            asking = home.unionByName(others)
+        rows = asking.unionByName(sales).join(days, DAY, "left_semi")
+        rows = rows.repartition(*DAY).sortWithinPartitions(*DAY, F.col("offset") != SALE_ROW, "time", "src_id")
+        given = rows.mapInPandas(_answers, types)
+        if answers is not None:
+            given = given.unionByName(answers.join(days, DAY, "left_anti"))
+        answers = materialize(given, f"{folder}/answers-{number}")
+        nearest = F.min(F.when(F.col("sale").isNotNull(), F.struct(F.abs("offset").alias("distance"), "sale")))
+        chosen = answers.groupBy("src_id").agg(nearest["sale"].alias("sale"), F.max(F.expr("offset = 0 and sale is null")).alias("asks"))
+        before, choices = choices, materialize(chosen, f"{folder}/choices-{number}")
+        changed = choices.where("asks").select("src_id", "sale")
+        if before is not None:
+            earlier = before.where("asks").select("src_id", "sale")
+            changed = changed.exceptAll(earlier).unionByName(earlier.exceptAll(changed))
+        changed = materialize(changed.select("src_id").distinct(), f"{folder}/changed-{number}")
+        if not changed.limit(1).count():
+            break
+        days = asked(home.drop("offset", "chosen").join(changed, "src_id", "left_semi")).where("offset != 0").select(*DAY).distinct()
+        days, number = materialize(days, f"{folder}/days-{number}"), number + 1
+    found = returns.select("src_id").join(choices, "src_id", "left")
+    kind = F.when(F.col("sale").isNotNull(), F.lit(RETURN)).otherwise(F.lit(STOCK_ADJUSTMENT))
+    return found.select(F.col("src_id").alias("ReturnRow"), F.col("sale").alias("SaleRow"), kind.alias("TransactionType"))

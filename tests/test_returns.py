@@ -151,3 +151,17 @@ def test_no_sale_over_absorbed(spark):
         if r["SaleRow"] is not None:
             used[r["SaleRow"]] = used.get(r["SaleRow"], 0) + abs(qty[r["ReturnRow"]])
     assert all(used[s] <= qty[s] for s in used)
+
+
+def test_a_busy_key_is_spread_over_its_days(spark):
+    """One key holds all lines of 40 days; sales are scarce, so returns pass each other on from day to day."""
+    rnd, start = random.Random(4), dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(900):
+        sold = rnd.random() < 0.45
+        units = rnd.choice([1, 2, 3, 5, 8]) if sold else -rnd.choice([0, 1, 1, 2, 4, 7])
+        time = start + dt.timedelta(minutes=rnd.randrange(60 * 24 * 40))
+        rows.append((2**60 + i, "C1", "A", "x", units, time, Decimal("1.0000"), "UNKNOWN", "UK", "SALE" if sold else "RETURN"))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["ReturnRow"]: (r["SaleRow"], r["TransactionType"]) for r in one_to_one_assignment(df).collect()}
+    assert got == brute_assignment(rows)
