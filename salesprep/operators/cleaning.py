@@ -23,6 +23,7 @@ from salesprep.functions.parsing import (
 )
 from salesprep.operators.audit import audited_set, change_log
 from salesprep.schema import RAW_COLUMNS, UNKNOWN_CUSTOMER
+from salesprep.session import materialize, new_work_folder
 from salesprep.sources.tables import typed_rows
 
 # Match keys of an extreme line and its exact opposite.
@@ -231,6 +232,8 @@ def deduplicate(
         .filter(F.col("_n") > 1)
         .drop("_n")
     )
+    # both results read the groups, few next to the lines, from one table
+    groups = materialize(groups, new_work_folder(typed.sparkSession, "duplicate-groups"))
     g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "kept_src_id")
     cond = [typed[k].eqNullSafe(g[f"_g_{k}"]) for k in keys]
     joined = typed.join(g, cond, "left").drop(*[f"_g_{k}" for k in keys])

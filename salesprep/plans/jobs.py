@@ -47,16 +47,17 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Typed lines (each src_id once), narrowed to ``columns`` and src_id when given."""
-    typed = tables.typed_lines(_raw(spark, folder))
-    if columns:
-        return typed.select("src_id", *[c for c in columns if c != "src_id"])
-    return typed
+    """Typed lines (each src_id once); with ``columns`` only those and src_id are ever shuffled."""
+    return tables.typed_lines(_raw(spark, folder), columns=list(columns) or None)
 
 
-def _typed_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines for jobs that read them many times (the written snapshot)."""
-    return typed_snapshot(spark, folder)
+def _typed_once(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The same for jobs that read them several times: written once and read back."""
+    return typed_snapshot(spark, folder, *columns)
+
+
+#: What matching returns to sales reads of a line.
+MATCHED = ("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID")
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -166,7 +167,7 @@ def product_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptions filled from the product master, trimmed and upper-cased."""
-    typed = _typed_once(spark, folder)
+    typed = _typed_once(spark, folder, "StockCode", "Description")
     out = cleaning.impute_descriptions(typed, cleaning.product_master(typed))
     return out.select("src_id", "StockCode", "Description", "imputed")
 
@@ -214,34 +215,34 @@ def label_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_returns_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest sale per return within two calendar days, and the judged type."""
-    m = returns.match_returns(labelled_lines(_typed_once(spark, folder)))
+    m = returns.match_returns(labelled_lines(_typed_once(spark, folder, *MATCHED)))
     return m.select("ReturnRow", "SaleRow", "NewType")
 
 
 def match_returns_known_only(spark: SparkSession, folder: str) -> DataFrame:
     """Return matching that leaves anonymous customers out."""
-    m = returns.match_returns(labelled_lines(_typed_once(spark, folder)), match_unknown=False)
+    m = returns.match_returns(labelled_lines(_typed_once(spark, folder, *MATCHED)), match_unknown=False)
     return m.select("ReturnRow", "SaleRow", "NewType")
 
 
 def reclassify_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Final transaction type per typed line."""
-    return judged_lines(_typed_once(spark, folder)).select("src_id", "TransactionType")
+    return judged_lines(_typed_once(spark, folder, *MATCHED)).select("src_id", "TransactionType")
 
 
 def transaction_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per final transaction type."""
-    return returns.type_counts(judged_lines(_typed_once(spark, folder)))
+    return returns.type_counts(judged_lines(_typed_once(spark, folder, *MATCHED)))
 
 
 def return_adjustment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid returns against stock adjustments, one row."""
-    return returns.return_adjustment_totals(judged_lines(_typed_once(spark, folder)))
+    return returns.return_adjustment_totals(judged_lines(_typed_once(spark, folder, *MATCHED)))
 
 
 def return_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Matched returns per day lag and judged type."""
-    return returns.return_lag_distribution(returns.match_returns(labelled_lines(_typed_once(spark, folder))))
+    return returns.return_lag_distribution(returns.match_returns(labelled_lines(_typed_once(spark, folder, *MATCHED))))
 
 
 # Outliers and prices
@@ -254,7 +255,7 @@ def quantity_p99_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_adjustment_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Stock adjustments capped at the 99th percentile of absolute quantity."""
-    typed = _typed_once(spark, folder)
+    typed = _typed_once(spark, folder, *MATCHED)
     _, capped = pricing.cap_outliers(judged_lines(typed), pricing.percentile_threshold(typed))
     return capped
 
@@ -271,7 +272,7 @@ def median_price_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_zero_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-price lines with their imputed or kept price and flag."""
-    typed = _typed_once(spark, folder)
+    typed = _typed_once(spark, folder, *MATCHED)
     priced, changes = pricing.impute_zero_prices(returns.label_transactions(typed), pricing.group_median(typed))
     _written(priced, "priced_lines")
     return changes
@@ -288,26 +289,26 @@ def price_periods_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and quantity per product, description and day."""
-    out = reports.net_sales(sale_and_return_totals(_typed_once(spark, folder)))
+    out = reports.net_sales(sale_and_return_totals(_typed_once(spark, folder, *MATCHED, "Description")))
     out.createOrReplaceTempView("net_sales_daily")
     return out
 
 
 def sales_returns_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, returns and net figures per product, description and day."""
-    out = reports.sales_returns(sale_and_return_totals(_typed_once(spark, folder)))
+    out = reports.sales_returns(sale_and_return_totals(_typed_once(spark, folder, *MATCHED, "Description")))
     out.createOrReplaceTempView("sales_returns_daily")
     return out
 
 
 def top_return_days(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty product-days with the largest returned revenue."""
-    return reports.top_returns(reports.sales_returns(sale_and_return_totals(_typed_once(spark, folder))))
+    return reports.top_returns(reports.sales_returns(sale_and_return_totals(_typed_once(spark, folder, *MATCHED, "Description"))))
 
 
 def stock_adjustments_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Stock adjustment amount and quantity per product, description and day."""
-    out = reports.stock_adjustments(adjustment_totals(_typed_once(spark, folder)))
+    out = reports.stock_adjustments(adjustment_totals(_typed_once(spark, folder, *MATCHED, "Description")))
     out.createOrReplaceTempView("stock_adjustments_daily")
     return out
 
@@ -317,12 +318,12 @@ def stock_adjustments_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary value per known customer."""
-    return analytics.customer_rfm(labelled_lines(_typed_once(spark, folder)))
+    return analytics.customer_rfm(labelled_lines(_typed_once(spark, folder, "InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID")))
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Retention of first-purchase monthly cohorts."""
-    return analytics.monthly_cohort_retention(returns.label_transactions(_typed_once(spark, folder)))
+    return analytics.monthly_cohort_retention(returns.label_transactions(_typed_once(spark, folder, "InvoiceNo", "Quantity", "InvoiceDate", "CustomerID")))
 
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +358,7 @@ def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue with its trailing seven-day total and average."""
-    return analytics.daily_revenue_rolling(_typed_once(spark, folder))
+    return analytics.daily_revenue_rolling(_typed_once(spark, folder, "Quantity", "InvoiceDate", "UnitPrice"))
 
 
 def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,7 +375,7 @@ def customer_return_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_to_one_return_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Returns assigned to sales so that no sale absorbs more units than it sold."""
-    return assignment.one_to_one_assignment(labelled_lines(_typed_once(spark, folder)))
+    return assignment.one_to_one_assignment(labelled_lines(_typed_once(spark, folder, *MATCHED)))
 
 
 def feed_mix_by_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,12 +400,12 @@ def customer_invoice_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Known customers clustered into value segments from recency, frequency and monetary value."""
-    return modeling.customer_segments(analytics.customer_rfm(labelled_lines(_typed_once(spark, folder))))
+    return modeling.customer_segments(analytics.customer_rfm(labelled_lines(_typed_once(spark, folder, "InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID"))))
 
 
 def demand_forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units per product for the four weeks after the data ends."""
-    return modeling.demand_forecast(returns.label_transactions(_typed_once(spark, folder)))
+    return modeling.demand_forecast(returns.label_transactions(_typed_once(spark, folder, "InvoiceNo", "StockCode", "Quantity", "InvoiceDate")))
 
 
 def quality_run_anomalies(spark: SparkSession, folder: str) -> DataFrame:

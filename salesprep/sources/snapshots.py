@@ -8,6 +8,7 @@ from salesprep.session import materialize, new_work_folder
 from salesprep.sources.tables import retail_lines, typed_lines
 
 
-def typed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines of ``folder`` (each src_id once), written to a new work folder and read back."""
-    return materialize(typed_lines(retail_lines(spark, folder)), new_work_folder(spark, "typed-lines"))
+def typed_snapshot(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Typed lines of ``folder`` (each src_id once, only ``columns`` if given), written to a new work folder and read back."""
+    lines = typed_lines(retail_lines(spark, folder), columns=list(columns) or None)
+    return materialize(lines, new_work_folder(spark, "typed-lines"))

@@ -165,3 +165,11 @@ def test_a_busy_key_is_spread_over_its_days(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r["ReturnRow"]: (r["SaleRow"], r["TransactionType"]) for r in one_to_one_assignment(df).collect()}
     assert got == brute_assignment(rows)
+
+
+def test_only_the_columns_of_a_job_are_shuffled(spark, data_dir):
+    from salesprep.plans import jobs
+
+    plan = jobs.median_price_by_product(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scan and "Country" not in plan.split("Exchange")[-1].split("FileScan")[0] and "Description" not in scan[0].split("ReadSchema")[1]
