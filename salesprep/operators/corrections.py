@@ -8,10 +8,12 @@ Repeated deliveries of a correction share its ``update_id`` and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesprep.functions.labels import line_amount
 from salesprep.schema import RAW_TEXT_COLUMNS
+from salesprep.sources.tables import typed_rows
 
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
@@ -114,3 +116,39 @@ def correction_anomalies(lines: DataFrame, updates: DataFrame, batches: DataFram
         F.count_if(~arrived & (F.col("op") == "U")).alias("missing_line"),
         F.count_if(arrived & (F.col("op") == "I")).alias("insert_existing"),
     )
+
+
+def revenue_by_closing(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Revenue of each invoice month as known at each month end: ``closing, InvoiceYear, InvoiceMonth, lines, revenue, revenue_change``.
+
+    Every image of a line (as delivered, or as a correction left it) holds from the closing after it came until the one after the
+    next correction. So it is added to its invoice month once and taken off once, and the figures of all closings are running sums over
+    these few rows. A correction outranks the delivered line even if the line lands later.
+    """
+    ups = distinct_updates(updates)
+
+    def closing(time: str) -> Column:
+        return F.add_months(F.trunc(F.to_date(time), "MM"), 1)
+
+    first = ups.groupBy(F.col("src_id").alias("_line")).agg(F.min("changed_at").alias("_first"))
+    delivered = lines.select("src_id", *RAW_TEXT_COLUMNS, "landed_at").distinct().join(first, F.col("src_id") == F.col("_line"), "left")
+    delivered = delivered.select("src_id", *RAW_TEXT_COLUMNS, closing("landed_at").alias("_from"), closing("_first").alias("_until"))
+    following = F.lead("changed_at").over(Window.partitionBy("src_id").orderBy("changed_at", "update_id"))
+    corrected = ups.withColumn("_next", following).where("op != 'D'")
+    corrected = corrected.select("src_id", *RAW_TEXT_COLUMNS, closing("changed_at").alias("_from"), closing("_next").alias("_until"))
+    images = delivered.unionByName(corrected).where("_until is null or _from < _until")
+    typed = typed_rows(images, ["_from", "_until"])
+
+    month = [F.year("InvoiceDate").alias("InvoiceYear"), F.month("InvoiceDate").alias("InvoiceMonth")]
+    held = typed.groupBy(*month, "_from", "_until").agg(F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).cast("decimal(38,4)").alias("revenue"))
+    gone = held.where("_until is not null").select("InvoiceYear", "InvoiceMonth", F.col("_until").alias("closing"), (-F.col("lines")).alias("lines"), (-F.col("revenue")).alias("revenue"))
+    moves = held.select("InvoiceYear", "InvoiceMonth", F.col("_from").alias("closing"), "lines", "revenue").unionByName(gone)
+    closings = lines.select(closing("landed_at").alias("closing")).unionByName(ups.select(closing("changed_at").alias("closing"))).distinct()
+    every = moves.select("InvoiceYear", "InvoiceMonth").distinct().crossJoin(F.broadcast(closings))  # calendar months both
+    moves = moves.unionByName(every.select("InvoiceYear", "InvoiceMonth", "closing", F.lit(0).cast("long").alias("lines"), F.lit(0).cast("decimal(38,4)").alias("revenue")))
+    moves = moves.groupBy("InvoiceYear", "InvoiceMonth", "closing").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    order = Window.partitionBy("InvoiceYear", "InvoiceMonth").orderBy("closing")
+    known = moves.withColumns({"lines": F.sum("lines").over(order), "revenue": F.sum("revenue").over(order).cast("decimal(38,4)")})
+    before = F.when(F.lag("lines").over(order) > 0, F.lag("revenue").over(order))
+    known = known.withColumn("revenue_change", (F.col("revenue") - before).cast("decimal(38,4)")).where("lines > 0")
+    return known.select("closing", "InvoiceYear", "InvoiceMonth", "lines", "revenue", "revenue_change")

@@ -8,7 +8,7 @@ grows with the logarithm of the longest chain, and the loop ends only when a
 round changes nothing, so no component is ever cut short.
 
 Each round's links are written to the shared work folder, which cuts the
-lineage: a lost executor rereads one round instead of recomputing all.
+lineage: a lost executor rereads one round instead of recomputing all. The links of the round before are deleted then.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.session import materialize, new_work_folder
+from salesprep.session import discard, materialize, new_work_folder
 
 
 def _to_smallest(links: DataFrame, node: str) -> DataFrame:
@@ -54,6 +54,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             least.select(F.col("_node").alias("hi"), F.col("_least").alias("lo"))
         )
         pairs = materialize(stars.distinct(), f"{folder}/links-{rounds}")
+        discard(links.sparkSession, folder, f"links-{rounds - 1}")
     centres = pairs.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(centres)
 

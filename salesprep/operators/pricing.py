@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesprep.functions.parsing import parse_unit_price, trim_spaces
 from salesprep.schema import PRICE_TYPE, SALE, STOCK_ADJUSTMENT
 
 
@@ -174,3 +175,25 @@ def price_periods(df: DataFrame) -> DataFrame:
             F.sum("Quantity").cast("bigint").alias("units"),
         )
     )
+
+
+def repair_decimal_commas(typed: DataFrame, raw_price: str = "RawUnitPrice") -> tuple[DataFrame, DataFrame]:
+    """Read prices that end in a comma and one or two digits as decimals; return ``(lines, repairs)``.
+
+    Typing drops every comma, so ``2,55`` became 255. A thousands comma has three digits after it. ``typed`` also holds the
+    price text as delivered. ``repairs`` has the old and new price of each such line and by how much it was overstated.
+    """
+    text = trim_spaces(raw_price)
+    decimal_comma = F.coalesce(text.rlike(r"^[^.]*,[0-9]{1,2}\z"), F.lit(False))
+    repaired = parse_unit_price(F.regexp_replace(text, r",([0-9]{1,2})\z", ".$1"))
+    lines = typed.withColumn("_new", F.when(decimal_comma, repaired))
+    overstated = F.col("Quantity").cast("decimal(10,0)") * (F.col("UnitPrice") - F.col("_new"))
+    repairs = lines.where("_new is not null").select(
+        "src_id",
+        "StockCode",
+        raw_price,
+        F.col("UnitPrice").alias("OldUnitPrice"),
+        F.col("_new").alias("NewUnitPrice"),
+        overstated.cast("decimal(38,4)").alias("Overstated"),
+    )
+    return lines.withColumn("UnitPrice", F.coalesce("_new", "UnitPrice")).drop("_new", raw_price), repairs

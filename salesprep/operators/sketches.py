@@ -72,3 +72,27 @@ def heavy_hitters(lines: DataFrame, col: str = "StockCode", share: float = 0.01)
         .filter(F.col("est_lines") >= F.lit(share) * F.col("_n"))
         .select(col, "est_lines")
     )
+
+
+def batch_summaries(typed: DataFrame, k: int = 4000) -> DataFrame:
+    """One summary of absolute quantities per landed batch: ``batch_id, month, lines, sketch``.
+
+    ``typed`` has ``Quantity``, ``batch_id`` and ``landed_at``. A summary holds a few thousand values however large its batch, and
+    summaries of any batches can be merged; with this ``k`` ranks are off by about 0.1 %.
+    """
+    month = F.trunc(F.to_date("landed_at"), "MM")
+    return typed.groupBy("batch_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.kll_sketch_agg_bigint(F.abs(F.col("Quantity").cast("bigint")), k).alias("sketch")
+    )
+
+
+def trailing_percentile(summaries: DataFrame, p: float = 0.99, months: int = 12, k: int = 4000) -> DataFrame:
+    """``month, lines, value`` over each month with lines and the months before it, from the batches' summaries alone."""
+    merged = F.kll_merge_agg_bigint("sketch", k).alias("sketch")
+    monthly = summaries.groupBy("month").agg(F.sum("lines").alias("lines"), merged)
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    reached = monthly.select(F.col("month").alias("_of"), "lines", "sketch", ahead.alias("_ahead")).select(
+        F.add_months("_of", F.col("_ahead")).alias("month"), "lines", "sketch"
+    )
+    trailing = reached.groupBy("month").agg(F.sum("lines").alias("lines"), merged).join(monthly.select("month"), "month", "left_semi")
+    return trailing.select("month", "lines", F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)).alias("value"))

@@ -33,3 +33,8 @@ def correction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.correction_anomalies(
         tables.retail_lines(spark, folder), tables.line_updates(spark, folder), tables.landing_batches(spark, folder)
     )
+
+
+def revenue_by_closing(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each invoice month as it was known at each later month end."""
+    return corrections.revenue_by_closing(tables.retail_lines(spark, folder), tables.line_updates(spark, folder))

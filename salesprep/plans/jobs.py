@@ -31,6 +31,7 @@ from salesprep.operators import (
     returns,
     runs,
 )
+from salesprep.operators.audit import change_log
 from salesprep.operators.cleaning import with_filled_customer
 from salesprep.plans.stages import adjustment_totals, judged_lines, labelled_lines, sale_and_return_totals
 from salesprep.schema import RAW_COLUMNS
@@ -260,6 +261,18 @@ def cap_adjustment_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return capped
 
 
+def repair_decimal_commas(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Lines whose price was written with a decimal comma, with both readings and by how much cleaning overstated them."""
+    raw = _raw(spark, folder).withColumn("RawUnitPrice", F.col("UnitPrice"))
+    typed = materialize(tables.typed_lines(raw, extra=["RawUnitPrice"]), new_work_folder(spark, "typed-lines"))
+    lines, repairs = pricing.repair_decimal_commas(typed)
+    _written(lines, "repaired_prices")
+    old = typed.join(repairs.select("src_id", "NewUnitPrice"), "src_id")
+    changes = change_log(old, {"UnitPrice": F.col("NewUnitPrice")}, DEFAULT_RUN_TS)
+    logs.change_log(spark).append(changes, run_id or logs.new_run_id(), "decimal comma")
+    return repairs
+
+
 def zero_price_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-price lines per product, most with positive quantity first."""
     return pricing.zero_price_report(_typed(spark, folder, "StockCode", "Quantity", "UnitPrice"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import math
 
@@ -231,3 +232,17 @@ def test_long_chain_of_customers_is_one_component(spark):
     got = customer_invoice_components(df).collect()
     assert len(got) == 121
     assert {(r["component"], r["size"]) for r in got} == {("0000", 121)}
+
+
+def test_trailing_percentile_stays_within_its_rank_error(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    typed = tables.typed_lines(tables.retail_lines(spark, folder), extra=["landed_at"], columns=["Quantity", "landed_at"])
+    landed = [(r["landed_at"].year * 12 + r["landed_at"].month - 1, abs(r["Quantity"])) for r in typed.collect()]
+    found = sketch_jobs.trailing_quantity_p99(spark, folder).collect()
+    assert {r["month"].year * 12 + r["month"].month - 1 for r in found} == {m for m, _ in landed}
+    for row in found:
+        month = row["month"].year * 12 + row["month"].month - 1
+        values = sorted(q for m, q in landed if month - 12 < m <= month)
+        target, error = math.ceil(0.99 * len(values)), 0.005 * len(values) + 1
+        below, upto = (f(values, row["p99_quantity"]) for f in (bisect.bisect_left, bisect.bisect_right))
+        assert row["lines"] == len(values) and below < upto and below + 1 - error <= target <= upto + error
