@@ -104,7 +104,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, quadratic: float
                 rows.append((doc_id, start, capacity, part, len(ids), sequence, 0, capacity))
                 sequence += 1
             if len(ids) > whole:
-                ends.append((doc_id, len(ids), whole, ids[whole:]))
+                ends.append((doc_id, len(ids), whole, ids[whole:].copy()))  # a view would hold all ids
                 held += len(ids) - whole
             if held >= GROUP_TOKENS:
                 fill()

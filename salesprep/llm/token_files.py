@@ -28,44 +28,51 @@ from salesprep.session import materialize, new_work_folder
 
 #: Tokens after which a shard ends, with the document at hand.
 SHARD_TOKENS = 2_000_000
-SLOT_BITS = 18
+#: Slots in which pairs are counted by hash, as a power of two.
+SLOT_BITS = 20
 
 
-def compress(ids: np.ndarray, rounds: int = 5, pairs: int = 1000, least: int = 16) -> tuple[np.ndarray, np.ndarray, int]:
+def compress(ids: np.ndarray, least: int = 16, pairs: int = 5000) -> tuple[np.ndarray, np.ndarray, int]:
     """``(symbols, rules, first)``: symbols from ``first`` on stand for the pair in their rule.
 
-    Every round counts all pairs by a hash and replaces the ``pairs`` most
-    frequent ones that occur ``least`` times, from left to right.
+    Every round replaces the most frequent pairs from left to right, at first
+    about ``pairs`` of them and later more, until no pair occurs ``least`` times.
+    Counts by hash say where frequent pairs can be; only those places are sorted and counted exactly.
     """
     first = symbol = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
-    for _ in range(rounds):
+    while True:
         left, right = symbols[:-1], symbols[1:]
         slot = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE35) >> np.uint32(32 - SLOT_BITS)
         slot[left == END_ID] = 1 << SLOT_BITS
-        counts = np.bincount(slot, minlength=(1 << SLOT_BITS) + 1)[:-1]
-        chosen = np.flatnonzero(counts >= least)
-        if len(chosen) > pairs:
-            chosen = chosen[np.argpartition(-counts[chosen], pairs)[:pairs]]
+        counts = np.bincount(slot, minlength=(1 << SLOT_BITS) + 1)
+        counts[-1] = 0
+        bar = max(least, int(np.partition(counts, -pairs)[-pairs])) if pairs < len(counts) else least
+        at = np.flatnonzero((counts >= bar)[slot])
+        pair = left[at].astype(np.uint64) << np.uint64(32) | right[at]
+        order = np.argsort(pair, kind="stable")
+        pair = pair[order]
+        begins = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
+        size = np.diff(begins, append=len(pair))
+        frequent = size >= least
+        chosen = pair[begins[frequent]]
+        pairs *= 2
         if not len(chosen):
-            break
-        new = np.zeros((1 << SLOT_BITS) + 1, np.uint32)
-        new[chosen] = np.arange(symbol, symbol + len(chosen))
-        at = np.flatnonzero(new[slot])
-        example = np.zeros(1 << SLOT_BITS, np.int64)  # one pair of each slot; others that share it wait
-        example[slot[at]] = at
-        like = example[slot[at]]
-        at = at[(left[at] == left[like]) & (right[at] == right[like])]
+            if bar == least:
+                return symbols, np.concatenate(rules), first
+            continue
+        new = np.zeros(len(pair), np.uint32)
+        new[order] = np.repeat(np.where(frequent, np.cumsum(frequent) + symbol - 1, 0), size)
+        at, new = at[new > 0], new[new > 0]
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)  # of runs of overlapping pairs
         run = np.repeat(starts, np.diff(starts, append=len(at)))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        rules.append(np.stack([left[example[chosen]], right[example[chosen]]], 1))
+        apart = (np.arange(len(at)) - run) % 2 == 0
+        rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        replaced = symbols.copy()
-        replaced[at] = new[slot[at]]
-        symbols, symbol = replaced[keep], symbol + len(chosen)
-    return symbols, np.concatenate(rules), first
+        keep[at[apart] + 1] = False
+        symbols = symbols.copy()
+        symbols[at[apart]] = new[apart]
+        symbols, symbol = symbols[keep], symbol + len(chosen)
 
 
 def rule_lengths(rules: np.ndarray, first: int) -> np.ndarray:

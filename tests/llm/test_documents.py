@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from salesprep.llm import jaccard, langid, mixing, packing, quality, queries, token_files
+from salesprep.llm import jaccard, langid, mixing, packing, quality, queries, token_files, tokens
 from salesprep.llm.tokens import WordEncoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -20,13 +23,29 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 @pytest.fixture(scope="module")
 def encode():
+    """Ids of one text from the tokenizer itself."""
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.encode_special_tokens = True
+    return lambda text: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+
+
+@pytest.fixture(scope="module")
+def word_encoder():
     return WordEncoder(tokenizer_file())
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.text(st.sampled_from("ab'sé̓ΣİßÄ9%<|\x1c\x85 \n\t") | st.characters(codec="utf-8"), max_size=40))
-def test_ids_equal_those_of_the_whole_text(encode, text):
-    assert encode(text).tolist() == encode._full.encode(text, add_special_tokens=False).ids + [1]
+@given(st.lists(st.none() | st.text(st.sampled_from("ab'sé̓ΣİßÄ9%<|\x1c\x85 \n\t") | st.characters(codec="utf-8"), max_size=40), min_size=1, max_size=4))
+def test_ids_equal_those_of_the_whole_texts(encode, word_encoder, texts):
+    assert [ids.tolist() for ids in word_encoder(texts)] == [encode(text).tolist() for text in texts]
+
+
+def test_ids_of_neighbouring_texts_stay_with_their_document(encode, monkeypatch):
+    monkeypatch.setattr(tokens, "PORTION_BYTES", 12)
+    texts = ["a few words", None, "", "more", "one text longer than a portion", "end", None]
+    batch = pa.record_batch([pa.array(range(7)), pa.array(texts)], ["doc_id", "text"])
+    found = [(doc_id, ids.tolist()) for doc_id, ids in tokens.encoded(iter([batch, batch.slice(0, 0)]), tokenizer_file())]
+    assert found == [(at, encode(text).tolist()) for at, text in enumerate(texts)]
 
 
 def test_packing_holds_each_id_once(docs, encode):
@@ -59,6 +78,14 @@ def test_compressed_shard_reads_any_range(texts, data):
     assert shard.read(start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_compression_leaves_no_frequent_pair():
+    ids = np.random.default_rng(5).zipf(1.3, 60_000).clip(1, 3000).astype(np.uint32)
+    symbols, rules, first = token_files.compress(ids, pairs=50)
+    left = Counter(pair for pair in pairwise(symbols.tolist()) if pair[0] != 1)  # 1 ends a document
+    assert max(left.values()) < 16
+    assert rules.max() < first + len(rules)
+
+
 def test_token_files_round_trip(docs, encode):
     rows = token_files.read(token_files.write(docs, tokenizer_file())).orderBy("start").collect()
     ids = [r["doc_id"] for r in rows]
