@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 #: Id appended to every document.
 END_ID = 1
 #: Characters of words a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_CHARS = 5_000_000
+REMEMBERED_CHARS = 3_000_000
 #: Bytes of text that are encoded together.
-PORTION_BYTES = 4_000_000
+PORTION_BYTES = 1_000_000
 #: Lower-case letters of western Europe, digits and ASCII signs but for the apostrophe, which can start a contraction.
 PLAIN_WORD = re.compile(r"[!-&(-@\[-~ß-öø-ÿ]+")
 PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
