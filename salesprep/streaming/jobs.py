@@ -17,13 +17,19 @@ from salesprep.schema import RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from salesprep.functions.labels import filled_customer
 from salesprep.session import new_work_folder
 from salesprep.sources import tables
-from salesprep.streaming import landing, merges
+from salesprep.streaming import landing, matching, merges
 from salesprep.streaming.common import landing_stream
 
 LINES_GLOB = "retail_lines.parquet"
 UPDATES_GLOB = "line_updates.parquet"
 
 
+def labelled_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+    """Landed lines as a stream of typed lines with the filled customer and a label."""
+    typed = landing_stream(spark, folder, file_glob).filter(is_valid_line()).select(*typed_projection())
+    return label_transactions(typed.withColumn("CustomerID", filled_customer("CustomerID")))
+
+
 def stream_typed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed valid lines from the landing stream, each src_id once."""
     work = new_work_folder(spark, "stream-typed")
@@ -61,18 +67,11 @@ def stream_late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return landing.latest_epoch(spark.read.parquet(f"{work}/out"))
 
 
-def _prepare_for_matching(batch: DataFrame) -> DataFrame:
-    typed = batch.filter(is_valid_line()).select(*typed_projection())
-    return label_transactions(typed.withColumn("CustomerID", filled_customer("CustomerID")))
-
-
 def stream_return_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest-sale matches of returns, kept current as lines land."""
     work = new_work_folder(spark, "stream-matching")
-    stream = landing_stream(spark, folder, LINES_GLOB).select(*RAW_COLUMNS)
-    merges.start_return_matching(spark, stream, _prepare_for_matching, f"{work}/out", f"{work}/checkpoint")
-    latest = merges.latest_version(spark, f"{work}/out/matches")
-    return spark.read.schema(merges.MATCH_SCHEMA).parquet(latest).select("ReturnRow", "SaleRow", "NewType")
+    matching.start_return_matching(labelled_stream(spark, folder, LINES_GLOB), f"{work}/out", f"{work}/checkpoint")
+    return matching.current_matches(spark, f"{work}/out").drop("lag_days")
 
 
 def stream_upsert_line_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,8 @@
-"""Streaming merges: corrections into stored lines, and return matching as lines land.
+"""Corrections merged into stored lines as they land.
 
-Corrections go into a table kept in buckets of lines: a micro-batch reads and
+The table is kept in buckets of lines: a micro-batch reads and
 writes only the buckets of the lines it corrects. A replayed micro-batch
 changes nothing, as a correction only replaces an older one.
-
-Matches are kept as a versioned table: micro-batch ``e`` reads the newest
-version written before it and writes ``version=<e>``. A replayed micro-batch
-rewrites its own version from the same predecessor. Each version is a full rewrite of the matches.
 """
 
 from __future__ import annotations
@@ -16,30 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesprep.operators.corrections import distinct_updates
-from salesprep.operators.returns import match_returns
 from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_TEXT_COLUMNS
-from salesprep.sources.sinks import path_exists
 from salesprep.sources.versions import Store
-from salesprep.streaming.common import landing_stream, run_available, use_rocksdb_state
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest complete version (older than ``before`` when given)."""
-    vs = [v for v in _versions(spark, root) if before is None or v < before]
-    return f"{root}/version={vs[-1]}" if vs else None
+from salesprep.streaming.common import landing_stream, run_available
 
 
 def initial_line_state(lines: DataFrame) -> DataFrame:
@@ -137,50 +112,3 @@ def start_upsert_line_updates(
             store.write({"lines": (apply_corrections(store.read("lines", touched), batch), touched)})
 
     run_available(updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-
-
-MATCH_SCHEMA = T.StructType(
-    [
-        T.StructField("ReturnRow", T.LongType()),
-        T.StructField("SaleRow", T.LongType()),
-        T.StructField("NewType", T.StringType()),
-        T.StructField("lag_days", T.IntegerType()),
-    ]
-)
-
-
-def start_return_matching(
-    spark: SparkSession,
-    stream: DataFrame,
-    prepare,
-    out: str,
-    checkpoint: str,
-) -> None:
-    """Keep the nearest-sale match of every return up to date as lines land.
-
-    ``stream`` carries raw landed lines; ``prepare`` turns a batch of them
-    into typed, labelled lines with the filled customer. Each micro-batch
-    appends its new lines to ``out/lines`` and re-matches only returns whose
-    (product, price, customer) key received new lines, since no other match
-    can change; a return's type is revised when a nearer sale arrives.
-    """
-    use_rocksdb_state(spark)
-    new_lines = stream.dropDuplicates(["src_id"])
-    keys = ["StockCode", "UnitPrice", "CustomerID"]
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        prepared = prepare(batch)
-        prepared.write.mode("overwrite").parquet(f"{out}/lines/epoch={epoch}")
-        lines = spark.read.parquet(f"{out}/lines").filter(F.col("epoch") <= epoch).drop("epoch")
-        touched = prepared.select(*keys).distinct()
-        affected = lines.join(touched, keys, "left_semi")
-        fresh = match_returns(affected)
-        prev_path = latest_version(spark, f"{out}/matches", before=epoch)
-        if prev_path is None:
-            kept = spark.createDataFrame([], MATCH_SCHEMA)
-        else:
-            returns_touched = affected.select(F.col("src_id").alias("ReturnRow"))
-            kept = spark.read.schema(MATCH_SCHEMA).parquet(prev_path).join(returns_touched, "ReturnRow", "left_anti")
-        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{out}/matches/version={epoch}")
-
-    run_available(new_lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))

@@ -12,10 +12,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from salesprep.functions.labels import filled_customer
 from salesprep.operators.corrections import upsert_line_updates
+from salesprep.operators.returns import label_transactions, match_returns
 from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from salesprep.sources import tables
-from salesprep.streaming import landing, merges
+from salesprep.streaming import landing, matching, merges
+from salesprep.streaming.jobs import labelled_stream
 
 
 def _land(spark, df, folder, name):
@@ -144,9 +147,6 @@ def test_upsert_out_of_order(spark, data_dir, scratch):
 def test_return_matching_revises_when_nearer_sale_lands(spark, scratch):
     import datetime as dt
 
-    from salesprep.streaming.jobs import _prepare_for_matching
-    from salesprep.streaming.common import landing_stream
-
     land = f"{scratch}/land"
     os.makedirs(land)
     landed = dt.datetime(2024, 3, 20)
@@ -161,11 +161,22 @@ def test_return_matching_revises_when_nearer_sale_lands(spark, scratch):
     ]), land, "b1")
 
     def run():
-        stream = landing_stream(spark, land).select(*RAW_COLUMNS)
-        merges.start_return_matching(spark, stream, _prepare_for_matching, f"{scratch}/out", f"{scratch}/cp")
-        latest = merges.latest_version(spark, f"{scratch}/out/matches")
-        return {r["ReturnRow"]: (r["SaleRow"], r["NewType"]) for r in spark.read.parquet(latest).collect()}
+        matching.start_return_matching(labelled_stream(spark, land), f"{scratch}/out", f"{scratch}/cp")
+        return {r["ReturnRow"]: (r["SaleRow"], r["NewType"]) for r in matching.current_matches(spark, f"{scratch}/out").collect()}
 
     assert run() == {2: (1, "STOCK_ADJUSTMENT")}
     _land(spark, lines([(3, "101", "A", "mug", "5", "2024-03-10 15:00:00", "2.00", "c1", "UK")]), land, "b2")
     assert run() == {2: (3, "RETURN")}
+
+
+def test_return_matching_from_state_equals_matching_of_all_lines(spark, lines, scratch):
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    early, late = _split(spark, lines, land)
+    for name, part in (("b1", late), ("b2", early)):  # the later lines land first
+        _land(spark, part, land, name)
+        matching.start_return_matching(labelled_stream(spark, land), f"{scratch}/out", f"{scratch}/cp")
+    typed = tables.typed_lines(lines).withColumn("CustomerID", filled_customer("CustomerID"))
+    want = match_returns(label_transactions(typed))
+    assert want.count() > 0
+    assert _same(matching.current_matches(spark, f"{scratch}/out"), want)
