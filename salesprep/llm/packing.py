@@ -27,6 +27,8 @@ PIECES = (
 )
 #: Tokens of one group; a task holds that many at a time.
 GROUP_TOKENS = 2_000_000
+#: Pieces that are returned together.
+BATCH_PIECES = 500
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> Iterator[tuple[int, int, int, int, int]]:
@@ -73,7 +75,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, quadratic: float
             rows.clear()
             return pa.RecordBatch.from_arrays(columns, names)
 
-        def fill() -> None:
+        def fill() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             last = 0
             lengths = np.array([len(ids) for *_, ids in ends], np.int64)
@@ -86,6 +88,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, quadratic: float
                 part = ids[start : start + length].tobytes()
                 rows.append((doc_id, before + start, length, part, tokens, sequence + at, offset, size[at]))
                 last = max(last, at + 1)
+                if len(rows) >= BATCH_PIECES:
+                    yield out()
             sequence += last
             ends.clear()
 
@@ -107,12 +111,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, quadratic: float
                 ends.append((doc_id, len(ids), whole, ids[whole:].copy()))  # a view would hold all ids
                 held += len(ids) - whole
             if held >= GROUP_TOKENS:
-                fill()
+                yield from fill()
                 held = 0
-            if len(rows) >= 2000:
+            if len(rows) >= BATCH_PIECES:
                 yield out()
         if ends:
-            fill()
+            yield from fill()
         if rows:
             yield out()
 
