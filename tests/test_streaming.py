@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from salesprep.functions.labels import filled_customer
 from salesprep.operators.corrections import upsert_line_updates
 from salesprep.operators.returns import label_transactions, match_returns
-from salesprep.schema import LINE_UPDATES_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
+from salesprep.schema import LANDING_BATCHES_SCHEMA, LINE_UPDATES_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from salesprep.sources import tables
-from salesprep.streaming import landing, matching, merges
+from salesprep.streaming import jobs, landing, matching, merges
 from salesprep.streaming.jobs import labelled_stream
 
 
@@ -180,3 +180,16 @@ def test_return_matching_from_state_equals_matching_of_all_lines(spark, lines, s
     want = match_returns(label_transactions(typed))
     assert want.count() > 0
     assert _same(matching.current_matches(spark, f"{scratch}/out"), want)
+
+
+@pytest.mark.parametrize("name", ["stream_batch_quality_metrics", "stream_dedup_redelivered"])
+def test_reads_tables_written_as_folders(spark, scratch, name):
+    import datetime as dt
+
+    landed = dt.datetime(2024, 3, 20)
+    # made-up lines, the first one landed twice
+    rows = [(i, "100", "A", "mug", "2", "2024-03-19 10:00:00", "1.50", "c1", "UK", 1, landed) for i in (1, 1, 2, 3)]
+    spark.createDataFrame(rows, RETAIL_LINES_SCHEMA).repartition(3).write.parquet(f"{scratch}/retail_lines.parquet")
+    spark.createDataFrame([(1, "store", "a.csv", landed)], LANDING_BATCHES_SCHEMA).write.parquet(f"{scratch}/landing_batches.parquet")
+    found = [row.asDict() for row in getattr(jobs, name)(spark, scratch).collect()]
+    assert sum(row.get("lines", 1) for row in found) == 3
