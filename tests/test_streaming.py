@@ -182,7 +182,7 @@ def test_return_matching_from_state_equals_matching_of_all_lines(spark, lines, s
     assert _same(matching.current_matches(spark, f"{scratch}/out"), want)
 
 
-@pytest.mark.parametrize("name", ["stream_batch_quality_metrics", "stream_dedup_redelivered", "stream_hourly_revenue", "stream_typed_lines"])
+@pytest.mark.parametrize("name", ["stream_batch_quality_metrics", "stream_dedup_redelivered", "stream_hourly_revenue", "stream_typed_lines", "stream_late_line_report"])
 def test_reads_tables_written_as_folders(spark, scratch, name):
     import datetime as dt
 
