@@ -24,6 +24,7 @@ from salesprep.functions.parsing import (
 from salesprep.operators.audit import audited_set, change_log
 from salesprep.schema import RAW_COLUMNS, UNKNOWN_CUSTOMER
 from salesprep.session import materialize, new_work_folder
+from salesprep.sources.idsets import mark_members, sharing_values
 from salesprep.sources.tables import typed_rows
 
 # Match keys of an extreme line and its exact opposite.
@@ -69,7 +70,8 @@ def drop_unmatched_extremes(lines: DataFrame, limit: int = 1000) -> tuple[DataFr
         .select(*RAW_COLUMNS, F.lit("extreme").alias("Reason"))
         .distinct()
     )
-    kept = lines.join(deleted.select("src_id"), "src_id", "left_anti")
+    deleted = materialize(deleted, new_work_folder(lines.sparkSession, "extremes"))
+    kept = mark_members(lines, deleted.select("src_id"), "_deleted").where("not _deleted").drop("_deleted")
     return kept, deleted
 
 
@@ -219,30 +221,18 @@ def deduplicate(
 ) -> tuple[DataFrame, DataFrame]:
     """Keep the line with the smallest ``src_id`` per duplicate group.
 
-    Duplicate keys compare NULLs as equal. Groups are counted first with a
-    map-side combine, so even a huge group shrinks before the shuffle; only
-    groups with more than one line are joined back, and the join is
-    null-safe. Returns ``(kept, removed)``; ``removed`` holds ``src_id``,
+    Duplicate keys compare NULLs as equal. Only a hash of the keys and the id
+    of every line are shuffled; lines that share their hash with another one are then
+    compared by the keys themselves. Returns ``(kept, removed)``; ``removed`` holds ``src_id``,
     ``kept_src_id`` and ``Reason = 'duplicate'`` with the full removed line.
     """
     keys = keys or DUPLICATE_KEYS
-    groups = (
-        typed.groupBy(*keys)
-        .agg(F.min(order).alias("kept_src_id"), F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .drop("_n")
-    )
-    # both results read the groups, few next to the lines, from one table
-    groups = materialize(groups, new_work_folder(typed.sparkSession, "duplicate-groups"))
-    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "kept_src_id")
-    cond = [typed[k].eqNullSafe(g[f"_g_{k}"]) for k in keys]
-    joined = typed.join(g, cond, "left").drop(*[f"_g_{k}" for k in keys])
-    kept = joined.filter(
-        F.col("kept_src_id").isNull() | (F.col(order) == F.col("kept_src_id"))
-    ).drop("kept_src_id")
-    removed = joined.filter(F.col(order) != F.col("kept_src_id")).withColumn(
-        "Reason", F.lit("duplicate")
-    )
+    candidates = sharing_values(typed, keys, order)
+    groups = candidates.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(F.min(order).alias("kept_src_id"))
+    same = [candidates[k].eqNullSafe(groups[f"_g_{k}"]) for k in keys]
+    removed = candidates.join(groups, same).drop(*groups.columns[:-1]).where(F.col(order) != F.col("kept_src_id"))
+    removed = materialize(removed.withColumn("Reason", F.lit("duplicate")), new_work_folder(typed.sparkSession, "duplicates"))
+    kept = mark_members(typed, removed.select(order), "_removed", order).where("not _removed").drop("_removed")
     return kept, removed
 
 

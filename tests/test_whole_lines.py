@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from salesprep.operators import cleaning
 from salesprep.schema import RETAIL_LINES_SCHEMA
 from salesprep.sources import tables
 from salesprep.sources.idsets import mark_members, sharing_values
@@ -36,6 +37,14 @@ def test_lines_without_id_lose_their_copies(spark, raw):
     assert tables.distinct_lines(several).count() == several.distinct().count() == 1
 
 
+def test_duplicates_leave_the_others_in_place(raw):
+    typed = tables.typed_rows(raw).where("src_id % 10 != 0")
+    again = typed.where("src_id in (3, 199)").selectExpr("src_id + 1000 src_id", *typed.columns[1:])
+    kept, removed = cleaning.deduplicate(typed.unionByName(again))
+    assert _ids(kept) == _ids(typed)
+    assert sorted((r["src_id"], r["kept_src_id"]) for r in removed.collect()) == [(1003, 3), (1199, 199)]
+
+
 def test_members_of_any_size_and_sign(spark):
     far = [-(2**63), -1025, -1, 0, 1023, 1024, 2**53 + 1, 2**63 - 1]
     lines = spark.createDataFrame([(i,) for i in [*far, -2, 1, 2**53, 2**63 - 2, None]], "src_id long")
