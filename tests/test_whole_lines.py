@@ -45,6 +45,12 @@ def test_duplicates_leave_the_others_in_place(raw):
     assert sorted((r["src_id"], r["kept_src_id"]) for r in removed.collect()) == [(1003, 3), (1199, 199)]
 
 
+def test_extremes_leave_the_others_in_place(raw):
+    kept, deleted = cleaning.drop_unmatched_extremes(raw)
+    assert _ids(kept) == [i for i in _ids(raw) if i != 7]
+    assert _ids(deleted) == [7]
+
+
 def test_members_of_any_size_and_sign(spark):
     far = [-(2**63), -1025, -1, 0, 1023, 1024, 2**53 + 1, 2**63 - 1]
     lines = spark.createDataFrame([(i,) for i in [*far, -2, 1, 2**53, 2**63 - 2, None]], "src_id long")
