@@ -22,6 +22,7 @@ from salesprep.functions.parsing import (
     trim_spaces,
 )
 from salesprep.schema import RAW_COLUMNS
+from salesprep.sources.idsets import sharing_values
 from salesprep.sources.tables import distinct_lines
 
 
@@ -337,21 +338,21 @@ def content_redeliveries(raw: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch, lines whose exact content had already landed under another ``src_id``.
 
     Content is the eight text columns as delivered (NULLs equal). A line is a
-    redelivery when the same content first landed earlier. Content groups
-    are aggregated first with plain keys (a hash aggregate with a map-side
-    combine); only lines of repeated content are joined back. Returns
+    redelivery when the same content first landed earlier. Only lines whose
+    content is repeated are grouped by it and joined back. Returns
     ``batch_id, source, lines, redelivered_lines, max_days_after_first`` for
     batches with at least one redelivered line.
     """
     lines = distinct_lines(raw, [*RAW_COLUMNS, "batch_id", "landed_at"])
     content = RAW_COLUMNS[1:]
+    repeated = sharing_values(lines, content)
     groups = (
-        lines.groupBy(*content)
+        repeated.groupBy(*content)
         .agg(F.min("landed_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
         .select(*[F.col(c).alias(f"_g{c}") for c in content], "_first")
     )
-    joined = lines.join(groups, [lines[c].eqNullSafe(groups[f"_g{c}"]) for c in content])
+    joined = repeated.join(groups, [repeated[c].eqNullSafe(groups[f"_g{c}"]) for c in content])
     later = joined.filter(F.col("landed_at") > F.col("_first"))
     seconds = F.timestamp_diff("SECOND", F.col("_first"), F.col("landed_at"))
     per_batch = later.groupBy("batch_id").agg(
