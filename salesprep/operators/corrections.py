@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesprep.functions.labels import line_amount
 from salesprep.schema import RAW_TEXT_COLUMNS
+from salesprep.sources.idsets import mark_members
 from salesprep.sources.tables import typed_rows
 
 
@@ -75,8 +76,8 @@ def audit_line_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """
     ups = distinct_updates(updates)
     delivered = (
-        lines.select("src_id", *RAW_TEXT_COLUMNS)
-        .join(ups.select("src_id").distinct(), "src_id", "left_semi")
+        mark_members(lines.select("src_id", *RAW_TEXT_COLUMNS), updates.select("src_id"), "_corrected")
+        .where("_corrected")
         .dropDuplicates(["src_id"])
         .select(F.col("src_id").alias("_dsrc"), *[F.col(c).alias(f"_d{c}") for c in RAW_TEXT_COLUMNS])
     )
