@@ -1,14 +1,14 @@
 """Language identification by compression.
 
-A text compresses best after text of its own language. Each language has a
-dictionary of raw sample text. A text is compressed once after each
+A text compresses best after words of its own language. Each language has a
+dictionary of its most frequent words, counted over all labelled texts. A text is compressed once after each
 dictionary, and the language with the smallest result wins. Texts are
 compressed in blocks, so that the dictionary counts in a long text as it does
 in a short one.
 
 A text of none of the languages compresses about equally badly after each
-dictionary. Labelled texts that are in no dictionary show how clearly a known
-language wins, and texts with a smaller lead are rejected.
+dictionary. How clearly a known language wins is measured on all labelled texts: each half of
+them is judged by the words of the other half. Texts with a smaller lead are rejected.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ BLOCK_BYTES = 4096
 LEVEL = 3
 #: Leads below this are ties.
 TIE = 0.0005
+#: Longer words are counted in parts.
+LONG_WORD = 24
 
 
 class Languages(NamedTuple):
@@ -40,46 +42,43 @@ def letters(text: str) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}]+", " ")
 
 
-def learn(docs: DataFrame, language: str = "lang", samples: int = 100, sample_chars: int = 2000, tests: int = 1000, loss: float = 0.01) -> Languages:
+def _dictionaries(texts: DataFrame, words: int) -> dict[int | None, dict[str, bytes]]:
+    """Per half of the texts, and under None for both, each language's most frequent words, the most frequent last."""
+    counts = texts.select("lang", "half", F.explode(F.split(F.trim(letters("text")), " ")).alias("word"))
+    counts = counts.groupBy("lang", "half", "word").agg(F.count(F.lit(1)).alias("n"))
+    # scripts without spaces have whole sentences here
+    parts = F.when(F.length("word") <= LONG_WORD, F.array("word")).otherwise(F.regexp_extract_all("word", F.lit(".{1,8}"), F.lit(0)))
+    counts = counts.select("lang", F.explode(F.array("half", F.lit(None))).alias("half"), parts.alias("parts"), "n")
+    counts = counts.select("lang", "half", F.explode("parts").alias("word"), "n").groupBy("lang", "half", "word").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("lang", "half").orderBy(F.desc("n"), "word")
+    frequent = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= words)
+    ordered = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
+    found: dict[int | None, dict[str, bytes]] = {0: {}, 1: {}, None: {}}
+    for row in frequent.groupBy("lang", "half").agg(F.array_join(ordered, " ").alias("words")).collect():
+        found[row["half"]][row["lang"]] = row["words"].encode()
+    return found
+
+
+def learn(docs: DataFrame, language: str = "lang", words: int = 20_000, loss: float = 0.01) -> Languages:
     """What labelled documents (``text`` and the ``language`` column) teach of their languages.
 
-    The sample is bounded: per language, ``samples`` distinct texts in the order of
-    their hashes, of each an excerpt of at most ``sample_chars`` characters from
-    its middle. A quarter of a language's texts at least stays out of its dictionary.
-    About ``tests`` of those set the margin: it rejects the share ``loss`` of the
-    texts whose language is found rightly. Without such texts only ties are rejected.
+    Every labelled text counts, both for the dictionaries, which keep a language's ``words`` most
+    frequent words, and for the margin: it rejects the share ``loss`` of the
+    texts whose language is found rightly. Equal texts are in one half, so none is judged by its own words.
 
     Rows without text, letters or label teach nothing; without any other rows
     the result is empty. Languages come in descending number of documents,
     which settles ties later.
     """
-    rows = docs.select(F.col(language).alias("lang"), letters("text").alias("text")).where(
-        "lang is not null and trim(text) != ''"
-    )
-    rows = rows.withColumn("hash", F.xxhash64("text"))
-    counts = rows.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("n"), F.count("*").alias("texts"))
-    found = {r["lang"]: r for r in counts.collect()}
-    taught = {lang: min(samples, r["texts"] - r["texts"] // 4) for lang, r in found.items()}
-    middle = F.greatest(F.lit(1), ((F.length("text") - sample_chars) / 2).cast("int"))
-    excerpts = rows.select(
-        "lang", "hash", F.substring("text", middle, F.lit(sample_chars)).alias("text")
-    )
-    order = Window.partitionBy("lang").orderBy("hash", "text")
-    chosen = excerpts.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= samples)
-    texts: dict[str, list[str]] = {lang: [] for lang in sorted(found, key=lambda k: (-found[k]["n"], k))}
-    last: dict[str, int] = {}
-    for row in chosen.select("lang", "rank", "hash", "text").distinct().orderBy("lang", "rank").collect():
-        if row["rank"] <= taught[row["lang"]]:
-            texts[row["lang"]].append(row["text"])
-            last[row["lang"]] = row["hash"]
-    known = Languages({lang: "\n".join(excerpts).encode() for lang, excerpts in texts.items()})
-    unseen = F.lit(False)
-    for lang, start in last.items():
-        end = min(start + tests * 2**64 // found[lang]["texts"], 2**63 - 1)
-        unseen |= (F.col("lang") == lang) & (F.col("hash") > start) & (F.col("hash") <= end)
-    judged = identify(rows.where(unseen).dropDuplicates(["lang", "hash"]), known).where("lang = lang_pred")
-    margin = judged.agg(F.percentile("score", F.lit(loss))).first()[0]
-    return known._replace(min_margin=max(TIE, margin or 0.0))
+    texts = docs.select(F.col(language).alias("lang"), "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    texts = texts.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
+    order = [r["lang"] for r in texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    found = _dictionaries(texts, words)
+    known = {half: Languages({lang: ranked[lang] for lang in order if lang in ranked}) for half, ranked in found.items()}
+    judged = identify(texts.where("half = 0"), known[1]).unionByName(identify(texts.where("half = 1"), known[0]))
+    leads = judged.where("lang = lang_pred").groupBy(F.floor(F.col("score") / TIE).alias("ties")).count()
+    margin = leads.agg(F.percentile("ties", F.lit(loss), F.col("count"))).first()[0]
+    return known[None]._replace(min_margin=max(TIE, (margin or 0.0) * TIE))
 
 
 def identify(docs: DataFrame, known: Languages) -> DataFrame:

@@ -155,6 +155,16 @@ def test_languages_of_texts_that_taught_nothing(docs):
     assert {(r["lang_pred"], r["score"], r["lang_rejected"]) for r in odd} == {("und", 0.0, True)}
 
 
+def test_every_labelled_text_teaches(spark):
+    """Made-up words, each in one text only."""
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(600)]
+    rows = [(f"word {w}", "en") for w in words] + [("語" * 100, "zh"), ("語" * 100, "zh")]
+    known = langid.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(known.dictionaries["en"].decode().split()) == {"word", *words}
+    assert known.dictionaries["zh"].decode().split() == ["語" * 4, "語" * 8]
+    assert list(known.dictionaries) == ["en", "zh"]
+
+
 def test_languages_that_were_not_learned_are_rejected(spark, data_dir):
     labelled = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("doc_id % 4 != 2")
     known = langid.learn(labelled)
