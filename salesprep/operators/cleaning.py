@@ -103,21 +103,16 @@ def quarantine_unmatched_keys(raw: DataFrame) -> DataFrame:
 
     NULL never matches, so a line with a NULL invoice or product is always
     quarantined. An invalid line whose pair also occurs on a valid line is
-    not. The anti join runs over the raw rows and only the quarantined rows
-    are de-duplicated.
+    not. Only lines that are invalid or lack a part of the pair can be without a valid line, so they
+    alone are set aside and compared; of the valid lines only the pairs are.
     """
-    keyed = raw.select(
-        *RAW_COLUMNS,
-        trim_spaces("InvoiceNo").alias("_inv"),
-        trim_spaces("StockCode").alias("_sc"),
-    )
-    valid_keys = (
-        raw.filter(is_valid_line())
-        .select(trim_spaces("InvoiceNo").alias("_vinv"), trim_spaces("StockCode").alias("_vsc"))
-        .distinct()
-    )
-    cond = (keyed["_inv"] == valid_keys["_vinv"]) & (keyed["_sc"] == valid_keys["_vsc"])
-    return keyed.join(valid_keys, cond, "left_anti").select(*RAW_COLUMNS).distinct()
+    invoice, product = trim_spaces("InvoiceNo"), trim_spaces("StockCode")
+    suspects = raw.where(~is_valid_line() | invoice.isNull() | product.isNull()).select(*RAW_COLUMNS).distinct()
+    suspects = materialize(suspects, new_work_folder(raw.sparkSession, "suspects"))
+    suspects = suspects.withColumns({"_inv": invoice, "_sc": product})
+    pairs = raw.where(is_valid_line()).select(invoice.alias("_inv"), product.alias("_sc"))
+    settled = pairs.join(suspects.select("_inv", "_sc"), ["_inv", "_sc"], "left_semi").distinct()
+    return suspects.join(settled, ["_inv", "_sc"], "left_anti").select(*RAW_COLUMNS)
 
 
 def product_master(typed: DataFrame, key: str = "StockCode", col: str = "Description") -> DataFrame:

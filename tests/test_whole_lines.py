@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesprep.operators import cleaning
 from salesprep.schema import RETAIL_LINES_SCHEMA
@@ -51,6 +52,16 @@ def test_extremes_leave_the_others_in_place(raw):
     assert _ids(deleted) == [7]
 
 
+def test_quarantine_compares_pairs_of_valid_lines_only(raw):
+    lines = raw.withColumn("Quantity", F.expr("case when src_id in (3, 4, 20) then 'none' else Quantity end"))
+    lines = lines.withColumn("StockCode", F.expr("case src_id when 4 then ' P5' when 6 then null else StockCode end"))
+    found = cleaning.quarantine_unmatched_keys(lines)
+    assert sorted(_ids(found)) == [3, 6, 20]
+    # of whole lines, only those that may be without a valid pair were written
+    written = found.sparkSession.read.parquet(*{f.rsplit("/", 1)[0] for f in found.inputFiles()})
+    assert sorted(_ids(written)) == [3, 4, 6, 20]
+
+
 def test_members_of_any_size_and_sign(spark):
     far = [-(2**63), -1025, -1, 0, 1023, 1024, 2**53 + 1, 2**63 - 1]
     lines = spark.createDataFrame([(i,) for i in [*far, -2, 1, 2**53, 2**63 - 2, None]], "src_id long")
