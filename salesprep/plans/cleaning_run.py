@@ -144,6 +144,7 @@ def clean_transactions(
         quarantine = profiling.quarantine_invalid_lines(kept).drop("reason")
     else:
         quarantine = cleaning.quarantine_unmatched_keys(kept)
+    quarantine = materialize(quarantine, f"{work}/quarantine")
 
     master = cleaning.product_master(typed)
     typed = cleaning.impute_descriptions(typed, master, keep_old=config.audit_all).drop("imputed")
