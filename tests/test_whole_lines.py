@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesprep.operators import cleaning
 from salesprep.schema import RETAIL_LINES_SCHEMA
 from salesprep.sources import tables
-from salesprep.sources.idsets import mark_members, sharing_values
+from salesprep.sources.idsets import mark_members, repeated_ids, sharing_values
 
 
 @pytest.fixture()
@@ -70,6 +70,22 @@ def test_members_of_any_size_and_sign(spark):
     assert [row["inside"] for row in found] == [True] * len(far) + [False] * 5
 
 
+def test_repeated_ids_of_any_size_and_number(spark):
+    times = {-(2**63): 2, -17: 7, -1: 1, 0: 3, 1: 1, 15: 2, 16: 1, 2**53 + 1: 2, 2**63 - 1: 5}
+    lines = spark.createDataFrame([(i,) for i, n in times.items() for _ in range(n)] + [(None,)] * 2, "src_id long")
+    assert sorted(_ids(repeated_ids(lines))) == [i for i, n in times.items() if n > 1]
+    often = spark.createDataFrame([(i,) for i, n in ((3, 8), (4, 1), (40, 9), (40, 1), (41, 1), (63, 300_000)) for _ in range(n)], "src_id long")
+    assert {3, 40, 63} <= set(_ids(repeated_ids(often))) <= {*range(16), *range(32, 64)}
+
+
+def test_copies_are_found_without_holding_every_id(spark, tmp_path):
+    spark.range(64_000).withColumnRenamed("id", "src_id").write.parquet(f"{tmp_path}/ids")
+    counted = repeated_ids(spark.read.parquet(f"{tmp_path}/ids"))
+    assert counted.count() == 0
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "shiftright(src_id" in plan and "hashpartitioning(src_id" not in plan
+
+
 def test_sharing_values_counts_nulls_as_equal(spark):
     lines = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "a", "b"), (4, None, "a")], "src_id long, x string, y string")
     assert _ids(sharing_values(lines.coalesce(1), ["x", "y"])) == [1, 2]
