@@ -4,7 +4,7 @@ What the cleaning run makes of a line depends on other lines only through
 a few keys. So a stored state (see :mod:`salesprep.sources.versions`) holds:
 
 - ``lines``: every valid line as typed, whether it is the one kept of its
-  duplicates, and what became of it (``final``);
+  duplicates, and what became of it (``final``; NULL where a value stayed);
 - ``large``: the raw lines of extreme quantity and their possible opposites;
 - ``counts``: votes per product and description, kept lines per product and
   price, and kept lines per absolute quantity;
@@ -21,17 +21,18 @@ touches:
 6. stock adjustments above the quantity cap, where the cap moves.
 
 Only these lines go through the stages of the cleaning run again, and only
-the buckets that hold them are written again. Old lines are read by key, from the buckets
+they are written again. Old lines are read by key, from the buckets
 of the products touched; all of them are looked at only to find lines to take away and when
-the cap moves. The state equals that of one run over all lines.
+the cap moves. They are never shuffled as a whole. The state equals that of one run over all lines.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +43,7 @@ from salesprep.plans.cleaning_run import CLEAN_COLUMNS, DEFAULT_RUN_TS
 from salesprep.schema import PRICE_TYPE, RAW_COLUMNS, RAW_TEXT_COLUMNS, RETURN, SALE, TYPED_COLUMNS
 from salesprep.session import materialize, new_work_folder
 from salesprep.sources import logs, tables
+from salesprep.sources.idsets import among, equal_to_any, repeated_ids, without
 from salesprep.sources.versions import Store
 
 FINAL = T.StructType(
@@ -80,10 +82,16 @@ def open_state(spark: SparkSession, root: str, buckets: int = 64) -> Store:
     return Store(spark, root, kept, buckets)
 
 
+def _unchanged() -> dict[str, Column]:
+    """Final values of a line that no stage changes, from its own ones."""
+    return {"Description": F.upper(trim_spaces("Description")), "Quantity": F.col("Quantity"), "UnitPrice": F.col("UnitPrice")}
+
+
 def clean_table(state: Store, version: int | None = None) -> DataFrame:
     """The clean table of a version, in the shape that a whole cleaning run gives it."""
     kept = state.read("lines", version=version).where("kept").withColumnRenamed("src_id", "RowID")
-    changed = {name: F.col(f"final.{name}") for name in FINAL.fieldNames()}
+    changed = {name: F.coalesce(f"final.{name}", value) for name, value in _unchanged().items()}
+    changed |= {name: F.col(f"final.{name}") for name in FINAL.fieldNames() if name not in changed}
     return reports.add_reporting_columns(reports.add_line_amount(kept.withColumns(changed))).select(*CLEAN_COLUMNS)
 
 
@@ -99,22 +107,16 @@ class Extremes:
 
 def _extremes(state: Store, removed: DataFrame, added: DataFrame, work: str) -> Extremes:
     before = state.read("large")
-    is_large = F.abs(parse_quantity("Quantity").cast("bigint")) > EXTREME
-    large = before.join(removed, "src_id", "left_anti").unionByName(added.where(is_large))
+    coming = added.where(F.abs(parse_quantity("Quantity").cast("bigint")) > EXTREME)
+    large = before.join(removed, "src_id", "left_anti").unionByName(coming)
     large = materialize(large, f"{work}/large")
     was = materialize(cleaning.drop_unmatched_extremes(before, EXTREME)[1].select("src_id"), f"{work}/deleted-before")
     deleted = materialize(cleaning.drop_unmatched_extremes(large, EXTREME)[1], f"{work}/deleted")
     now = deleted.select("src_id")
-    back = large.join(was, "src_id", "left_semi").join(now, "src_id", "left_anti").join(added.select("src_id"), "src_id", "left_anti")
+    back = large.join(was, "src_id", "left_semi").join(now, "src_id", "left_anti").join(coming.select("src_id"), "src_id", "left_anti")
     return Extremes(large, deleted, back, now.join(was, "src_id", "left_anti"))
 
 
-def _semi(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """Lines whose key columns equal one of ``keys``, null equal to null."""
-    named = keys.select(*[F.col(c).alias(f"_k{c}") for c in keys.columns])
-    return lines.join(named, [lines[c].eqNullSafe(named[f"_k{c}"]) for c in keys.columns], "left_semi")
-
-
 def _counted(incoming: DataFrame, outgoing: DataFrame, kept: DataFrame, no_longer: DataFrame) -> DataFrame:
     """What a change adds to the counts, by what it brings and takes away of all lines and of kept ones."""
 
@@ -155,11 +157,12 @@ def _changed(before: DataFrame, after: DataFrame) -> DataFrame:
     return found.select("StockCode").where("StockCode is not null")
 
 
-def _near(sales: DataFrame, days: int) -> DataFrame:
-    """Match keys and days (``_day``) within reach of some lines."""
-    offset = F.explode(F.sequence(F.lit(-days), F.lit(days)))
-    reached = sales.select(*returns.MATCH_KEYS, F.to_date("InvoiceDate").alias("_on"), offset.alias("_off"))
-    return reached.select(*returns.MATCH_KEYS, F.date_add("_on", F.col("_off")).alias("_day")).distinct()
+def _near(lines: DataFrame, others: DataFrame, days: int) -> DataFrame:
+    """Lines with the match keys of one of ``others`` and a day within reach of its own, and some a few days further off."""
+    width, day = 2 * days + 1, F.unix_date(F.to_date("InvoiceDate"))
+    spans = F.array_distinct(F.array(*[F.floor((day + off) / width) for off in (-days, days)]))  # one of them holds any day within reach
+    reached = others.select(*returns.MATCH_KEYS, F.explode(spans).alias("_span"))
+    return equal_to_any(lines.withColumn("_span", F.floor(day / width)), reached).drop("_span")
 
 
 def _finished(lines: DataFrame, sales: DataFrame, masters: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
@@ -174,7 +177,10 @@ def _finished(lines: DataFrame, sales: DataFrame, masters: tuple[DataFrame, Data
     described = cleaning.impute_descriptions(judged, descriptions).drop("imputed")
     capped, _ = pricing.cap_outliers(described, cap)
     priced, _ = pricing.impute_zero_prices(capped, medians)
-    return priced.select("_own.*", F.lit(True).alias("kept"), F.struct(*FINAL.fieldNames()).alias("final"))
+    ended = priced.select("_own.*", F.struct(*FINAL.fieldNames()).alias("_end"))
+    same = {name: F.nullif(F.col(f"_end.{name}"), value) for name, value in _unchanged().items()}
+    final = [same.get(name, F.col(f"_end.{name}")).alias(name) for name in FINAL.fieldNames()]
+    return ended.select(*OWN, F.lit(True).alias("kept"), F.struct(*final).alias("final"))
 
 
 @dataclass
@@ -197,34 +203,36 @@ def apply(
     """Brings the state up to date with raw lines that come (``added``) and ids of lines that go (``removed``).
 
     A corrected line is in both. Lines newly deleted go to the shared deleted log and customer fills to the change log; with the
-    ``run_id`` of an attempt that was cut off, they are logged once.
+    ``run_id`` of an attempt that was cut off, they are logged once. ``added`` is read several times.
     """
     spark, run_id = state.spark, run_id or logs.new_run_id()
     work = new_work_folder(spark, "change")
-    added = materialize(added.select(*RAW_COLUMNS), f"{work}/added")
-    removed = added.select("src_id").limit(0) if removed is None else materialize(removed.select("src_id").distinct(), f"{work}/removed")
+    added, first = added.select(*RAW_COLUMNS), not state.versions()
+    removed = added.select("src_id").limit(0) if removed is None else removed.select("src_id").distinct()
+    removed = materialize(removed, f"{work}/removed")
     extremes = _extremes(state, removed, added, work)
 
     raw = added.join(extremes.deleted.select("src_id"), "src_id", "left_anti").unionByName(extremes.back)
     _, fills = cleaning.fill_unknown_customer(raw, run_ts)
     typed = tables.typed_rows(raw, load_ts=ntz_literal(run_ts)).withColumn("CustomerID", filled_customer("CustomerID"))
     incoming = materialize(typed.select(*OWN), f"{work}/incoming")
-    going = removed.unionByName(extremes.gone)
-    places = state.read("lines").select("src_id", "StockCode").join(going, "src_id", "left_semi")
-    outgoing = state.read("lines", state.buckets_of("lines", places)).join(going, "src_id", "left_semi")
-    outgoing = materialize(outgoing, f"{work}/outgoing")
+    outgoing = state.read("lines")
+    if not first:
+        going = removed.unionByName(extremes.gone)
+        places = among(outgoing.select("src_id", "StockCode"), going)
+        outgoing = materialize(among(state.read("lines", state.buckets_of("lines", places)), going), f"{work}/outgoing")
 
     # the duplicates of changed lines, and which of them stays now
-    keys = incoming.select(*cleaning.DUPLICATE_KEYS).unionByName(outgoing.select(*cleaning.DUPLICATE_KEYS)).distinct()
-    near_by = state.buckets_of("lines", keys)
-    standing = state.read("lines", near_by).join(outgoing.select("src_id"), "src_id", "left_anti")
-    pool = _semi(standing.select(*OWN, "kept"), keys).unionByName(incoming.withColumn("kept", F.lit(False)), True)
-    pool = materialize(pool, f"{work}/pool")
+    pool, near_by, met = incoming.withColumn("kept", F.lit(False)), set(), outgoing.select("src_id")
+    if not first:
+        keys = incoming.select(*cleaning.DUPLICATE_KEYS).unionByName(outgoing.select(*cleaning.DUPLICATE_KEYS))
+        near_by = state.buckets_of("lines", keys)
+        standing = without(state.read("lines", near_by).select(*OWN, "kept"), met)
+        alike = materialize(equal_to_any(standing, keys), f"{work}/alike")
+        pool, met = pool.unionByName(alike), materialize(met.unionByName(alike.select("src_id")), f"{work}/met")
     stay, dropped = cleaning.deduplicate(pool)
-    stay, dropped = materialize(stay, f"{work}/stay"), materialize(dropped, f"{work}/dropped")
     arrived = stay.where("not kept")
     left = dropped.where("kept").select(*OWN).unionByName(outgoing.where("kept").select(*OWN))
-    left = materialize(left, f"{work}/left")
 
     counts_before = state.read("counts")
     difference = materialize(_counted(incoming, outgoing, arrived, left), f"{work}/counts-difference")
@@ -234,46 +242,41 @@ def apply(
     masters, masters_before = _masters(counts.unionByName(untouched)), _masters(counts_before)
     cap, cap_before = masters[2].first()[0], masters_before[2].first()[0]
 
-    # other kept lines that depend on what changed
-    label, day = base_label(), F.to_date("InvoiceDate").alias("_day")
-    touched_sales = arrived.select(*OWN).unionByName(left).where(label == SALE)
-    others = state.read("lines", near_by if cap == cap_before else None).where("kept").select(*OWN)
-    others = others.join(pool.select("src_id").unionByName(outgoing.select("src_id")), "src_id", "left_anti")
-    dependent = [
-        others.where("Description is null").join(_changed(masters_before[0], masters[0]), "StockCode", "left_semi"),
-        others.where("UnitPrice = 0 and Quantity > 0").where(label == SALE).join(_changed(masters_before[1], masters[1]), "StockCode", "left_semi"),
-        others.where(label == RETURN).select("*", day).join(_near(touched_sales, tolerance_days), [*returns.MATCH_KEYS, "_day"], "left_semi"),
-    ]
-    if cap != cap_before:
-        least = min((c for c in (cap, cap_before) if c is not None), default=0.0)
-        dependent.append(others.where(label == RETURN).where(F.abs(F.col("Quantity").cast("long")) > least))
-    again = stay.select(*OWN)
-    for lines in dependent:
-        again = again.unionByName(lines.select(*OWN))
-    again = materialize(again.distinct(), f"{work}/again")
-
+    again, sales = stay.select(*OWN), stay.select(*OWN)
+    label = base_label()
+    if not first:
+        # other kept lines that depend on what changed
+        touched_sales = arrived.select(*OWN).unionByName(left).where(label == SALE)
+        others = without(state.read("lines", near_by if cap == cap_before else None).where("kept").select(*OWN), met)
+        dependent = [
+            others.where("Description is null").join(_changed(masters_before[0], masters[0]), "StockCode", "left_semi"),
+            others.where("UnitPrice = 0 and Quantity > 0").where(label == SALE).join(_changed(masters_before[1], masters[1]), "StockCode", "left_semi"),
+            _near(others.where(label == RETURN), touched_sales, tolerance_days),
+        ]
+        if cap != cap_before:
+            least = min((c for c in (cap, cap_before) if c is not None), default=0.0)
+            dependent.append(others.where(label == RETURN).where(F.abs(F.col("Quantity").cast("long")) > least))
+        ids = reduce(DataFrame.unionByName, [lines.select("src_id") for lines in dependent])
+        again = materialize(again.unionByName(among(others, ids)), f"{work}/again")
+        reached = state.buckets_of("lines", again.where(label == RETURN))
+        sales = sales.unionByName(without(state.read("lines", reached).where("kept").select(*OWN), met))
     # sales that the returns among them can match
-    reached = materialize(_near(again.where(label == RETURN), tolerance_days), f"{work}/reached")
-    kept_now = state.read("lines", state.buckets_of("lines", reached)).where("kept").select(*OWN)
-    kept_now = kept_now.join(pool.select("src_id").unionByName(outgoing.select("src_id")), "src_id", "left_anti").unionByName(stay.select(*OWN))
-    sales = kept_now.where(label == SALE).select("*", day).join(reached, [*returns.MATCH_KEYS, "_day"], "left_semi")
+    sales = materialize(_near(sales.where(label == SALE), again.where(label == RETURN), tolerance_days), f"{work}/sales")
     finished = _finished(again, sales, masters)
     repeated = dropped.select(*OWN, F.lit(False).alias("kept"), F.lit(None).cast(FINAL).alias("final"))
-    changed = materialize(finished.unionByName(repeated), f"{work}/changed")
 
-    newly = dropped.join(incoming.select("src_id"), "src_id", "left_semi").unionByName(dropped.where("kept")).distinct()
+    newly = dropped if first else dropped.join(alike.where("not kept").select("src_id"), "src_id", "left_anti")
     deleted_log, change_log = logs.deleted_log(spark), logs.change_log(spark)
     deleted_log.append(extremes.deleted.join(extremes.gone, "src_id", "left_semi"), run_id, "extremes")
     deleted_log.append(cleaning.impute_descriptions(newly, masters[0]), run_id, "duplicates")
     change_log.append(fills, run_id, "unknown customer")
 
-    ids = materialize(changed.select("src_id").unionByName(outgoing.select("src_id")).distinct(), f"{work}/ids")
-    written = state.buckets_of("lines", changed.select("StockCode").unionByName(outgoing.select("StockCode")))
-    lines = state.read("lines", written).join(ids, "src_id", "left_anti").unionByName(changed)
-    changes = {"lines": (lines, written), "large": (extremes.large, None), "counts": (counts, counted)}
+    ids = again.select("src_id").unionByName(dropped.select("src_id")).unionByName(outgoing.select("src_id"))
+    ids = materialize(ids, f"{work}/ids")
+    changes = {"large": (extremes.large, None), "counts": (counts, counted)}
     if batches is not None:
         changes["batches"] = (state.read("batches").unionByName(batches.select("batch_id")).distinct(), None)
-    return Change(state.write(changes), ids)
+    return Change(state.write(changes, {"lines": (finished.unionByName(repeated), ids)}), ids)
 
 
 def take_in(state: Store, landed: DataFrame, run_id: str | None = None, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -286,10 +289,10 @@ def take_in(state: Store, landed: DataFrame, run_id: str | None = None, run_ts:
     batches = materialize(new.select("batch_id").distinct(), f"{work}/batches")
     if batches.limit(1).count():
         new = new.join(batches, "batch_id", "left_semi")  # what lands meanwhile waits for the next run
-        fresh = materialize(tables.distinct_lines(new, RAW_COLUMNS), f"{work}/lines")
+        fresh = tables.distinct_lines(new, RAW_COLUMNS)
         near_by = state.buckets_of("lines", fresh.select(trim_spaces("StockCode").alias("StockCode")))  # copies name one product
         known = state.read("lines", near_by).select("src_id").unionByName(state.read("large").select("src_id"))
-        fresh = fresh.join(known, "src_id", "left_anti")
+        fresh = materialize(without(fresh, repeated_ids(known.unionByName(fresh.select("src_id")))), f"{work}/lines")
         apply(state, fresh, batches=batches, run_id=run_id, run_ts=run_ts)
     return clean_table(state)
 
@@ -297,8 +300,8 @@ def take_in(state: Store, landed: DataFrame, run_id: str | None = None, run_ts:
 def correct(state: Store, lines: DataFrame, updates: DataFrame, run_id: str | None = None) -> Change:
     """Brings the state up to date with a correction feed. ``lines`` are the raw lines that the state was made from."""
     ids = materialize(updates.select("src_id").distinct(), new_work_folder(state.spark, "corrected"))
-    corrected = corrections.upsert_line_updates(lines.join(ids, "src_id", "left_semi"), updates)
-    return apply(state, corrected, ids, run_id=run_id)
+    corrected = corrections.upsert_line_updates(among(lines, ids), updates)
+    return apply(state, materialize(corrected, new_work_folder(state.spark, "corrections")), ids, run_id=run_id)
 
 
 def restated_sales(state: Store, before: int, change: Change) -> DataFrame:
@@ -309,11 +312,12 @@ def restated_sales(state: Store, before: int, change: Change) -> DataFrame:
     """
     versions = {"Old": before, "New": change.version}
     clean = {side: clean_table(state, version) for side, version in versions.items()}
-    groups = [lines.join(change.changed, lines["RowID"] == F.col("src_id"), "left_semi").select(*reports.DAY_KEYS) for lines in clean.values()]
+    changed = change.changed.select(F.col("src_id").alias("RowID"))
+    groups = [among(lines, changed).select(*reports.DAY_KEYS) for lines in clean.values()]
     groups = materialize(groups[0].unionByName(groups[1]).distinct(), new_work_folder(state.spark, "groups"))
     sides = []
     for side, lines in clean.items():
-        sums = reports.net_sales(_semi(lines, groups))
+        sums = reports.net_sales(equal_to_any(lines, groups, "RowID"))
         sides.append(sums.select(F.struct(*reports.DAY_KEYS).alias("day"), F.col("NetRevenue").alias(f"{side}NetRevenue"), F.col("NetQuantity").alias(f"{side}NetQuantity")))
     both = sides[0].join(sides[1], "day", "full_outer")
     same = F.col("OldNetRevenue").eqNullSafe(F.col("NewNetRevenue")) & F.col("OldNetQuantity").eqNullSafe(F.col("NewNetQuantity"))

@@ -53,6 +53,20 @@ def test_a_small_change_reads_and_writes_few_buckets(spark, data_dir, scratch):
     assert incremental.clean_table(state).where("RowID = -1").count() == 1
 
 
+def test_patches_replace_rows_and_leave_the_others_where_they_are(spark, scratch):
+    rows = spark.range(20).select("id", F.lit(0).alias("n"))
+    store = Store(spark, scratch, {"t": (rows.schema, "id")}, 4)
+    first, want = store.write({}, {"t": (rows, rows.select("id"))}), dict.fromkeys(range(20), 0)
+    files = lambda: {f for f in store.read("t").inputFiles() if "/_bucket=" in f}
+    for n in range(1, 10):
+        before, ids = files(), spark.range(n, n + 3)
+        store.write({}, {"t": (ids.where(f"id != {n}").select("id", F.lit(n).alias("n")), ids)})
+        want = {i: n if n < i < n + 3 else old for i, old in want.items() if i != n}
+        assert sorted(map(tuple, store.read("t").collect())) == sorted(want.items())
+        assert (before < files()) == (n != 8)  # the eighth patch writes the whole table
+    assert store.read("t", version=first).where("n = 0").count() == 20
+
+
 def test_a_change_that_was_cut_off_is_not_seen(spark, scratch):
     schema = spark.range(0).schema
     store = Store(spark, scratch, {"t": (schema, "id")}, 4)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesprep.operators import cleaning
 from salesprep.schema import RETAIL_LINES_SCHEMA
 from salesprep.sources import tables
-from salesprep.sources.idsets import mark_members, repeated_ids, sharing_values
+from salesprep.sources.idsets import equal_to_any, mark_members, repeated_ids, sharing_values
 
 
 @pytest.fixture()
@@ -62,6 +62,13 @@ def test_quarantine_compares_pairs_of_valid_lines_only(raw):
     assert sorted(_ids(written)) == [3, 4, 6, 20]
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_lines_equal_to_any_key(spark, most):
+    lines = spark.createDataFrame([(i, i % 50 or None, "a" if i % 2 else None) for i in range(1000)], "src_id long, k long, t string")
+    found = equal_to_any(lines, spark.createDataFrame([(7, "a"), (7, "a"), (None, None), (8, "a")], "k long, t string"), most=most)
+    assert found.columns == lines.columns and sorted(_ids(found)) == sorted([*range(7, 1000, 50), *range(0, 1000, 50)])
+
+
 def test_members_of_any_size_and_sign(spark):
     far = [-(2**63), -1025, -1, 0, 1023, 1024, 2**53 + 1, 2**63 - 1]
     lines = spark.createDataFrame([(i,) for i in [*far, -2, 1, 2**53, 2**63 - 2, None]], "src_id long")
