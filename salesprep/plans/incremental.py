@@ -284,11 +284,11 @@ def take_in(state: Store, landed: DataFrame, run_id: str | None = None, run_ts:
 
     Copies of lines taken in before are dropped. A run that was cut off has changed nothing and is simply repeated.
     """
-    new = landed.join(state.read("batches"), "batch_id", "left_anti")
+    new = without(landed, state.read("batches"))
     work = new_work_folder(state.spark, "landed")
     batches = materialize(new.select("batch_id").distinct(), f"{work}/batches")
     if batches.limit(1).count():
-        new = new.join(batches, "batch_id", "left_semi")  # what lands meanwhile waits for the next run
+        new = among(landed, batches)  # what lands meanwhile waits for the next run
         fresh = tables.distinct_lines(new, RAW_COLUMNS)
         near_by = state.buckets_of("lines", fresh.select(trim_spaces("StockCode").alias("StockCode")))  # copies name one product
         known = state.read("lines", near_by).select("src_id").unionByName(state.read("large").select("src_id"))
